@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from closecall.analytics.forecasts import Matching, bar_forecasts
 from closecall.functions.conditions import one_of
-from closecall.functions.literals import each_record, each_value
+from closecall.functions.literals import each_record, each_value, look_up_in
 from closecall.functions.prices import brier_score, mean_error, miss, squared_miss
 from closecall.functions.times import DAY, utc_date
 from closecall.horizons import HORIZON_MINUTES, HORIZONS, Horizon
@@ -48,13 +48,14 @@ def accuracy_report(
         markets = markets.where(F.col("volume") >= min_volume)
     if min_open_interest is not None:
         markets = markets.where(F.col("open_interest") >= min_open_interest)
-    names = F.create_map(*[F.lit(part) for h in horizons for part in (h.minutes_before, h.name)])
-    return (
+    names = {horizon.minutes_before: horizon.name for horizon in horizons}
+    report = (
         score(bar_forecasts(markets, candles, by, horizons, matching), *by)
-        .withColumn("interval_name", names[F.col("minutes_before")])
+        .withColumn("interval_name", look_up_in(names, "minutes_before", "string"))
         .select(*by, "interval_name", "minutes_before", "brier_score", "n_markets")
-        .orderBy(*by, "minutes_before")
     )
+    # Without groups there is one row per horizon, which needs no range shuffle to be sorted.
+    return (report if by else report.coalesce(1)).orderBy(*by, "minutes_before")
 
 
 def score_by_threshold(forecasts: DataFrame, measure: str, thresholds: Sequence[int]) -> DataFrame:
@@ -96,7 +97,7 @@ def paired_scores(
     avoids joining the forecasts with themselves.
     """
     ordered = sorted(minutes_before)
-    errors = [F.max(F.when(F.col("minutes_before") == m, F.col("error"))) for m in ordered]
+    errors = [F.expr(f"max(error) FILTER (WHERE minutes_before = {m})") for m in ordered]
     comparisons = [
         {"near": near, "far": far, "near_minutes": ordered[near], "far_minutes": ordered[far]}
         for near, far in combinations(range(len(ordered)), 2)

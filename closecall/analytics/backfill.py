@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closecall.functions.conditions import all_of
-from closecall.functions.literals import each_value
+from closecall.functions.literals import each_value, look_up_in
 from closecall.functions.times import MINUTE, SECOND, elapsed, floor_div
 from closecall.horizons import LOOKBACK_MINUTES, PERIODS
 from closecall.operators.merge import present_in
@@ -57,8 +57,7 @@ def in_batches(markets: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
 
 def _lookback(lookback_minutes: Mapping[int, int]) -> Column:
     """The look-back of the row's `period_interval` as a duration; null for any other period."""
-    pairs = [F.lit(number) for pair in lookback_minutes.items() for number in pair]
-    return F.try_element_at(F.create_map(*pairs), "period_interval").cast("long") * MINUTE
+    return look_up_in(lookback_minutes, "period_interval", "bigint") * MINUTE
 
 
 def plan_requests(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closecall.analytics.forecasts import priced_hours
-from closecall.functions.literals import each_value
+from closecall.functions.literals import each_value, look_up_in
 from closecall.functions.times import (
     DAY,
     HOUR,
@@ -22,7 +22,7 @@ from closecall.horizons import DAY_BARS, HOUR_BARS, MINUTE_BARS, PERIODS
 from closecall.operators.asof import as_of_steps
 from closecall.operators.ordered import SLICE, earlier_rows
 from closecall.schemas import CANDLESTICKS
-from closecall.sources.tape import clean_trades
+from closecall.sources.tape import clean_trades, place_on_tape
 
 # The period that the bars of each stored period are rolled up to.
 COARSER_PERIOD = {MINUTE_BARS: HOUR_BARS, HOUR_BARS: DAY_BARS}
@@ -30,16 +30,16 @@ COARSER_PERIOD = {MINUTE_BARS: HOUR_BARS, HOUR_BARS: DAY_BARS}
 
 def bars_of_period(trades: DataFrame, period: int) -> DataFrame:
     """Bars of one period, labelled by their exclusive end, with `volume` and `n_trades`."""
-    tape_order = F.struct("ts", "trade_id")
     end = period_end("ts", period * MINUTE)
     return (
         clean_trades(trades, "ticker", "ts", "price", "qty")
+        .withColumn("place", place_on_tape())
         .groupBy("ticker", F.lit(period).alias("period_interval"), end.alias("end_period_ts"))
         .agg(
-            F.min_by("price", tape_order).alias("price_open"),
+            F.min_by("price", "place").alias("price_open"),
             F.max("price").alias("price_high"),
             F.min("price").alias("price_low"),
-            F.max_by("price", tape_order).alias("price_close"),
+            F.max_by("price", "place").alias("price_close"),
             F.sum("qty").alias("volume"),
             F.count("*").alias("n_trades"),
         )
@@ -80,10 +80,9 @@ def bars_from_trades(trades: DataFrame, periods: Sequence[int] = PERIODS) -> Dat
 
 def resample(candles: DataFrame, coarser: Mapping[int, int] = COARSER_PERIOD) -> DataFrame:
     """Roll stored bars up to the period that `coarser` names for theirs; others are ignored."""
-    targets = F.create_map(*[F.lit(period) for pair in coarser.items() for period in pair])
     return _roll_up(
         candles.where(F.col("period_interval").isin(list(coarser))),
-        targets[F.col("period_interval")],
+        look_up_in(coarser, "period_interval", "int"),
         F.max_by("open_interest", "source_end").alias("open_interest"),
         F.count("*").alias("n_source_bars"),
     )

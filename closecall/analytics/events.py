@@ -125,7 +125,7 @@ def comovement(markets: DataFrame, candles: DataFrame, min_hours: int = 10) -> D
         .where(F.col("n_siblings") > 0)
     )
     both_vary = (F.min(price) < F.max(price)) & (F.min(others) < F.max(others))
-    spread = F.stddev_pop(price) * F.stddev_pop(others)
+    pearson = F.try_divide(F.covar_pop(price, others), F.stddev_pop(price) * F.stddev_pop(others))
     return (
         prices.join(for_skewed_join(shared_hours), hour)
         .withColumn("others", (F.col("total") - price) / F.col("n_siblings"))
@@ -133,7 +133,7 @@ def comovement(markets: DataFrame, candles: DataFrame, min_hours: int = 10) -> D
         .agg(
             F.count("*").alias("n_hours"),
             F.avg("n_siblings").alias("mean_siblings"),
-            F.when(both_vary, F.try_divide(F.covar_pop(price, others), spread)).alias("correlation"),
+            F.when(both_vary, pearson).alias("correlation"),
         )
         .where(F.col("n_hours") >= min_hours)
     )

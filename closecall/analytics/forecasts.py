@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from enum import StrEnum
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closecall.functions.conditions import first_label
@@ -16,12 +16,15 @@ from closecall.operators.asof import (
     as_of_close,
     as_of_steps,
     matches_before_close,
-    probes_at,
+    one_row_per_match,
 )
 from closecall.sources.tape import valid_trades
 
 _BAR_COLUMNS = ("ticker", "period_interval", "end_period_ts", "price_close")
 
+# Verdicts on a matched bar. Numbers, unlike text, keep the match a hash aggregation.
+_OTHER_PERIOD, _NO_PRICE, _USABLE = range(3)
+
 
 class Matching(StrEnum):
     """How a market's bar is chosen at a horizon."""
@@ -49,19 +52,30 @@ def priced_hours(candles: DataFrame) -> DataFrame:
     return candles.where(is_priced_hour).select("ticker", "end_period_ts", "price_close")
 
 
-def _latest_of_any_period(horizon: Horizon) -> Column:
+def _latest_of_any_period(horizon: Horizon) -> str:
     """Orders bars by their end; of bars that end together, the horizon's period comes last."""
-    has_period = F.col("period_interval") == horizon.period
-    return F.unix_micros("end_period_ts") * 2 + has_period.cast("long")
+    return f"unix_micros(end_period_ts) * 2 + int(period_interval = {horizon.period})"
+
+
+def _matched_bars(
+    markets: DataFrame,
+    candles: DataFrame,
+    column: str,
+    horizons: Sequence[Horizon],
+    matching: Matching = Matching.MATCH_FIRST,
+) -> DataFrame:
+    """One row per market and horizon with a usable bar, with that bar's `column`."""
 
+    def probe(horizon: Horizon) -> Probe:
+        is_usable = f"period_interval = {horizon.period} AND price_close IS NOT NULL"
+        if Matching(matching) is Matching.FILTER_FIRST:
+            return Probe(horizon.minutes_before, column, f"if({is_usable}, end_period_ts, null)")
+        value = f"if({is_usable}, {column}, null)"
+        return Probe(horizon.minutes_before, value, _latest_of_any_period(horizon))
 
-def _bar_probe(horizon: Horizon, matching: Matching, value: str) -> Probe:
-    is_usable = (F.col("period_interval") == horizon.period) & F.isnotnull("price_close")
-    if Matching(matching) is Matching.FILTER_FIRST:
-        recency = F.when(is_usable, F.col("end_period_ts"))
-    else:
-        recency = _latest_of_any_period(horizon)
-    return Probe(horizon.minutes_before, F.when(is_usable, F.col(value)), recency)
+    bars = candles.select(*_BAR_COLUMNS)
+    matched = matches_before_close(markets, bars, "end_period_ts", [probe(h) for h in horizons])
+    return one_row_per_match(matched, [horizon.minutes_before for horizon in horizons], column)
 
 
 def bar_forecasts(
@@ -76,10 +90,8 @@ def bar_forecasts(
     Columns: `ticker`, `close_time`, the market's `carry` columns, `outcome`, `minutes_before` and
     `price_close`. A bar may be of any age; later bars never affect a horizon.
     """
-    probes = [_bar_probe(horizon, matching, "price_close") for horizon in horizons]
     subjects = with_outcome(scorable(markets), *carry)
-    bars = candles.select(*_BAR_COLUMNS)
-    return as_of_close(subjects, bars, "end_period_ts", probes, "price_close")
+    return _matched_bars(subjects, candles, "price_close", horizons, matching)
 
 
 def trade_forecasts(
@@ -90,8 +102,8 @@ def trade_forecasts(
     A repeated trade cannot change which one is last, so the tape is not deduplicated.
     """
     tape = valid_trades(trades).select("ticker", "ts", "trade_id", "price")
-    probes = probes_at(minutes_before, F.col("price"), F.struct("ts", "trade_id"))
-    return as_of_close(with_outcome(markets), tape, "ts", probes, "price_close")
+    last_trades = as_of_close(with_outcome(markets), tape, "ts", "trade_id", minutes_before)
+    return last_trades.withColumnRenamed("price", "price_close")
 
 
 def hourly_forecasts(markets: DataFrame, candles: DataFrame, hours: int = 120) -> DataFrame:
@@ -111,9 +123,7 @@ def hourly_prices(
     markets: DataFrame, candles: DataFrame, hours_before: Sequence[int], name: str
 ) -> DataFrame:
     """`ticker` and an array `name`: the latest hourly price at each of `hours_before`, or null."""
-    probes = probes_at(
-        [hours * 60 for hours in hours_before], F.col("price_close"), F.col("end_period_ts")
-    )
+    probes = [Probe(hours * 60, "price_close", "end_period_ts") for hours in hours_before]
     matched = matches_before_close(
         markets.select("ticker", "close_time"), priced_hours(candles), "end_period_ts", probes
     )
@@ -126,11 +136,11 @@ def attrition(
     """Count all markets per horizon by the first reason that keeps them out of the report."""
 
     def verdict_on_bar(horizon: Horizon) -> Probe:
-        verdict = (
-            F.when(F.col("period_interval") != horizon.period, 1)
-            .when(F.isnull("price_close"), 2)
-            .otherwise(3)
-        )
+        verdict = f"""
+            CASE WHEN period_interval != {horizon.period} THEN {_OTHER_PERIOD}
+                 WHEN price_close IS NULL THEN {_NO_PRICE}
+                 ELSE {_USABLE} END
+        """
         return Probe(horizon.minutes_before, verdict, _latest_of_any_period(horizon))
 
     verdicts = matches_before_close(
@@ -147,9 +157,9 @@ def attrition(
             "not_synced": F.isnull("candles_synced_at"),
             "no_close_time": F.isnull("close_time"),
             "no_bar": verdict.isNull(),
-            "other_period": verdict == 1,
-            "no_price": verdict == 2,
-            "scored": verdict == 3,
+            "other_period": verdict == _OTHER_PERIOD,
+            "no_price": verdict == _NO_PRICE,
+            "scored": verdict == _USABLE,
         }
     )
     return (
@@ -168,14 +178,9 @@ def staleness(
     `n_older_than_horizon` counts forecasts that are in truth more than twice as far from the
     close as their label says.
     """
-    matched = as_of_close(
-        scorable(markets).select("ticker", "close_time"),
-        candles.select(*_BAR_COLUMNS),
-        "end_period_ts",
-        [_bar_probe(horizon, Matching.MATCH_FIRST, "end_period_ts") for horizon in horizons],
-        "bar_end",
-    )
-    age = elapsed("bar_end", "close_time") - minutes("minutes_before")
+    closes = scorable(markets).select("ticker", "close_time")
+    matched = _matched_bars(closes, candles, "end_period_ts", horizons)
+    age = elapsed("end_period_ts", "close_time") - minutes("minutes_before")
     age_seconds = floor_div(age, SECOND)
     return matched.groupBy("minutes_before").agg(
         F.count("*").alias("n_markets"),

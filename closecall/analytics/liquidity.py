@@ -7,12 +7,19 @@ from pyspark.sql import functions as F
 
 from closecall.analytics.forecasts import with_outcome
 from closecall.analytics.trading import decided_markets
-from closecall.functions.books import best_price, buy_against, depth, depth_at, live_levels
+from closecall.functions.books import (
+    best_price,
+    buy_against,
+    depth,
+    depth_at,
+    has_live_level,
+    live_levels,
+)
 from closecall.functions.literals import each_value
 from closecall.functions.prices import PAYOUT
 from closecall.functions.times import DAY, SECOND, floor_div
 from closecall.horizons import HORIZON_MINUTES
-from closecall.operators.asof import as_of_close, probes_at
+from closecall.operators.asof import as_of_close
 from closecall.operators.ordered import IS_OVERLAP, SLICE, in_overlapping_slices
 from closecall.sources.feed import distinct_updates, is_proper_quote
 
@@ -65,12 +72,10 @@ def books_before_close(
     carry: Sequence[str] = (),
 ) -> DataFrame:
     """Each decided market's latest two-sided book at every cut-off, with `mid` and `outcome`."""
-    measured = book_features(books, ["mid", *features])
-    recency = F.when(F.isnotnull("mid"), F.struct("captured_at", "snapshot_id"))
-    probes = probes_at(minutes_before, F.struct("mid", *features), recency)
+    two_sided = books.where(has_live_level("yes_bids") & has_live_level("no_bids"))
+    measured = book_features(two_sided, ["mid", *features])
     subjects = with_outcome(decided_markets(markets), *carry)
-    matched = as_of_close(subjects, measured, "captured_at", probes, "book")
-    return matched.select("*", "book.*").drop("book")
+    return as_of_close(subjects, measured, "captured_at", "snapshot_id", minutes_before)
 
 
 def imbalance_signal(
@@ -97,11 +102,11 @@ def with_liquidity(
 ) -> DataFrame:
     """Add `liquidity`: the contracts resting on both sides at the time of each forecast, or 0."""
     resting = depth(live_levels("yes_bids")) + depth(live_levels("no_bids"))
-    sizes = books.select("snapshot_id", "ticker", "captured_at", resting.alias("resting"))
-    probes = probes_at(minutes_before, F.col("resting"), F.struct("captured_at", "snapshot_id"))
+    sizes = books.select("snapshot_id", "ticker", "captured_at", resting.alias("liquidity"))
     closes = markets.select("ticker", "close_time")
-    found = as_of_close(closes, sizes, "captured_at", probes, "liquidity").drop("close_time")
-    return forecasts.join(found, ["ticker", "minutes_before"], "left").fillna(0, ["liquidity"])
+    found = as_of_close(closes, sizes, "captured_at", "snapshot_id", minutes_before)
+    measured = forecasts.join(found.drop("close_time"), ["ticker", "minutes_before"], "left")
+    return measured.fillna(0, ["liquidity"])
 
 
 def quoted_spreads(frames: DataFrame, max_seconds: int = 3600) -> DataFrame:

@@ -10,7 +10,7 @@ from closecall.functions.prices import PAYOUT, SIDES
 from closecall.functions.times import HOUR, MINUTE, SECOND, elapsed, floor_div, floor_to
 from closecall.operators.joins import for_skewed_join
 from closecall.operators.ordered import IS_OVERLAP, SLICE, in_overlapping_slices
-from closecall.sources.tape import clean_trades, valid_trades
+from closecall.sources.tape import clean_trades, place_on_tape, valid_trades
 
 # Shorter slices spread a hot market over more tasks, at the price of copying more trades.
 TAPE_SLICE = 3 * HOUR
@@ -62,7 +62,7 @@ def markouts(
     """Per ticker and lag: the cents that takers had gained at the last price that much later."""
     tape = clean_trades(trades, "ticker", "ts", "price", "qty", "taker_side")
     later = {
-        f"later_{lag}": F.max("trade").over(_slice_up_to(lag * MINUTE))["price"]
+        f"later_{lag}": F.max_by("price", "place").over(_slice_up_to(lag * MINUTE))
         for lag in lag_minutes
     }
     position = F.when(F.col("taker_side") == "yes", F.col("qty")).otherwise(-F.col("qty"))
@@ -70,7 +70,7 @@ def markouts(
     by_lag = F.map_from_arrays(typed_literal(list(lag_minutes), "array<int>"), "gains")
     return (
         in_overlapping_slices(tape, "ts", slice_width, look_ahead=max(lag_minutes) * MINUTE)
-        .withColumns({"micros": F.unix_micros("ts"), "trade": F.struct("ts", "trade_id", "price")})
+        .withColumns({"micros": F.unix_micros("ts"), "place": place_on_tape()})
         .withColumns(later)
         .where(~F.col(IS_OVERLAP) & F.col("taker_side").isin(*SIDES))
         .groupBy("ticker")

@@ -42,7 +42,7 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--categories", nargs="+", help="score only these categories")
     report.add_argument("--min-volume", type=int)
     report.add_argument("--min-open-interest", type=int)
-    report.add_argument("--matching", choices=list(map(str, Matching)), default=Matching.MATCH_FIRST)
+    report.add_argument("--matching", choices=list(Matching), default=Matching.MATCH_FIRST)
 
     parser = argparse.ArgumentParser(prog="closecall", description="Yes/no market data on Spark.")
     parser.add_argument("--master", help="Spark master; leave out under spark-submit")

@@ -6,10 +6,18 @@ from pyspark.sql import functions as F
 from closecall.functions.prices import PAYOUT, is_tradable
 
 
+def _is_live(level: Column) -> Column:
+    return is_tradable(level["price"], level["qty"])
+
+
 def live_levels(side: str) -> Column:
     """The levels with a tradable price and size. A null side is empty."""
-    levels = F.filter(side, lambda level: is_tradable(level["price"], level["qty"]))
-    return F.coalesce(levels, F.array())
+    return F.coalesce(F.filter(side, _is_live), F.array())
+
+
+def has_live_level(side: str) -> Column:
+    """A filter for sides whose `live_levels` are not empty."""
+    return F.exists(side, _is_live)
 
 
 def best_price(levels: Column) -> Column:

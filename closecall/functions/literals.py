@@ -15,6 +15,13 @@ def typed_literal(value: Any, data_type: str) -> Column:
     return F.from_json(F.lit(text), data_type, {"mode": "FAILFAST"})
 
 
+def look_up_in(table: Mapping[int, Any], key: str, value_type: str) -> Column:
+    """The value that a constant table has for an integer column; null if it has none."""
+    keys = typed_literal(list(table), "array<int>")
+    values = typed_literal(list(table.values()), f"array<{value_type}>")
+    return F.try_element_at(F.map_from_arrays(keys, values), key)
+
+
 def each_value(values: Iterable[Any], data_type: str) -> Column:
     """Generator: one row per value."""
     return F.explode(typed_literal(list(values), f"array<{data_type}>"))

@@ -16,9 +16,8 @@ DAY = 24 * HOUR
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
-_DATE_TIME = r"\A\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?"
-_WITH_OFFSET = _DATE_TIME + r"(Z|[+-]\d{2}(:?\d{2})?)\z"
-_WITHOUT_OFFSET = _DATE_TIME + r"\z"
+_DATE_TIME = r"\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?"
+_OFFSET = r"(Z|[+-]\d{2}(:?\d{2})?)"
 
 
 def utc(moment: str | datetime) -> datetime:
@@ -93,12 +92,22 @@ def utc_month(time: str | Column) -> Column:
     return F.trunc(utc_date(time), "month")
 
 
-def parse_instant(text: Column) -> Column:
+def time_then_id(time: str, row_id: str) -> Column:
+    """One number that sorts like the pair (time, 64-bit id).
+
+    A struct would sort the same way, but makes Spark sort all input of an aggregation that keeps
+    one. With a decimal it can use a hash table.
+    """
+    return F.expr(f"CAST(unix_micros({time}) AS DECIMAL(18, 0)) * {2**64}BD + {row_id}")
+
+
+def parse_instant(text: str) -> Column:
     """ISO-8601 date and time as an instant, UTC if it has no offset; null for any other text.
 
     A bare cast would also accept fragments such as `2025` or `12:30`.
     """
-    zoned = F.when(text.rlike(_WITH_OFFSET), text).when(
-        text.rlike(_WITHOUT_OFFSET), F.concat(text, F.lit("Z"))
+    return F.expr(
+        rf"""try_cast(CASE WHEN {text} RLIKE r'\A{_DATE_TIME}{_OFFSET}\z' THEN {text}
+                           WHEN {text} RLIKE r'\A{_DATE_TIME}\z' THEN {text} || 'Z'
+                      END AS TIMESTAMP)"""
     )
-    return zoned.try_cast("timestamp")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from closecall.analytics.catalogue import categorise
 from closecall.functions.times import utc_date
 from closecall.operators.integrity import count_violations, offending_rows
+from closecall.operators.joins import for_skewed_join
 from closecall.schemas import CANDLESTICKS, MARKETS
 from closecall.session import cached
 from closecall.sources.pages import (
@@ -79,7 +80,8 @@ def check_landing(
         cached(elements_only(scan_market_pages(market_pages))) as listings,
         cached(landed_bars(decode_candle_pages(candle_pages, keep_incomplete=True))) as bars,
     ):
-        known = markets.select("ticker").unionByName(listings.select("ticker"))
+        tickers = markets.select("ticker").union(listings.select("ticker"))
+        known = for_skewed_join(tickers.distinct())
         offenders.replace(
             offending_rows(listings, MARKETS, ["page_id", "element_no"]).unionByName(
                 offending_rows(bars, CANDLESTICKS, ["page_id", "entry_no", "bar_no"], known)

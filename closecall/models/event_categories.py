@@ -19,7 +19,7 @@ _SMOOTHING = 0.05
 
 
 def labelled_events(events: DataFrame, series: DataFrame) -> DataFrame:
-    """Each event once, with its series' category, trimmed and in lower case, as `known_category`."""
+    """Each event once, with `known_category`: its series' category, trimmed and in lower case."""
     label = F.nullif(F.lower(F.trim("category")), F.lit("")).alias("known_category")
     return (
         events.select("event_ticker", "series_ticker", "title", "created_time")

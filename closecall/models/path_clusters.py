@@ -77,7 +77,8 @@ def cluster_paths(
         numbers, sizes, moved, means = zip(*sorted(clusters), strict=True)
         if sum(moved) <= unsettled_share * sum(sizes):
             distance = F.sqrt(_squared_distances(centres)[F.col("cluster_no")])
-            return paths.withColumn("cluster_no", _nearest(earlier)).withColumn("distance", distance)
+            labelled = paths.withColumn("cluster_no", _nearest(earlier))
+            return labelled.withColumn("distance", distance)
         if len(numbers) == len(centres):
             earlier, centres = centres, np.array(means)
         else:

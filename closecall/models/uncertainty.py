@@ -18,12 +18,11 @@ from closecall.operators.asof import one_row_per_match
 _MOST_DRAWS = 12
 
 
-def _times_drawn(*identity: Column) -> Column:
-    """A Poisson(1) count that depends only on `identity`, so a retried task draws the same."""
-    uniform = F.shiftrightunsigned(F.xxhash64(*identity), 32)
+def _poisson_count(uniform: str) -> Column:
+    """Turn a column of uniform 32-bit numbers into Poisson(1) counts."""
     at_most = accumulate(math.exp(-1) / math.factorial(k) for k in range(_MOST_DRAWS))
-    draws = [F.when(uniform < int(share * 2**32), k) for k, share in enumerate(at_most)]
-    return F.coalesce(*draws, F.lit(_MOST_DRAWS))
+    cases = [f"WHEN {uniform} < {int(share * 2**32)} THEN {k}" for k, share in enumerate(at_most)]
+    return F.expr(f"CASE {' '.join(cases)} ELSE {_MOST_DRAWS} END")
 
 
 def bootstrap_intervals(
@@ -37,30 +36,31 @@ def bootstrap_intervals(
 
     This is the Poisson form of resampling with replacement: each event decides on its own how
     often it is drawn, so tasks need no common list of events and shuffle only one partial sum per
-    resample. Resample 0 takes every event once and gives the score itself.
+    resample. The draws are hashes, so a retried task repeats them. Resample 0 takes every event
+    once and gives the score itself.
     """
-    slots = range(len(minutes_before))
-    misses = [F.when(F.col("minutes_before") == m, F.col("miss")) for m in minutes_before]
+    per_horizon = [
+        F.expr(f"{aggregate}(miss) FILTER (WHERE minutes_before = {m}) AS {part}_{m}")
+        for m in minutes_before
+        for aggregate, part in (("sum", "miss"), ("count", "n"))
+    ]
     events = (
         forecasts.withColumn("miss", squared_miss())
         .groupBy("event_ticker")
-        .agg(
-            *[F.sum(misses[i]).alias(f"miss_{i}") for i in slots],
-            *[F.count(misses[i]).alias(f"n_{i}") for i in slots],
-        )
+        .agg(*per_horizon)
         .withColumn("identity", F.xxhash64("event_ticker", F.lit(seed)))
     )
     is_original = F.col("resample") == 0
-    drawn = F.when(is_original, 1).otherwise(_times_drawn(F.col("identity"), F.col("resample")))
     totals = [
-        F.struct(*[F.sum(F.col("drawn") * F.col(f"{part}_{i}")).alias(part) for part in ("miss", "n")])
-        for i in slots
+        F.expr(f"struct(sum(drawn * miss_{m}) AS miss, sum(drawn * n_{m}) AS n)")
+        for m in minutes_before
     ]
     # The events are few bytes but much work, so they are spread out before the fan-out.
     resamples = (
         events.repartition(forecasts.sparkSession.sparkContext.defaultParallelism, "identity")
         .withColumn("resample", each_value(range(n_resamples + 1), "int"))
-        .withColumn("drawn", drawn)
+        .withColumn("uniform", F.shiftrightunsigned(F.xxhash64("identity", "resample"), 32))
+        .withColumn("drawn", F.when(is_original, 1).otherwise(_poisson_count("uniform")))
         .groupBy("resample")
         .agg(F.array(*totals).alias("matches"))
     )

@@ -3,7 +3,9 @@
 Most questions here ask for a market's state at fixed times before its close. That needs no sort:
 an equi-join tells each observation how long before the close it lies, and an aggregation keeps
 the latest one per cut-off. Adaptive execution broadcasts the markets or splits a hot ticker, and
-each task reduces its share to one row per market before anything else is shuffled.
+each task reduces its share to a few rows per market before anything else is shuffled.
+
+In all of these joins `markets` has one row per ticker, and the result keeps its columns.
 """
 
 from collections.abc import Sequence
@@ -13,31 +15,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closecall.functions.literals import typed_literal
-from closecall.functions.times import HOUR, MINUTE, elapsed, floor_div, period_number
+from closecall.functions.times import HOUR, MINUTE, elapsed, floor_div, period_number, time_then_id
 from closecall.operators.ordered import SLICE, in_overlapping_slices
 
 
 class Probe(NamedTuple):
     """Asks for the `value` of the observation with the highest `recency` at one cut-off.
 
-    An observation whose recency is null does not take part.
+    Both are SQL expressions. An observation whose recency is null does not take part.
     """
 
     minutes_before: int
-    value: Column
-    recency: Column
-
-
-def probes_at(minutes_before: Sequence[int], value: Column, recency: Column) -> list[Probe]:
-    """The same question at several cut-offs."""
-    return [Probe(minutes, value, recency) for minutes in minutes_before]
+    value: str
+    recency: str
 
 
 def _with_lead(
     markets: DataFrame, observations: DataFrame, time: str, anchor: str, on: Sequence[str]
 ) -> DataFrame:
-    anchored = markets.where(F.isnotnull(anchor))
-    return observations.join(anchored, list(on)).withColumn("_lead", elapsed(time, anchor))
+    return observations.join(markets, list(on)).withColumn("_lead", elapsed(time, anchor))
 
 
 def matches_before_close(
@@ -47,24 +43,23 @@ def matches_before_close(
     probes: Sequence[Probe],
     salt: str | None = None,
 ) -> DataFrame:
-    """One row per observed market: its columns and `matches`, an array with a value per probe.
+    """One row per observed market with `matches`: a value per probe, null if it found none.
 
-    `markets` has one row per ticker, with `close_time`. A value is null where no observation is
-    early enough. `observations` may be a stream, which adaptive execution does not balance; for
-    that case `salt` names an extra join column that the caller has put on both sides.
+    Each cut-off can have its own idea of the latest observation, and since this is a single
+    aggregation, `observations` may be a stream. Adaptive execution does not balance a stream, so
+    for that case `salt` names an extra join column that the caller has put on both sides.
     """
-    lead = F.col("_lead")
-    on = ["ticker", salt] if salt else ["ticker"]
     nearest = min(probe.minutes_before for probe in probes)
-    values = [
-        F.max_by(probe.value, F.when(lead >= probe.minutes_before * MINUTE, probe.recency))
-        for probe in probes
-    ]
+    values = ", ".join(
+        f"max_by({value}, if(_lead >= {minutes_before * MINUTE}, {recency}, null))"
+        for minutes_before, value, recency in probes
+    )
+    on = ["ticker", salt] if salt else ["ticker"]
     return (
         _with_lead(markets, observations, time, "close_time", on)
-        .where(lead >= nearest * MINUTE)
+        .where(F.col("_lead") >= nearest * MINUTE)
         .groupBy(*[name for name in markets.columns if name != salt])
-        .agg(F.array(*values).alias("matches"))
+        .agg(F.expr(f"array({values}) AS matches"))
     )
 
 
@@ -76,12 +71,51 @@ def one_row_per_match(matched: DataFrame, minutes_before: Sequence[int], name: s
     return unfolded.where(F.isnotnull(name)).select(*kept, minutes.alias("minutes_before"), name)
 
 
+def _latest_per_cutoff(
+    placed: DataFrame, kept: Sequence[str], values: Sequence[str], recency: Column, first: int
+) -> DataFrame:
+    """One row per market and `_cutoff` from `first` on, with the latest observation's values.
+
+    Cut-offs are numbered away from the anchor, and in `placed` an observation's `_farthest` is the
+    last one that it precedes. It competes for that one only. Each winner then also serves the
+    nearer cut-offs that have no winner of their own, found by a window over just the winners.
+    """
+    winners = (
+        placed.withColumn("_recency", recency)
+        .groupBy(*kept, "_farthest")
+        .agg(*[F.max_by(name, "_recency").alias(name) for name in values])
+    )
+    outwards = Window.partitionBy("ticker").orderBy("_farthest")
+    return (
+        winners.withColumn("_nearest", F.lag("_farthest", 1, first - 1).over(outwards) + 1)
+        .withColumn("_cutoff", F.explode(F.sequence("_nearest", "_farthest")))
+        .drop("_nearest", "_farthest")
+    )
+
+
 def as_of_close(
-    markets: DataFrame, observations: DataFrame, time: str, probes: Sequence[Probe], name: str
+    markets: DataFrame,
+    observations: DataFrame,
+    time: str,
+    tie_break: str,
+    minutes_before: Sequence[int],
 ) -> DataFrame:
-    """One row per market and probe that found a value: the market, `minutes_before` and `name`."""
-    matched = matches_before_close(markets, observations, time, probes)
-    return one_row_per_match(matched, [probe.minutes_before for probe in probes], name)
+    """Each market's latest observation at every `minutes_before` its close, if it has one.
+
+    Among observations of one time, the highest whole number in `tie_break` wins. The result has
+    the observation's other columns.
+    """
+    cutoffs = sorted(set(minutes_before))
+    cases = [f"WHEN _lead >= {minutes * MINUTE} THEN {i}" for i, minutes in enumerate(cutoffs)]
+    placed = (
+        _with_lead(markets, observations, time, "close_time", ["ticker"])
+        .where(F.col("_lead") >= cutoffs[0] * MINUTE)
+        .withColumn("_farthest", F.expr(f"CASE {' '.join(reversed(cases))} END"))
+    )
+    values = [name for name in observations.columns if name not in ("ticker", time, tie_break)]
+    latest = _latest_per_cutoff(placed, markets.columns, values, time_then_id(time, tie_break), 0)
+    minutes = typed_literal(cutoffs, "array<int>")[F.col("_cutoff")]
+    return latest.withColumn("minutes_before", minutes).drop("_cutoff")
 
 
 def as_of_steps(
@@ -94,27 +128,17 @@ def as_of_steps(
 ) -> DataFrame:
     """Each market's latest observation at every cut-off `anchor - steps_before * step`.
 
-    This suits a long regular grid, where one aggregate per cut-off would be wasteful. An
-    observation only competes for the last cut-off that it precedes, and each winner is then
-    carried forward to the next one. The window sees at most one row per step and market.
     `observations` has one row per ticker and time.
     """
-    values = [name for name in observations.columns if name != "ticker"]
-    farthest_step = F.least(floor_div(F.col("_lead"), step), F.lit(steps[-1])).cast("int")
-    winners = (
+    farthest = F.least(floor_div(F.col("_lead"), step), F.lit(steps[-1])).cast("int")
+    placed = (
         _with_lead(markets, observations, time, anchor, ["ticker"])
         .where(F.col("_lead") >= steps[0] * step)
-        .groupBy(*markets.columns, farthest_step.alias("_step"))
-        .agg(*[F.max_by(name, time).alias(name) for name in values])
-    )
-    superseded_at = F.lag("_step", 1, steps[0] - 1).over(
-        Window.partitionBy("ticker").orderBy("_step")
-    )
-    return (
-        winners.withColumn("_nearest", superseded_at + 1)
-        .withColumn("steps_before", F.explode(F.sequence("_nearest", "_step")))
-        .drop("_nearest", "_step")
+        .withColumn("_farthest", farthest)
     )
+    values = [name for name in observations.columns if name != "ticker"]
+    latest = _latest_per_cutoff(placed, markets.columns, values, F.col(time), steps[0])
+    return latest.withColumnRenamed("_cutoff", "steps_before")
 
 
 def as_of_within(

@@ -27,17 +27,14 @@ def _has_key(spec: TableSpec) -> Column:
     return all_of(*[F.isnotnull(name) for name in spec.key])
 
 
-def _tickers(markets: DataFrame) -> DataFrame:
-    return for_skewed_join(markets.select("ticker").distinct())
-
-
 def count_violations(
     rows: DataFrame, spec: TableSpec, markets: DataFrame | None = None
 ) -> DataFrame:
     """One row per check with `table_name`, `check_name` and `n_violations`, from one scan.
 
     The primary key is broken by each row beyond the first of a key; keys with a null are left to
-    the null checks. With `markets`, so is the foreign key by each row of an unknown ticker.
+    the null checks. Given `markets`, with one row per ticker, the foreign key is broken by each
+    row of another ticker.
     """
     null_checks = _null_checks(spec)
     per_key = rows.groupBy(*spec.key).agg(
@@ -47,7 +44,7 @@ def count_violations(
     counts = {name: F.col(name) for name in null_checks}
     counts[PRIMARY_KEY] = F.when(_has_key(spec), F.col("_copies") - 1)
     if markets is not None:
-        known = _tickers(markets).withColumn("_known", F.lit(True))
+        known = markets.select("ticker").withColumn("_known", F.lit(True))
         per_key = per_key.join(known, "ticker", "left")
         counts[FOREIGN_KEY] = F.when(F.isnotnull("ticker") & F.isnull("_known"), F.col("_copies"))
     totals = per_key.agg(
@@ -73,7 +70,7 @@ def offending_rows(
     repeats = rows.join(for_skewed_join(repeated), list(spec.key)).where(place != F.col("_first"))
     findings = [(rows, each_label(_null_checks(spec))), (repeats, F.lit(PRIMARY_KEY))]
     if markets is not None:
-        orphans = absent_from(rows.where(F.isnotnull("ticker")), _tickers(markets), ["ticker"])
+        orphans = absent_from(rows.where(F.isnotnull("ticker")), markets, ["ticker"])
         findings.append((orphans, F.lit(FOREIGN_KEY)))
     table_name = F.lit(spec.name).alias("table_name")
     record = F.to_json(F.struct(*rows.columns)).alias("record")

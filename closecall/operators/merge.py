@@ -1,6 +1,6 @@
-"""Keyed merges: pick one version per key, insert if absent, upsert and update."""
+"""Keyed merges: pick one version per key, combine partial results, insert if absent, upsert."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +25,11 @@ def earliest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str])
     return _one_per_key(rows, key, order, F.min)
 
 
+def combine(parts: DataFrame, key: Sequence[str], merges: Mapping[str, Column]) -> DataFrame:
+    """One row per key from partial results. `merges` has the aggregate for each value column."""
+    return parts.groupBy(*key).agg(*[merge.alias(name) for name, merge in merges.items()])
+
+
 def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key `stored` lacks: what an insert-if-absent would add."""
     return rows.join(stored.select(*key), list(key), "left_anti").select(rows.columns)

@@ -125,6 +125,6 @@ def in_overlapping_slices(
     of the slice's own rows. The copies have `IS_OVERLAP` set and are to be dropped afterwards.
     """
     micros = F.unix_micros(time)
-    seen_by = F.sequence(floor_div(micros - look_ahead, width), floor_div(micros + look_back, width))
-    copies = rows.withColumn(SLICE, F.explode(seen_by))
+    first, last = floor_div(micros - look_ahead, width), floor_div(micros + look_back, width)
+    copies = rows.withColumn(SLICE, F.explode(F.sequence(first, last)))
     return copies.withColumn(IS_OVERLAP, F.col(SLICE) != floor_div(micros, width))

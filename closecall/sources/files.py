@@ -13,6 +13,6 @@ def escape_glob(path: str) -> str:
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below `folder` that match `pattern`, sorted. A missing folder has none."""
     context = spark.sparkContext
-    path = context._jvm.org.apache.hadoop.fs.Path(f"{escape_glob(folder)}/{pattern}")
+    path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(f"{escape_glob(folder)}/{pattern}")
     matches = path.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(path)
     return sorted(match.getPath().toString() for match in matches or ())

@@ -69,32 +69,25 @@ def page_elements(
         f"{field.name} {'string' if field.name in times else field.dataType.simpleString()}"
         for field in fields
     ] + [f"{flag} boolean" for flag in flags]
-
-    def raw(name: str) -> Column:
-        return F.col(f"element.{name}")
-
-    def typed(name: str) -> Column:
-        return (parse_instant(raw(name)) if name in times else raw(name)).alias(name)
-
-    flaws = {
-        MISSING_REQUIRED: any_of(*[raw(name).isNull() for name in spec.required]),
-        BAD_TIME: any_of(*[raw(name).isNotNull() & F.isnull(name) for name in times]),
-    }
-    return (
+    missing = [F.expr(f"element.{name} IS NULL") for name in spec.required]
+    unparsed = [F.expr(f"element.{name} IS NOT NULL AND {name} IS NULL") for name in times]
+    flaw = first_label({MISSING_REQUIRED: any_of(*missing), BAD_TIME: any_of(*unparsed)})
+    elements = (
         decode_pages(pages, f"{array} array<struct<{', '.join(members)}>>")
         .select("*", F.posexplode_outer(f"content.{array}").alias("position", "element"))
-        .where(F.isnotnull("position") | F.isnotnull("problem"))
-        .select(
-            "page_id",
-            F.coalesce(F.col("position") + 1, F.lit(WHOLE_PAGE)).alias("element_no"),
-            "fetched_at",
-            *[typed(field.name) for field in fields],
-            *[F.coalesce(raw(flag), F.lit(False)).alias(flag) for flag in flags],
-            "problem",
-            "element",
-        )
-        .withColumn("problem", F.coalesce("problem", first_label(flaws)))
-        .drop("element")
+        .where("position IS NOT NULL OR problem IS NOT NULL")
+    )
+    if times:
+        # Behind a generator the times are parsed once, and not again in every later filter.
+        parsed = F.struct(*[parse_instant(f"element.{name}") for name in times])
+        elements = elements.select("*", F.inline(F.array(parsed)).alias(*times))
+    return elements.withColumn("problem", F.coalesce("problem", flaw)).selectExpr(
+        "page_id",
+        f"coalesce(position + 1, {WHOLE_PAGE}) AS element_no",
+        "fetched_at",
+        *[field.name if field.name in times else f"element.{field.name}" for field in fields],
+        *[f"coalesce(element.{flag}, false) AS {flag}" for flag in flags],
+        "problem",
     )
 
 
@@ -139,15 +132,15 @@ def landed_bars(decoded: DataFrame) -> DataFrame:
         F.col("entry.market_ticker").alias("ticker"),
         F.posexplode("entry.candlesticks").alias("bar_no", "bar"),
     )
-    return bars.select(
+    return bars.selectExpr(
         "page_id",
         "fetched_at",
         "entry_no",
         "bar_no",
         "ticker",
         "period_interval",
-        F.timestamp_seconds("bar.end_period_ts").alias("end_period_ts"),
-        *[F.col(f"bar.price.{p}").alias(f"price_{p}") for p in ("open", "high", "low", "close")],
+        "timestamp_seconds(bar.end_period_ts) AS end_period_ts",
+        *[f"bar.price.{part} AS price_{part}" for part in ("open", "high", "low", "close")],
         "bar.volume",
         "bar.open_interest",
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from closecall.functions.conditions import first_label
 from closecall.functions.prices import HIGHEST_PRICE, LOWEST_PRICE, is_tradable
-from closecall.functions.times import MINUTE, elapsed
+from closecall.functions.times import MINUTE, elapsed, time_then_id
 
 LATE_AFTER = 10 * MINUTE
 
@@ -24,6 +24,11 @@ def clean_trades(trades: DataFrame, *columns: str) -> DataFrame:
     return valid_trades(trades).select("trade_id", *columns).distinct()
 
 
+def place_on_tape() -> Column:
+    """Orders trades by time, and those of one time by id."""
+    return time_then_id("ts", "trade_id")
+
+
 def rejection_reason() -> Column:
     """Why a trade is not valid; null if it is."""
     price, qty = F.col("price"), F.col("qty")

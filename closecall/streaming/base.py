@@ -9,13 +9,13 @@ and happens once, and the table that says what has been seen is written last.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from closecall.operators.merge import present_in
+from closecall.operators.merge import combine, present_in
 from closecall.session import cached, tune
 from closecall.sources.tables import DateSplit, KeyedTable, Table
 
@@ -49,8 +49,8 @@ class StreamJob(ABC):
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             self.process(batch, f"{query_id}-{batch_id}")
 
-        writer = self.prepare(*streams).writeStream.outputMode(self.output_mode)
-        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).trigger(**trigger)
         checkpoint = f"{self.folder}/checkpoints/{type(self).__name__}"
         return writer.option("checkpointLocation", checkpoint).foreachBatch(write).start()
 
@@ -74,19 +74,18 @@ class StreamJob(ABC):
 
 @contextmanager
 def first_arrivals(batch: DataFrame, ledger: Table, label: str) -> Iterator[DataFrame]:
-    """Yield the rows that `ledger` lacks, each once, and enter them when the block has succeeded."""
+    """Yield the rows that `ledger` lacks, each once, and enter them if the block succeeds."""
     with cached(ledger.absent(batch).distinct()) as fresh:
         yield fresh
         ledger.append(fresh, label)
 
 
-def accumulate(table: KeyedTable, partials: DataFrame, label: str, **merges: Column) -> None:
-    """Fold a batch's partial results, one row per key, into the stored rows of those keys.
-
-    `merges` gives for each value column the aggregate that combines two of its values.
-    """
+def accumulate(
+    table: KeyedTable, parts: DataFrame, merges: Mapping[str, Column], label: str
+) -> None:
+    """Fold a batch's partial results into the stored rows of their keys, as `combine` does."""
+    merged = combine(parts, table.key, merges)
     if table.exists():
-        stored = present_in(table.read_near(partials), partials, table.key)
-        both = stored.unionByName(partials).groupBy(*table.key)
-        partials = both.agg(*[merge.alias(name) for name, merge in merges.items()])
-    table.upsert(partials, label)
+        stored = present_in(table.read_near(parts), merged, table.key)
+        merged = combine(stored.unionByName(merged), table.key, merges)
+    table.upsert(merged, label)

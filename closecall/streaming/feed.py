@@ -10,7 +10,7 @@ from closecall.analytics.forecasts import with_outcome
 from closecall.functions.literals import each_value
 from closecall.functions.times import SECOND, elapsed, floor_div
 from closecall.horizons import HORIZON_MINUTES
-from closecall.operators.asof import matches_before_close, one_row_per_match, probes_at
+from closecall.operators.asof import Probe, matches_before_close, one_row_per_match
 from closecall.operators.merge import absent_from, latest_per_key, present_in
 from closecall.operators.ordered import in_even_slices, max_before, with_running
 from closecall.operators.ranges import HIGHEST, LOWEST, remove_numbers
@@ -71,14 +71,11 @@ class LatestQuotes(StreamJob):
         )
 
     def process(self, batch: DataFrame, label: str) -> None:
+        current = F.struct("event_time", "frame_id", *QUOTE_COLUMNS)
+        merges = {"current": F.max("current"), "n_updates": F.sum("n_updates")}
         with first_arrivals(batch, self.seen_frames(), label) as updates:
-            newest = updates.groupBy("ticker").agg(
-                F.max(F.struct("event_time", "frame_id", *QUOTE_COLUMNS)).alias("current"),
-                F.count("*").alias("n_updates"),
-            )
-            accumulate(
-                self.quotes, newest, label, current=F.max("current"), n_updates=F.sum("n_updates")
-            )
+            parts = updates.withColumns({"current": current, "n_updates": F.lit(1)})
+            accumulate(self.quotes, parts, merges, label)
 
     def result(self) -> DataFrame:
         return self.quotes.read().select("ticker", "current.*", "n_updates").drop("frame_id")
@@ -136,9 +133,8 @@ class PriceJumps(StreamJob):
         self.min_jump = min_jump
         update = "frame_id bigint, ticker string, event_time timestamp"
         self.accepted = KeyedTable(spark, f"{folder}/accepted", f"{update}, price int", ["ticker"])
-        self.alerts = Table(
-            spark, f"{folder}/alerts", f"{update}, previous_price int, price int, seconds_since bigint"
-        )
+        alert = f"{update}, previous_price int, price int, seconds_since bigint"
+        self.alerts = Table(spark, f"{folder}/alerts", alert)
 
     def prepare(self, frames: DataFrame) -> DataFrame:
         return ticker_updates(frames).where(F.isnotnull("price")).select(self.accepted.columns)
@@ -202,7 +198,7 @@ class LiveAccuracy(StreamJob):
             with_outcome(self.markets).withColumn("salt", each_value(range(self.n_salts), "int")),
             quotes.select("ticker", "event_time", "frame_id", mid.alias("mid"), salt.alias("salt")),
             "event_time",
-            probes_at(self.minutes_before, F.col("mid"), F.struct("event_time", "frame_id")),
+            [Probe(m, "mid", "struct(event_time, frame_id)") for m in self.minutes_before],
             salt="salt",
         )
 

@@ -15,21 +15,43 @@ from closecall.functions.times import (
     shift,
 )
 from closecall.operators.asof import as_of_within
-from closecall.operators.merge import present_in
+from closecall.operators.merge import combine, present_in
 from closecall.operators.ordered import earlier_rows
-from closecall.schemas import TRADES
+from closecall.schemas import PRICE_COLUMNS, TRADES
 from closecall.session import cached
 from closecall.sources.feed import ticker_updates
 from closecall.sources.tables import DateSplit, KeyedTable, Table
-from closecall.sources.tape import LATE_AFTER, is_late, valid_trades
+from closecall.sources.tape import LATE_AFTER, is_late, place_on_tape, valid_trades
 from closecall.streaming.base import StreamJob, accumulate, first_arrivals
 
-# A price with its place on the tape. The smallest opens a bar or burst and the largest closes it.
-_PRINT = "struct<ts timestamp, trade_id bigint, price int>"
+# A run of trades. `first` and `last` are places on the tape, which let two runs be merged.
+_RUN = """
+    first decimal(38, 0), last decimal(38, 0), price_open int, price_close int, volume bigint,
+    n_trades bigint
+"""
 
 
-def _print() -> Column:
-    return F.struct("ts", "trade_id", "price")
+def _as_runs(trades: DataFrame) -> DataFrame:
+    """Each trade as a run of its own."""
+    return trades.withColumn("first", place_on_tape()).selectExpr(
+        "*",
+        "first AS last",
+        "price AS price_open",
+        "price AS price_close",
+        "qty AS volume",
+        "1L AS n_trades",
+    )
+
+
+def _run_merges() -> dict[str, Column]:
+    return {
+        "first": F.min("first"),
+        "last": F.max("last"),
+        "price_open": F.min_by("price_open", "first"),
+        "price_close": F.max_by("price_close", "last"),
+        "volume": F.sum("volume"),
+        "n_trades": F.sum("n_trades"),
+    }
 
 
 class MinuteBars(StreamJob):
@@ -38,10 +60,7 @@ class MinuteBars(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, allowed_delay: int = LATE_AFTER):
         super().__init__(spark, folder)
         self.allowed_delay = allowed_delay
-        columns = f"""
-            ticker string, end_period_ts timestamp, opening {_PRINT}, closing {_PRINT},
-            price_high int, price_low int, volume bigint, n_trades bigint
-        """
+        columns = f"ticker string, end_period_ts timestamp, price_high int, price_low int, {_RUN}"
         key = ["ticker", "end_period_ts"]
         self.bars = KeyedTable(spark, f"{folder}/bars", columns, key, split=DateSplit(key[1]))
         self.late_trades = Table(spark, f"{folder}/late_trades", TRADES.schema)
@@ -51,42 +70,16 @@ class MinuteBars(StreamJob):
 
     def process(self, batch: DataFrame, label: str) -> None:
         too_late = is_late(self.allowed_delay)
+        price = F.col("price")
+        bar = {"end_period_ts": period_end("ts", MINUTE), "price_high": price, "price_low": price}
+        extremes = {"price_high": F.max("price_high"), "price_low": F.min("price_low")}
         with first_arrivals(batch, self.seen_trades(), label) as trades:
             self.late_trades.append(trades.where(too_late), label)
-            partial_bars = (
-                trades.where(~too_late)
-                .groupBy("ticker", period_end("ts", MINUTE).alias("end_period_ts"))
-                .agg(
-                    F.min(_print()).alias("opening"),
-                    F.max(_print()).alias("closing"),
-                    F.max("price").alias("price_high"),
-                    F.min("price").alias("price_low"),
-                    F.sum("qty").alias("volume"),
-                    F.count("*").alias("n_trades"),
-                )
-            )
-            accumulate(
-                self.bars,
-                partial_bars,
-                label,
-                opening=F.min("opening"),
-                closing=F.max("closing"),
-                price_high=F.max("price_high"),
-                price_low=F.min("price_low"),
-                volume=F.sum("volume"),
-                n_trades=F.sum("n_trades"),
-            )
+            bars = _as_runs(trades.where(~too_late)).withColumns(bar)
+            accumulate(self.bars, bars, _run_merges() | extremes, label)
 
     def result(self) -> DataFrame:
-        return self.bars.read().select(
-            *self.bars.key,
-            F.col("opening.price").alias("price_open"),
-            "price_high",
-            "price_low",
-            F.col("closing.price").alias("price_close"),
-            "volume",
-            "n_trades",
-        )
+        return self.bars.read().select(*self.bars.key, *PRICE_COLUMNS, "volume", "n_trades")
 
 
 class CategoryVolume(StreamJob):
@@ -135,10 +128,9 @@ class CategoryVolume(StreamJob):
                     F.sum("qty").alias("contracts"),
                     F.max("qty").alias("largest_qty"),
                 )
-                .groupBy("topic", span["start"].alias("span_start"))
-                .agg(*[merge.alias(name) for name, merge in merges.items()])
+                .withColumn("span_start", span["start"])
             )
-            accumulate(self.spans, spans, label, **merges)
+            accumulate(self.spans, spans, merges, label)
 
     def result(self) -> DataFrame:
         return self.spans.read().select("topic.category", *self.spans.columns[1:])
@@ -155,10 +147,7 @@ class TradingBursts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, max_pause: int = 30 * MINUTE):
         super().__init__(spark, folder)
         self.max_pause = max_pause
-        columns = f"""
-            ticker string, last_ts timestamp, opening {_PRINT}, closing {_PRINT}, n_trades bigint,
-            contracts bigint
-        """
+        columns = f"ticker string, first_ts timestamp, last_ts timestamp, {_RUN}"
         key = ["ticker", "last_ts"]
         self.bursts = KeyedTable(spark, f"{folder}/bursts", columns, key, split=DateSplit(key[1]))
 
@@ -172,39 +161,30 @@ class TradingBursts(StreamJob):
                 return
             recent = self.bursts.read_since(from_micros(earliest - self.max_pause))
             stored = present_in(recent, trades.select("ticker").distinct(), ["ticker"])
-            pieces = trades.groupBy("ticker", period_number("ts", self.max_pause)).agg(
-                F.min(_print()).alias("opening"),
-                F.max(_print()).alias("closing"),
-                F.count("*").alias("n_trades"),
-                F.sum("qty").alias("contracts"),
-            )
-            linked = self._link(pieces.unionByName(stored, allowMissingColumns=True))
-            self.bursts.exchange(stored, linked, label)
-
-    def _link(self, pieces: DataFrame) -> DataFrame:
-        in_order = Window.partitionBy("ticker").orderBy("opening.ts", "opening.trade_id")
-        active_until = F.max("closing.ts").over(earlier_rows(in_order))
-        return (
-            pieces.withColumn("pause", elapsed(active_until, "opening.ts"))
-            .withColumn("burst_no", F.count_if(F.col("pause") > self.max_pause).over(in_order))
-            .groupBy("ticker", "burst_no")
-            .agg(
-                F.min("opening").alias("opening"),
-                F.max("closing").alias("closing"),
-                F.sum("n_trades").alias("n_trades"),
-                F.sum("contracts").alias("contracts"),
-            )
-            .withColumn("last_ts", F.col("closing.ts"))
+            self.bursts.exchange(stored, self._link(trades, stored), label)
+
+    def _link(self, trades: DataFrame, stored: DataFrame) -> DataFrame:
+        merges = _run_merges() | {"first_ts": F.min("first_ts"), "last_ts": F.max("last_ts")}
+        ts = F.col("ts")
+        runs = _as_runs(trades).withColumns(
+            {"first_ts": ts, "last_ts": ts, "period": period_number(ts, self.max_pause)}
+        )
+        pieces = combine(runs, ["ticker", "period"], merges).drop("period").unionByName(stored)
+        in_order = Window.partitionBy("ticker").orderBy("first_ts", "first")
+        active_until = F.max("last_ts").over(earlier_rows(in_order))
+        numbered = pieces.withColumn("pause", elapsed(active_until, "first_ts")).withColumn(
+            "burst_no", F.count_if(F.col("pause") > self.max_pause).over(in_order)
         )
+        return combine(numbered, ["ticker", "burst_no"], merges)
 
     def result(self) -> DataFrame:
-        return self.bursts.read().select(
+        return self.bursts.read().selectExpr(
             "ticker",
-            F.col("opening.ts").alias("first_ts"),
+            "first_ts",
             "last_ts",
             "n_trades",
-            "contracts",
-            (F.col("closing.price") - F.col("opening.price")).alias("price_change"),
+            "volume AS contracts",
+            "price_close - price_open AS price_change",
         )
 
 
