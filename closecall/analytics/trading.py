@@ -2,18 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closecall.functions.literals import typed_literal
 from closecall.functions.prices import PAYOUT, SIDES
 from closecall.functions.times import HOUR, MINUTE, SECOND, elapsed, floor_div, floor_to
 from closecall.operators.joins import for_skewed_join
-from closecall.operators.ordered import IS_OVERLAP, SLICE, in_overlapping_slices
-from closecall.sources.tape import clean_trades, place_on_tape, valid_trades
-
-# Shorter slices spread a hot market over more tasks, at the price of copying more trades.
-TAPE_SLICE = 3 * HOUR
+from closecall.operators.ordered import max_before, sum_before
+from closecall.operators.timeline import Slicing, UpTo, with_aggregates_up_to
+from closecall.sources.tape import clean_trades, valid_trades
 
 
 def decided_markets(markets: DataFrame) -> DataFrame:
@@ -21,58 +19,40 @@ def decided_markets(markets: DataFrame) -> DataFrame:
     return markets.where(F.col("result").isin(*SIDES))
 
 
-def _slice_up_to(offset: int) -> WindowSpec:
-    """The trades of a ticker's slice up to `offset` after the current one.
-
-    Spark extends such a frame row by row, whereas it recomputes a sliding frame for every row.
-    """
-    by_time = Window.partitionBy("ticker", SLICE).orderBy("micros")
-    return by_time.rangeBetween(Window.unboundedPreceding, offset)
-
-
 def trailing_average_price(
-    trades: DataFrame, span: int = HOUR, slice_width: int = TAPE_SLICE
+    trades: DataFrame, span: int = HOUR, slicing: Slicing = Slicing()
 ) -> DataFrame:
     """Per trade: count, contracts and volume-weighted price of its market over the last `span`."""
-
-    def trailing(value: Column) -> Column:
-        expired = F.sum(value).over(_slice_up_to(-span - 1))
-        return F.sum(value).over(_slice_up_to(0)) - F.coalesce(expired, F.lit(0))
-
-    tape = clean_trades(trades, "ticker", "ts", "price", "qty")
-    return (
-        in_overlapping_slices(tape, "ts", slice_width, look_back=span)
-        .withColumns({"micros": F.unix_micros("ts"), "cents": F.col("price") * F.col("qty")})
-        .withColumns(
-            {
-                "n_trades": trailing(F.lit(1)),
-                "contracts": trailing(F.col("qty")),
-                "cents": trailing(F.col("cents")),
-            }
-        )
-        .where(~F.col(IS_OVERLAP))
-        .withColumn("vwap", F.col("cents") / F.col("contracts"))
-        .select("trade_id", "ticker", "ts", "n_trades", "contracts", "vwap")
+    summed = {"n": F.lit(1), "qty": F.col("qty"), "cents": F.col("price") * F.col("qty")}
+    measures = {
+        f"{name}_{edge}": UpTo(offset, sum_before(value))
+        for name, value in summed.items()
+        for edge, offset in (("so_far", 0), ("expired", -span - 1))
+    }
+    tape = valid_trades(trades).select("trade_id", "ticker", "ts", "price", "qty")
+    return with_aggregates_up_to(tape, "ts", measures, slicing).selectExpr(
+        "trade_id",
+        "ticker",
+        "ts",
+        "n_so_far - n_expired AS n_trades",
+        "qty_so_far - qty_expired AS contracts",
+        "(cents_so_far - cents_expired) / (qty_so_far - qty_expired) AS vwap",
     )
 
 
 def markouts(
-    trades: DataFrame, lag_minutes: Sequence[int] = (1, 5, 60), slice_width: int = TAPE_SLICE
+    trades: DataFrame, lag_minutes: Sequence[int] = (1, 5, 60), slicing: Slicing = Slicing()
 ) -> DataFrame:
     """Per ticker and lag: the cents that takers had gained at the last price that much later."""
-    tape = clean_trades(trades, "ticker", "ts", "price", "qty", "taker_side")
-    later = {
-        f"later_{lag}": F.max_by("price", "place").over(_slice_up_to(lag * MINUTE))
-        for lag in lag_minutes
-    }
+    tape = valid_trades(trades).select("trade_id", "ticker", "ts", "price", "qty", "taker_side")
+    last_trade = max_before(F.struct("ts", "trade_id", "price"))
+    later = {f"later_{lag}": UpTo(lag * MINUTE, last_trade) for lag in lag_minutes}
     position = F.when(F.col("taker_side") == "yes", F.col("qty")).otherwise(-F.col("qty"))
-    gains = F.array(*[F.sum((F.col(name) - F.col("price")) * position) for name in later])
+    gains = F.array(*[F.sum((F.col(name)["price"] - F.col("price")) * position) for name in later])
     by_lag = F.map_from_arrays(typed_literal(list(lag_minutes), "array<int>"), "gains")
     return (
-        in_overlapping_slices(tape, "ts", slice_width, look_ahead=max(lag_minutes) * MINUTE)
-        .withColumns({"micros": F.unix_micros("ts"), "place": place_on_tape()})
-        .withColumns(later)
-        .where(~F.col(IS_OVERLAP) & F.col("taker_side").isin(*SIDES))
+        with_aggregates_up_to(tape, "ts", later, slicing)
+        .where(F.col("taker_side").isin(*SIDES))
         .groupBy("ticker")
         .agg(F.count("*").alias("n_trades"), F.sum("qty").alias("contracts"), gains.alias("gains"))
         .select("*", F.explode(by_lag).alias("lag_minutes", "markout_cents"))

@@ -37,6 +37,12 @@ def instant(moment: str | datetime) -> Column:
     return F.timestamp_micros(F.lit((utc(moment) - EPOCH) // timedelta(microseconds=1)))
 
 
+def from_epoch_seconds(seconds: Column) -> Column:
+    """Epoch seconds as an instant; null beyond the years 1 to 9999, where it could overflow."""
+    first, last = (int(utc(edge).timestamp()) for edge in ("0001-01-01", "9999-12-31T23:59:59"))
+    return F.when(seconds.between(first, last), F.timestamp_seconds(seconds))
+
+
 def floor_to(value: Column, width: int | Column) -> Column:
     """The largest multiple of `width` that is not above `value`."""
     return value - F.pmod(value, F.lit(width))

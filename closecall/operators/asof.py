@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from closecall.functions.literals import typed_literal
 from closecall.functions.times import HOUR, MINUTE, elapsed, floor_div, period_number, time_then_id
-from closecall.operators.ordered import SLICE, in_overlapping_slices
+from closecall.operators.joins import for_skewed_join
 
 
 class Probe(NamedTuple):
@@ -142,29 +142,28 @@ def as_of_steps(
 
 
 def as_of_within(
-    rows: DataFrame,
-    time: str,
-    observations: DataFrame,
-    observed_at: str,
-    tolerance: int,
-    slice_width: int = HOUR,
+    rows: DataFrame, time: str, observations: DataFrame, observed_at: str, tolerance: int
 ) -> DataFrame:
     """Add to every row its ticker's latest observation that is at most `tolerance` old, or nulls.
 
-    Among observations of one time, the other columns decide in their order, highest first. Both
-    sides are merged and sorted per ticker and time slice, so no pairs of rows are formed.
+    Observations are timed in whole seconds. Among those of one second, the other columns decide
+    in their order, highest first. That leaves a list of at most two candidates per second of
+    `tolerance` for each period of that length. A row joins one such list, so rows are neither
+    sorted nor multiplied, and any number of them may share a ticker and a time.
     """
     values = [observed_at, *[c for c in observations.columns if c not in ("ticker", observed_at)]]
-    offers = in_overlapping_slices(observations, observed_at, slice_width, tolerance).select(
-        "ticker", SLICE, F.col(observed_at).alias(time), F.struct(*values).alias("_offer")
+    period = period_number(observed_at, tolerance)
+    candidates = (
+        observations.groupBy("ticker", observed_at)
+        .agg(F.max(F.struct(*values)).alias("_best"))
+        .withColumn("_period", F.explode(F.array(period, period + 1)))
+        .groupBy("ticker", "_period")
+        .agg(F.collect_list("_best").alias("_candidates"))
     )
-    asks = rows.withColumn(SLICE, period_number(time, slice_width))
-    so_far = Window.partitionBy("ticker", SLICE).orderBy(time)
-    is_fresh = elapsed(f"_match.{observed_at}", time) <= tolerance
+    fresh = F.filter("_candidates", lambda c: elapsed(c[observed_at], time).between(0, tolerance))
     return (
-        asks.unionByName(offers, allowMissingColumns=True)
-        .withColumn("_match", F.max("_offer").over(so_far))
-        .where(F.isnull("_offer"))
-        .withColumn("_match", F.when(is_fresh, F.col("_match")))
+        rows.withColumn("_period", period_number(time, tolerance))
+        .join(for_skewed_join(candidates), ["ticker", "_period"], "left")
+        .withColumn("_match", F.array_max(fresh))
         .select(*rows.columns, "_match.*")
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from closecall.functions.times import from_epoch_seconds
 from closecall.sources.json_text import with_json_object
 
 QUOTE_COLUMNS = ("price", "yes_bid", "yes_ask", "volume", "open_interest")
@@ -33,7 +34,7 @@ def decode_frames(frames: DataFrame) -> DataFrame:
         "content.seq",
         F.col("content.msg.market_ticker").alias("ticker"),
         *[f"content.msg.{name}" for name in QUOTE_COLUMNS],
-        F.timestamp_seconds("content.msg.ts").alias("event_time"),
+        from_epoch_seconds(F.col("content.msg.ts")).alias("event_time"),
         F.when(~is_readable, F.col("message")).alias("raw_message"),
     )
 

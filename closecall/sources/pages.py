@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closecall.functions.conditions import any_of, first_label
-from closecall.functions.times import parse_instant
+from closecall.functions.times import from_epoch_seconds, parse_instant
 from closecall.schemas import EXCHANGE_MARKET_COLUMNS, INSTANT, MARKETS, TableSpec
 from closecall.sources.json_text import with_json_object
 
@@ -27,7 +27,6 @@ _CANDLE_BODY = """
             volume bigint,
             open_interest bigint>>>>
 """
-_REQUIRED_IN_BAR = ("end_period_ts", "price", "volume", "open_interest")
 
 
 def decode_pages(pages: DataFrame, fields: str) -> DataFrame:
@@ -108,7 +107,8 @@ def decode_candle_pages(pages: DataFrame, keep_incomplete: bool = False) -> Data
         return decoded
 
     def bar_is_incomplete(bar: Column) -> Column:
-        return any_of(*[bar[name].isNull() for name in _REQUIRED_IN_BAR])
+        end = from_epoch_seconds(bar["end_period_ts"])
+        return any_of(*map(F.isnull, (end, bar["price"], bar["volume"], bar["open_interest"])))
 
     def entry_is_incomplete(entry: Column) -> Column:
         return entry["market_ticker"].isNull() | F.exists(entry["candlesticks"], bar_is_incomplete)
@@ -132,14 +132,15 @@ def landed_bars(decoded: DataFrame) -> DataFrame:
         F.col("entry.market_ticker").alias("ticker"),
         F.posexplode("entry.candlesticks").alias("bar_no", "bar"),
     )
-    return bars.selectExpr(
+    end = from_epoch_seconds(F.col("bar.end_period_ts"))
+    return bars.withColumn("end_period_ts", end).selectExpr(
         "page_id",
         "fetched_at",
         "entry_no",
         "bar_no",
         "ticker",
         "period_interval",
-        "timestamp_seconds(bar.end_period_ts) AS end_period_ts",
+        "end_period_ts",
         *[f"bar.price.{part} AS price_{part}" for part in ("open", "high", "low", "close")],
         "bar.volume",
         "bar.open_interest",

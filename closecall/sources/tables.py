@@ -25,6 +25,9 @@ _FULL = "full"
 _CHANGE = "change"
 _UNLABELLED = "job"
 
+# Some clusters turn the `_SUCCESS` file off by default.
+_WITH_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 @dataclass(frozen=True)
 class DateSplit:
@@ -85,7 +88,7 @@ class Table:
         """Write the table empty, with its columns, unless it exists."""
         if not self.exists():
             nothing = empty_table(self.spark, self.schema)
-            nothing.write.parquet(self._next_folder(_FULL, _UNLABELLED))
+            nothing.write.options(**_WITH_MARKER).parquet(self._next_folder(_FULL, _UNLABELLED))
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not change the returned DataFrame."""
@@ -187,7 +190,7 @@ class Table:
         if order:
             sized = sized.sortWithinPartitions(*order)
         folder = self._next_folder(kind, label or _UNLABELLED)
-        sized.write.partitionBy(*self.partition_by).parquet(folder)
+        sized.write.options(**_WITH_MARKER).partitionBy(*self.partition_by).parquet(folder)
 
 
 class KeyedTable(Table):

@@ -226,7 +226,7 @@ class QuotedTrades(StreamJob):
             self.quotes.append(new_quotes, label)
             trades = batch.where(F.isnotnull("trade_id")).select(*self._TRADE)
             trades = trades.unionByName(self._stored_trades_after(new_quotes))
-            quotes = self.quotes.read_near(trades, "ts", self.tolerance).distinct()
+            quotes = self.quotes.read_near(trades, "ts", self.tolerance)
             matches = as_of_within(trades.distinct(), "ts", quotes, "quote_time", self.tolerance)
             self.matches.upsert(matches, label)
 

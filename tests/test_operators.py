@@ -8,7 +8,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from closecall.analytics.forecasts import bar_forecasts
-from closecall.functions.times import MINUTE
+from closecall.analytics.trading import markouts, trailing_average_price
+from closecall.functions.times import HOUR, MINUTE
 from closecall.operators import ordered
 from closecall.operators.asof import as_of_close, as_of_within
 from closecall.operators.buckets import with_quantile_bucket
@@ -16,8 +17,12 @@ from closecall.operators.joins import broadcast_if_small, for_skewed_join
 from closecall.operators.paging import page_after, page_index
 from closecall.operators.ranges import HIGHEST, LOWEST, remove_numbers
 from closecall.operators.reachability import reachable
-from closecall.schemas import CANDLESTICKS, MARKETS
-from tests.building import CLOSE, bar, before_close, market, table, values
+from closecall.operators.timeline import Slicing
+from closecall.plans.prices_sql import TRADE_MARKOUTS, TRAILING_VWAP
+from closecall.schemas import CANDLESTICKS, MARKETS, TRADES
+from closecall.sources.inputs import Inputs
+from tests.building import CLOSE, bar, before_close, market, table, trade, values
+from tests.comparing import assert_same, run_sql
 
 pytestmark = pytest.mark.usefixtures("several_partitions")
 
@@ -87,7 +92,7 @@ def test_as_of_close_takes_the_latest_then_the_highest_id(spark, pairs):
 
 @few_examples
 @given(keyed_numbers, keyed_numbers)
-def test_as_of_within_looks_across_slice_edges(spark, asks, offers):
+def test_as_of_within_looks_back_no_further_than_the_tolerance(spark, asks, offers):
     def timed(pairs, layout):
         rows = [(key, CLOSE + timedelta(minutes=at), n) for n, (key, at) in enumerate(pairs)]
         return table(spark, layout, rows)
@@ -98,7 +103,7 @@ def test_as_of_within_looks_across_slice_edges(spark, asks, offers):
 
     rows = timed(asks, "ticker string, at timestamp, ask int")
     observations = timed(offers, "ticker string, seen timestamp, offer int")
-    found = as_of_within(rows, "at", observations, "seen", 3 * MINUTE, slice_width=2 * MINUTE)
+    found = as_of_within(rows, "at", observations, "seen", 3 * MINUTE)
     assert values(found, "ask", "offer") == [(n, match(*ask)) for n, ask in enumerate(asks)]
 
 
@@ -144,6 +149,24 @@ def test_cursors_of_the_page_index_lead_through_all_rows(spark, n_rows):
     assert (seen, cursor) == (sorted(rows), [None, None])
 
 
+@pytest.mark.parametrize("slicing", [Slicing(20 * MINUTE, 5), Slicing(3 * HOUR, 1)])
+@pytest.mark.parametrize(
+    ("measure", "sql"),
+    [(markouts, TRADE_MARKOUTS), (trailing_average_price, TRAILING_VWAP)],
+    ids=["markouts", "average"],
+)
+def test_crowded_slices_give_the_same_result(spark, odd_tables, measure, sql, slicing):
+    found = measure(Inputs(spark, odd_tables).trades, slicing=slicing)
+    assert_same(found, run_sql(odd_tables, sql))
+
+
+def test_a_spike_within_one_microsecond_is_cut_and_still_counted_whole(spark, capsys):
+    spike = table(spark, TRADES, [trade(n, CLOSE) for n in range(3000)])
+    averages = trailing_average_price(spike, slicing=Slicing(max_rows=1000))
+    assert set(values(averages, "n_trades", "vwap")) == {(3000, 50.0)}
+    assert "_carried" in executed_plan(averages, capsys)
+
+
 def executed_plan(rows, capsys) -> str:
     rows.collect()
     rows.explain()

@@ -7,12 +7,29 @@ from pyspark.errors import AnalysisException
 
 from closecall.functions import times
 from closecall.functions.times import HOUR, utc
-from closecall.schemas import MARKET_EVENTS, MARKET_PAGES, MARKET_SERIES, TRADES
+from closecall.schemas import (
+    CANDLE_PAGES,
+    MARKET_EVENTS,
+    MARKET_PAGES,
+    MARKET_SERIES,
+    TICKER_FEED,
+    TRADES,
+)
 from closecall.session import new_work_folder, shared_folder, tune
+from closecall.sources.feed import decode_frames
 from closecall.sources.inputs import Inputs
 from closecall.sources.json_text import with_json_object
-from closecall.sources.pages import page_elements
-from tests.building import CLOSE, as_json, market_page, table, trade, values
+from closecall.sources.pages import decode_candle_pages, page_elements
+from tests.building import (
+    CLOSE,
+    as_json,
+    candle_page,
+    landed_bar,
+    market_page,
+    table,
+    trade,
+    values,
+)
 
 
 def test_only_whole_iso_times_are_parsed(spark):
@@ -66,6 +83,14 @@ def test_pages_of_any_endpoint_become_typed_rows(spark, spec, array, element):
     assert values(rows.where("problem IS NULL"), *element) == [tuple(element.values())]
 
 
+def test_an_absurd_epoch_time_does_not_stop_decoding(spark):
+    frames = table(spark, TICKER_FEED, [(1, 1, CLOSE, as_json({"msg": {"ts": 2**62}}))])
+    assert values(decode_frames(frames), "is_readable", "event_time") == [(True, None)]
+    page = candle_page(1, 1, {"A": [landed_bar(CLOSE, 50, end_period_ts=2**62)]})
+    decoded = decode_candle_pages(table(spark, CANDLE_PAGES, [page]))
+    assert values(decoded, "problem") == ["incomplete_entry"]
+
+
 def test_tables_can_be_json_lines(spark, tmp_path):
     (tmp_path / "trades.json").write_text(as_json(trade(1, CLOSE)) + "\n")
     assert values(Inputs(spark, tmp_path, "json").trades, "trade_id", "ts") == [(1, CLOSE)]
