@@ -1,20 +1,29 @@
 """Which markets still need bars, how to request them, and how much of their history is there."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closecall.functions.conditions import all_of
 from closecall.functions.literals import each_value, look_up_in
-from closecall.functions.times import MINUTE, SECOND, elapsed, floor_div
+from closecall.functions.times import (
+    MINUTE,
+    SECOND,
+    elapsed,
+    floor_div,
+    period_number,
+    shift,
+    time_then_id,
+)
 from closecall.horizons import LOOKBACK_MINUTES, PERIODS
 from closecall.operators.merge import present_in
 from closecall.operators.ordered import SLICE, sum_before, with_rank, with_running
-from closecall.sources.pages import answered_requests, landed_bars
+from closecall.sources.pages import answered_requests, landed_bars, requested_ticker
 
-# Markets per request, and the most bars that the exchange returns for one request.
+# Markets per batch, and the most tickers and bars that the exchange allows for one request.
 BATCH_SIZE = 26
+TICKER_LIMIT = 100
 RESPONSE_LIMIT = 10_000
 
 _BATCHES_PER_SLICE = 1_000_000
@@ -60,36 +69,93 @@ def _lookback(lookback_minutes: Mapping[int, int]) -> Column:
     return look_up_in(lookback_minutes, "period_interval", "bigint") * MINUTE
 
 
+def _requests(
+    wanted: DataFrame, group: Sequence[str], lookback_minutes: Mapping[int, int]
+) -> DataFrame:
+    """One request per group of ranked markets and `period_interval`, wide enough for them all."""
+    members = F.sort_array(F.collect_list(F.struct("work_rank", "ticker")))
+    requests = wanted.groupBy(*group, "period_interval").agg(
+        F.count("*").cast("int").alias("n_markets"),
+        F.array_join(members["ticker"], ",").alias("market_tickers"),
+        F.unix_seconds(F.min(shift("close_time", -_lookback(lookback_minutes)))).alias("start_ts"),
+        F.unix_seconds(F.max("close_time")).alias("end_ts"),
+    )
+    period = F.col("period_interval") * 60
+    n_edges = floor_div(F.col("end_ts"), period) - floor_div(F.col("start_ts") - 1, period)
+    return requests.withColumn("max_bars", F.col("n_markets") * n_edges)
+
+
 def plan_requests(
     markets: DataFrame,
     batch_size: int = BATCH_SIZE,
     lookback_minutes: Mapping[int, int] = LOOKBACK_MINUTES,
 ) -> DataFrame:
-    """One request per batch of pending markets and period, wide enough for all of the batch."""
-    members = F.sort_array(F.collect_list(F.struct("work_rank", "ticker")))
-    batches = (
-        in_batches(pending_markets(markets), batch_size)
-        .groupBy("batch_no")
+    """One request per batch of pending markets and period; `over_limit` if it may be too large."""
+    batched = in_batches(pending_markets(markets), batch_size)
+    wanted = batched.withColumn("period_interval", each_value(lookback_minutes, "int"))
+    requests = _requests(wanted, ["batch_no"], lookback_minutes)
+    return requests.withColumn("over_limit", F.col("max_bars") > RESPONSE_LIMIT)
+
+
+def plan_bounded_requests(
+    markets: DataFrame, lookback_minutes: Mapping[int, int] = LOOKBACK_MINUTES
+) -> DataFrame:
+    """Requests for all pending markets that cannot exceed the exchange's limits.
+
+    A fixed batch is too large when its closes lie far apart. Here markets share a request only if
+    they close within the same stretch of one look-back, so that it spans two look-backs at most.
+    """
+    markets_per_request = {
+        period: min(TICKER_LIMIT, RESPONSE_LIMIT // (2 * lookback // period + 1))
+        for period, lookback in lookback_minutes.items()
+    }
+    if not all(markets_per_request.values()):
+        raise ValueError(f"a look-back may span at most {RESPONSE_LIMIT // 2 - 1} periods")
+    size = look_up_in(markets_per_request, "period_interval", "int")
+    group = {
+        "stretch": period_number("close_time", _lookback(lookback_minutes)),
+        "part": floor_div(F.col("work_rank") - 1, size),
+    }
+    ranked = in_batches(pending_markets(markets))
+    wanted = ranked.withColumn("period_interval", each_value(lookback_minutes, "int"))
+    return _requests(wanted.withColumns(group), list(group), lookback_minutes).drop(*group)
+
+
+def bars_in_requests(bars: DataFrame, requests: DataFrame, request_id: str) -> DataFrame:
+    """The bars that each request covers by ticker, period and time range, with its `request_id`."""
+    bounds = requests.select(
+        request_id,
+        requested_ticker(),
+        "period_interval",
+        F.timestamp_seconds("start_ts").alias("earliest"),
+        F.timestamp_seconds("end_ts").alias("latest"),
+    )
+    return (
+        bars.join(bounds, ["ticker", "period_interval"])
+        .where(F.col("end_period_ts").between(F.col("earliest"), F.col("latest")))
+        .select(request_id, *bars.columns)
+    )
+
+
+def unanswered_requests(markets: DataFrame, decoded_pages: DataFrame) -> DataFrame:
+    """Each pending market and period without a sound response, and how its attempts went."""
+    attempts = (
+        decoded_pages.select("*", requested_ticker())
+        .groupBy("ticker", "period_interval")
         .agg(
-            F.count("*").cast("int").alias("n_markets"),
-            F.array_join(members["ticker"], ",").alias("market_tickers"),
-            F.unix_seconds(F.min("close_time")).alias("first_close"),
-            F.unix_seconds(F.max("close_time")).alias("end_ts"),
+            F.count("*").alias("n_attempts"),
+            F.max("fetched_at").alias("last_attempt_at"),
+            F.max_by("problem", time_then_id("fetched_at", "page_id")).alias("last_problem"),
+            F.bool_or(F.isnull("problem")).alias("is_answered"),
         )
     )
-    start_ts = F.col("first_close") - floor_div(_lookback(lookback_minutes), SECOND)
-    period_seconds = F.col("period_interval") * 60
-    n_edges = floor_div(F.col("end_ts"), period_seconds) - floor_div(start_ts - 1, period_seconds)
-    max_bars = F.col("n_markets") * n_edges
-    return batches.withColumn("period_interval", each_value(lookback_minutes, "int")).select(
-        "batch_no",
-        "period_interval",
-        "n_markets",
-        "market_tickers",
-        start_ts.alias("start_ts"),
-        "end_ts",
-        max_bars.alias("max_bars"),
-        (max_bars > RESPONSE_LIMIT).alias("over_limit"),
+    return (
+        pending_markets(markets)
+        .select("ticker", each_value(PERIODS, "int").alias("period_interval"))
+        .join(attempts, ["ticker", "period_interval"], "left")
+        .where("is_answered IS NOT TRUE")
+        .drop("is_answered")
+        .fillna(0, ["n_attempts"])
     )
 
 

@@ -3,6 +3,7 @@
 A `listings` argument holds rows of `closecall.sources.pages.scan_market_pages`.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 
 from closecall.analytics.search import has_status
 from closecall.functions.conditions import all_of, during, first_label
-from closecall.functions.times import instant
+from closecall.functions.literals import each_value
+from closecall.functions.times import HOUR, elapsed, instant
 from closecall.operators.merge import latest_per_key
 from closecall.operators.ordered import (
     in_even_slices,
@@ -69,6 +71,26 @@ def beyond_sync_reach(listings: DataFrame, markets: DataFrame, bound: datetime)
     )
 
 
+def overlap_coverage(listings: DataFrame, overlap_hours: Sequence[int]) -> DataFrame:
+    """For each length of the sync's overlap, the share of settled markets it is sure to catch.
+
+    Those are the markets with a valid listing that landed at most so long after the settlement it
+    states. Any other market is caught only if the syncs happen to fall well.
+    """
+    delays = (
+        listings.where(is_offered())
+        .groupBy("ticker")
+        .agg(F.min(elapsed("settlement_ts", "fetched_at")).alias("delay"))
+    )
+    is_caught = F.col("delay") <= F.col("overlap_hours") * HOUR
+    return (
+        delays.withColumn("overlap_hours", each_value(overlap_hours, "int"))
+        .groupBy("overlap_hours")
+        .agg(F.count("*").alias("n_markets"), F.count_if(is_caught).alias("n_caught"))
+        .withColumn("caught_share", F.col("n_caught") / F.col("n_markets"))
+    )
+
+
 def revision_history(listings: DataFrame) -> DataFrame:
     """One row per run of listings of a ticker that agree in status, result and volume."""
     order = [*VERSION_ORDER]

@@ -17,6 +17,16 @@ from closecall.session import build_session
 from closecall.sources.inputs import FORMATS, Inputs
 from closecall.sources.store import Store
 
+_COMMAND_OPTIONS = (
+    "since",
+    "landed_since",
+    "by",
+    "categories",
+    "min_volume",
+    "min_open_interest",
+    "matching",
+)
+
 
 def _parser() -> argparse.ArgumentParser:
     store = argparse.ArgumentParser(add_help=False)
@@ -29,6 +39,7 @@ def _parser() -> argparse.ArgumentParser:
 
     clock = argparse.ArgumentParser(add_help=False)
     clock.add_argument("--now", type=utc, help="run time in ISO-8601 (default: the present)")
+    clock.add_argument("--landed-since", type=utc, help="skip pages fetched before this time")
 
     since = argparse.ArgumentParser(add_help=False)
     since.add_argument("--since", type=utc, help="take settlements from this time on")
@@ -46,7 +57,7 @@ def _parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="closecall", description="Yes/no market data on Spark.")
     parser.add_argument("--master", help="Spark master; leave out under spark-submit")
-    parser.set_defaults(landing=None, now=None, since=None)
+    parser.set_defaults(landing=None, now=None)
     commands = parser.add_subparsers(dest="command", required=True)
     options = {
         "sync-markets": [store, landing, clock, since],
@@ -75,13 +86,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> Sequence[Outcome | st
         return []
     if args.command == "compact":
         return [f"no longer needed: {folder}" for folder in store.compact()]
-    report_options = {
-        name: getattr(args, name)
-        for name in ("by", "categories", "min_volume", "min_open_interest", "matching")
-        if name in args
-    }
-    now = args.now or datetime.now(UTC)
-    return run_command(args.command, store, landing, now, args.since, **report_options)
+    options = {name: getattr(args, name) for name in _COMMAND_OPTIONS if name in args}
+    return run_command(args.command, store, landing, args.now or datetime.now(UTC), **options)
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:

@@ -3,11 +3,15 @@
 Spark counts outcomes per price. Each horizon's fit then sees about a hundred rows.
 """
 
+from datetime import datetime
+
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from closecall.analytics.calibration import outcomes_by_price
-from closecall.functions.prices import log_odds, probability
+from closecall.functions.prices import brier_score, log_odds, probability
+from closecall.functions.times import instant
 from closecall.models.solvers import logistic_correction, pool_adjacent_violators
 
 
@@ -31,6 +35,28 @@ def fit_logistic(forecasts: DataFrame) -> DataFrame:
     )
 
 
+def backtest_logistic(forecasts: DataFrame, train_before: datetime) -> DataFrame:
+    """Per horizon, later markets' score before and after a correction fitted on earlier ones.
+
+    A horizon without earlier markets has no `corrected_score`.
+    """
+    is_training = F.col("close_time") < instant(train_before)
+    fits = fit_logistic(forecasts.where(is_training)).withColumnRenamed("n_markets", "n_trained")
+    corrected = 1 / (1 + F.exp(-F.col("intercept") - F.col("slope") * log_odds(probability())))
+    # There is one fit per horizon, whatever the number of markets.
+    return (
+        forecasts.where(~is_training)
+        .join(F.broadcast(fits), "minutes_before", "left")
+        .groupBy("minutes_before")
+        .agg(
+            F.coalesce(F.max("n_trained"), F.lit(0)).alias("n_trained"),
+            F.count("*").alias("n_markets"),
+            brier_score().alias("brier_score"),
+            F.avg((corrected - F.col("outcome")) ** 2).alias("corrected_score"),
+        )
+    )
+
+
 def fit_isotonic(forecasts: DataFrame) -> DataFrame:
     """Per horizon and price, the least-squares `probability` that never falls as price rises."""
 

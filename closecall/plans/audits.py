@@ -1,5 +1,6 @@
 """Plans that check landed and stored data."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +39,14 @@ def missed_settlements(spark: SparkSession, data_dir: str, now: datetime = RUN_T
     return listings.beyond_sync_reach(scan_market_pages(inputs.market_pages), inputs.markets, bound)
 
 
+def sync_overlap_coverage(
+    spark: SparkSession, data_dir: str, overlap_hours: Sequence[int] = (1, 6, 12, 24, 48, 168)
+) -> DataFrame:
+    """The share of settlements that land soon enough for each length of the sync's overlap."""
+    scanned = scan_market_pages(Inputs(spark, data_dir).market_pages)
+    return listings.overlap_coverage(scanned, overlap_hours)
+
+
 def candle_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars whose stored and landed copies disagree."""
     inputs = Inputs(spark, data_dir)

@@ -71,6 +71,16 @@ WHERE (w.settlement_ts IS NULL OR w.settlement_ts < {SYNC_BOUND})
        OR m.result IS DISTINCT FROM w.result)
 """
 
+SYNC_OVERLAP_COVERAGE = f"""
+WITH {LISTINGS}
+SELECT overlap_hours, count(DISTINCT ticker) AS n_markets,
+       count(DISTINCT ticker) FILTER (settlement_ts >= fetched_at - to_hours(overlap_hours))
+           AS n_caught,
+       n_caught / n_markets AS caught_share
+FROM (SELECT *, unnest([1, 6, 12, 24, 48, 168]) AS overlap_hours FROM offered)
+GROUP BY overlap_hours
+"""
+
 CANDLE_CONFLICTS = f"""
 WITH {LANDED_BARS}
 SELECT ticker, period_interval, end_period_ts, count(*) AS n_copies,

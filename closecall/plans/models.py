@@ -39,6 +39,15 @@ def logistic_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return recalibration.fit_logistic(bar_forecasts(inputs.markets, inputs.candles))
 
 
+def recalibration_backtest(
+    spark: SparkSession, data_dir: str, train_before: datetime = TRAIN_BEFORE
+) -> DataFrame:
+    """Whether a logistic correction learnt on earlier markets improves the score of later ones."""
+    inputs = Inputs(spark, data_dir)
+    forecasts = bar_forecasts(inputs.markets, inputs.candles)
+    return recalibration.backtest_logistic(forecasts, train_before)
+
+
 def isotonic_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """A monotone table from price to observed probability, per horizon."""
     inputs = Inputs(spark, data_dir)

@@ -159,6 +159,24 @@ def backfill_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill.plan_requests(Inputs(spark, data_dir).markets)
 
 
+def backfill_bounded_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bar requests for all pending markets, grouped so that none can exceed the limit."""
+    return backfill.plan_bounded_requests(Inputs(spark, data_dir).markets)
+
+
+def backfill_requested_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed bars that lie within the planned request of their market's batch."""
+    inputs = Inputs(spark, data_dir)
+    bars = landed_bars(decode_candle_pages(inputs.candle_pages)).select(CANDLESTICKS.columns)
+    return backfill.bars_in_requests(bars, backfill.plan_requests(inputs.markets), "batch_no")
+
+
+def backfill_retry_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods that keep each pending market from being ready, and why they failed."""
+    inputs = Inputs(spark, data_dir)
+    return backfill.unanswered_requests(inputs.markets, decode_candle_pages(inputs.candle_pages))
+
+
 def backfill_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backfill batch by batch: markets ready, bars offered, running totals and the rest."""
     inputs = Inputs(spark, data_dir)

@@ -26,6 +26,16 @@ batched AS (
 _LOOKBACKS = """
 lookbacks(period_interval, lookback_seconds) AS (VALUES (1, 9000), (60, 432000), (1440, 2592000))"""
 
+_REQUEST = """
+    period_interval, count(*)::INT AS n_markets,
+    string_agg(ticker, ',' ORDER BY work_rank) AS market_tickers,
+    epoch_us(min(close_time)) // 1000000 - lookback_seconds AS start_ts,
+    epoch_us(max(close_time)) // 1000000 AS end_ts"""
+
+_MAX_BARS = """
+    (n_markets * (floor(end_ts / (60 * period_interval))
+                  - ceil(start_ts / (60 * period_interval)) + 1))::BIGINT AS max_bars"""
+
 MARKET_SYNC = f"""
 WITH {LISTINGS},
 winners AS (SELECT * FROM offered WHERE settlement_ts >= {SYNC_BOUND} QUALIFY {IS_LATEST_LISTING}),
@@ -150,16 +160,45 @@ FROM markets WHERE status = 'finalized' AND candles_synced_at IS NULL
 BACKFILL_REQUEST_PLAN = f"""
 WITH {_BATCHES}, {_LOOKBACKS},
 requests AS (
-    SELECT batch_no, period_interval, count(*)::INT AS n_markets,
-           string_agg(ticker, ',' ORDER BY work_rank) AS market_tickers,
-           epoch_us(min(close_time)) // 1000000 - lookback_seconds AS start_ts,
-           epoch_us(max(close_time)) // 1000000 AS end_ts
+    SELECT batch_no, {_REQUEST}
     FROM batched, lookbacks GROUP BY batch_no, period_interval, lookback_seconds)
-SELECT *,
-       (n_markets * (floor(end_ts / (60 * period_interval))
-                     - ceil(start_ts / (60 * period_interval)) + 1))::BIGINT AS max_bars,
-       max_bars > 10000 AS over_limit
-FROM requests
+SELECT *, {_MAX_BARS}, max_bars > 10000 AS over_limit FROM requests
+"""
+
+BACKFILL_BOUNDED_REQUESTS = f"""
+WITH {_BATCHES}, {_LOOKBACKS},
+requests AS (
+    SELECT {_REQUEST}
+    FROM batched, lookbacks
+    GROUP BY period_interval, lookback_seconds, floor(epoch(close_time) / lookback_seconds),
+             (work_rank - 1) // CASE period_interval WHEN 1 THEN 33 WHEN 60 THEN 41 ELSE 100 END)
+SELECT *, {_MAX_BARS} FROM requests
+"""
+
+BACKFILL_REQUESTED_BARS = f"""
+WITH {LANDED_BARS}
+SELECT batch_no, {BAR_COLUMNS}
+FROM landed_bars
+JOIN (SELECT *, unnest(string_split(market_tickers, ',')) AS ticker FROM ({BACKFILL_REQUEST_PLAN}))
+     USING (ticker, period_interval)
+WHERE epoch(end_period_ts) BETWEEN start_ts AND end_ts
+"""
+
+BACKFILL_RETRY_LIST = f"""
+WITH {LANDED_BARS},
+attempts AS (
+    SELECT DISTINCT page_id, fetched_at, period_interval,
+           unnest(string_split(market_tickers, ',')) AS ticker,
+           CASE WHEN http_status NOT BETWEEN 200 AND 299 THEN 'http_error'
+                WHEN doc IS NULL THEN 'malformed_body'
+                WHEN page_id NOT IN (SELECT page_id FROM good_pages) THEN 'incomplete_entry'
+           END AS problem
+    FROM candle_documents)
+SELECT ticker, period_interval, count(page_id) AS n_attempts, max(fetched_at) AS last_attempt_at,
+       last(problem ORDER BY fetched_at, page_id) AS last_problem
+FROM (SELECT ticker, unnest([1, 60, 1440]) AS period_interval FROM markets WHERE {IS_PENDING})
+LEFT JOIN attempts USING (ticker, period_interval)
+GROUP BY ticker, period_interval HAVING count(problem) = n_attempts
 """
 
 BACKFILL_PROGRESS = f"""

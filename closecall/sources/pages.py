@@ -147,8 +147,11 @@ def landed_bars(decoded: DataFrame) -> DataFrame:
     )
 
 
+def requested_ticker() -> Column:
+    """Generator: one `ticker` for each name in a request's comma-separated list."""
+    return F.explode(F.array_distinct(F.split("market_tickers", ","))).alias("ticker")
+
+
 def answered_requests(decoded: DataFrame) -> DataFrame:
     """The `ticker` and `period_interval` of every request that a sound page answers."""
-    return decoded.where(F.isnull("problem")).select(
-        F.explode(F.split("market_tickers", ",")).alias("ticker"), "period_interval"
-    )
+    return decoded.where(F.isnull("problem")).select(requested_ticker(), "period_interval")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from closecall.analytics.events import fair_prices
 from closecall.models import book_outcomes, logistic, path_clusters
 from closecall.models.event_categories import held_out_accuracy, predict_categories
-from closecall.models.recalibration import fit_logistic
+from closecall.models.recalibration import backtest_logistic, fit_logistic
 from closecall.models.uncertainty import bootstrap_intervals
 from closecall.plans import models
 from closecall.plans.accuracy_sql import FORECASTS_AT_HORIZONS
@@ -51,6 +51,18 @@ def test_logistic_recalibration_copes_with_prices_that_are_always_wrong(spark):
     assert_penalised_optimum(fit_logistic(table(spark, FORECAST, rows)).first(), prices, outcomes)
 
 
+def test_backtest_corrects_later_markets_with_the_earlier_fit(spark):
+    earlier = [(CLOSE, 15, price, int(price > 50)) for price in (30, 40, 60, 70) * 10]
+    later = [(NOW, 15, 80, 1), (NOW, 15, 0, 0), (NOW, 30, 50, 1)]
+    layout = "close_time timestamp, minutes_before int, price_close int, outcome int"
+    fit = fit_logistic(table(spark, layout, earlier)).first()
+    corrected = sigmoid(fit.intercept + fit.slope * np.log([80 / 20, 1 / 99]))
+    assert values(backtest_logistic(table(spark, layout, earlier + later), NOW)) == [
+        (15, 40, 2, 0.02, pytest.approx(np.mean((corrected - [1, 0]) ** 2))),
+        (30, 0, 1, 0.25, None),
+    ]
+
+
 def test_mix_adjustment_equals_dense_least_squares(spark, odd_tables):
     forecasts = run_sql(odd_tables, FORECASTS_AT_HORIZONS).to_pandas()
     errors = ((forecasts.forecast - forecasts.outcome) ** 2).to_numpy()

@@ -1,11 +1,13 @@
 """The optional filters and parts of searches, and the planning of bar requests."""
 
 from datetime import timedelta
+from itertools import product
 
 import pytest
 
 from closecall.analytics import search
-from closecall.analytics.backfill import plan_requests
+from closecall.analytics.backfill import plan_bounded_requests, plan_requests
+from closecall.horizons import LOOKBACK_MINUTES
 from closecall.schemas import CANDLESTICKS, MARKET_EVENTS, MARKET_SERIES, MARKETS, TRADES
 from tests.building import CLOSE, NOW, bar, before_close, market, table, trade, values
 
@@ -103,3 +105,19 @@ def test_requests_span_all_closes_of_a_batch_of_26(spark):
     assert first.start_ts == (closes[25] - timedelta(minutes=150)).timestamp()
     assert (first.end_ts, first.max_bars, first.over_limit) == (CLOSE.timestamp(), 26 * 401, True)
     assert (last.max_bars, last.over_limit) == (151, False)
+
+
+def test_bounded_requests_cover_every_market_within_the_limits(spark):
+    closes = {f"M{n}": before_close(seconds=max(0, n - 200) ** 2 * 13) for n in range(600)}
+    pending = [market(t, close_time=close, candles_synced_at=None) for t, close in closes.items()]
+    requests = plan_bounded_requests(table(spark, MARKETS, pending)).collect()
+    assert all(request.max_bars <= 10_000 and request.n_markets <= 100 for request in requests)
+    covered = [
+        (ticker, request.period_interval)
+        for request in requests
+        for ticker in request.market_tickers.split(",")
+        if request.start_ts + 60 * LOOKBACK_MINUTES[request.period_interval]
+        <= closes[ticker].timestamp()
+        <= request.end_ts
+    ]
+    assert sorted(covered) == sorted(product(closes, LOOKBACK_MINUTES))
