@@ -16,6 +16,7 @@ from closecall.plans import named_plans
 from closecall.session import build_session
 from closecall.sources.inputs import FORMATS, Inputs
 from closecall.sources.store import Store
+from closecall.streaming.launch import STREAM_JOBS
 
 _COMMAND_OPTIONS = (
     "since",
@@ -69,6 +70,13 @@ def _parser() -> argparse.ArgumentParser:
         commands.add_parser(name, parents=options[name], help=purpose)
     commands.add_parser("categorise", parents=[store, landing], help="fill series and category")
     commands.add_parser("compact", parents=[store], help="rewrite each stored table as one load")
+    stream = commands.add_parser("stream", parents=[store, landing], help="run a streaming job")
+    stream.add_argument("name", choices=STREAM_JOBS)
+    stream.add_argument("--every", help="such as '1 minute' (default: stop when caught up)")
+    stream.add_argument("--files-per-batch", type=int, help="most new files in one micro-batch")
+    stream.add_argument("--compact-every", type=int, help="batches between rewrites of its tables")
+    show = commands.add_parser("show", parents=[store, landing, output], help="a stream's result")
+    show.add_argument("name", choices=STREAM_JOBS)
     commands.add_parser("list", help="list the ready-made queries")
     query = commands.add_parser("query", parents=[output], help="run a ready-made query")
     query.add_argument("name", choices=named_plans(), metavar="name")
@@ -81,6 +89,14 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> Sequence[Outcome | st
         return [named_plans()[args.name](spark, args.data)]
     store = Store(spark, args.store, Inputs(spark, args.base) if args.base else None)
     landing = Inputs(spark, args.landing, args.format) if args.landing else None
+    store.create_missing()
+    if args.command == "stream":
+        job = STREAM_JOBS[args.name](store, landing)
+        streams = job.streams(landing, args.files_per_batch)
+        job.start(*streams, every=args.every, compact_every=args.compact_every).awaitTermination()
+        return []
+    if args.command == "show":
+        return [STREAM_JOBS[args.name](store, landing).result()]
     if args.command == "categorise":
         fill_categories(store, landing.events, landing.series)
         return []

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closecall.analytics.catalogue import categorise
 from closecall.plans.sync import RUN_TIME
-from closecall.schemas import CANDLE_PAGES, MARKET_PAGES, TICKER_FEED, TRADES
 from closecall.session import new_work_folder
 from closecall.sources.inputs import Inputs
 from closecall.sources.store import work_store
@@ -18,7 +17,7 @@ from closecall.streaming.tape import CategoryVolume, MinuteBars, QuotedTrades, T
 def market_sync_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The markets table, kept current from the stream of listing pages."""
     inputs = Inputs(spark, data_dir)
-    return MarketStream(work_store(spark, base=inputs)).catch_up(inputs.stream(MARKET_PAGES))
+    return MarketStream(work_store(spark, base=inputs)).catch_up(inputs)
 
 
 def candle_backfill_stream(
@@ -26,62 +25,54 @@ def candle_backfill_stream(
 ) -> DataFrame:
     """The bars that the stream of bar pages adds for the pending markets."""
     inputs = Inputs(spark, data_dir)
-    return CandleStream(work_store(spark, base=inputs), now).catch_up(inputs.stream(CANDLE_PAGES))
+    return CandleStream(work_store(spark, base=inputs), now).catch_up(inputs)
 
 
 def ticker_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every frame of the live feed once, decoded into typed columns."""
-    job = FeedArchive(spark, new_work_folder(spark, "feed"))
-    return job.catch_up(Inputs(spark, data_dir).stream(TICKER_FEED))
+    return FeedArchive(spark, new_work_folder(spark, "stream")).catch_up(Inputs(spark, data_dir))
 
 
 def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every market's current price and quotes on the live feed."""
-    job = LatestQuotes(spark, new_work_folder(spark, "quotes"))
-    return job.catch_up(Inputs(spark, data_dir).stream(TICKER_FEED))
+    return LatestQuotes(spark, new_work_folder(spark, "stream")).catch_up(Inputs(spark, data_dir))
 
 
 def stream_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed messages that were lost, as holes in each connection's sequence numbers."""
-    job = FeedGaps(spark, new_work_folder(spark, "gaps"))
-    return job.catch_up(Inputs(spark, data_dir).stream(TICKER_FEED))
+    return FeedGaps(spark, new_work_folder(spark, "stream")).catch_up(Inputs(spark, data_dir))
 
 
 def stream_price_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for prices that jumped by ten cents or more between two updates."""
-    job = PriceJumps(spark, new_work_folder(spark, "jumps"))
-    return job.catch_up(Inputs(spark, data_dir).stream(TICKER_FEED))
+    return PriceJumps(spark, new_work_folder(spark, "stream")).catch_up(Inputs(spark, data_dir))
 
 
 def stream_live_brier(spark: SparkSession, data_dir: str) -> DataFrame:
     """An accuracy report kept current from the live feed, with mid quotes as forecasts."""
     inputs = Inputs(spark, data_dir)
-    job = LiveAccuracy(spark, new_work_folder(spark, "accuracy"), inputs.markets)
-    return job.catch_up(inputs.stream(TICKER_FEED))
+    job = LiveAccuracy(spark, new_work_folder(spark, "stream"), inputs.markets)
+    return job.catch_up(inputs)
 
 
 def stream_trade_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live one-minute bars from the trades that were published in time."""
-    job = MinuteBars(spark, new_work_folder(spark, "bars"))
-    return job.catch_up(Inputs(spark, data_dir).stream(TRADES))
+    return MinuteBars(spark, new_work_folder(spark, "stream")).catch_up(Inputs(spark, data_dir))
 
 
 def stream_category_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trading activity per category over one-hour spans that start every quarter hour."""
     inputs = Inputs(spark, data_dir)
     markets = categorise(inputs.markets, inputs.events, inputs.series)
-    job = CategoryVolume(spark, new_work_folder(spark, "volume"), markets)
-    return job.catch_up(inputs.stream(TRADES))
+    job = CategoryVolume(spark, new_work_folder(spark, "stream"), markets)
+    return job.catch_up(inputs)
 
 
 def stream_trading_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's bursts of trading, with the price move of each."""
-    job = TradingBursts(spark, new_work_folder(spark, "bursts"))
-    return job.catch_up(Inputs(spark, data_dir).stream(TRADES))
+    return TradingBursts(spark, new_work_folder(spark, "stream")).catch_up(Inputs(spark, data_dir))
 
 
 def stream_trades_with_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every live trade with the quote that stood just before it."""
-    inputs = Inputs(spark, data_dir)
-    job = QuotedTrades(spark, new_work_folder(spark, "quoted-trades"))
-    return job.catch_up(inputs.stream(TRADES), inputs.stream(TICKER_FEED))
+    return QuotedTrades(spark, new_work_folder(spark, "stream")).catch_up(Inputs(spark, data_dir))

@@ -16,7 +16,8 @@ class Store:
     """Markets, bars, the sync checkpoint and the quarantine.
 
     A store can continue from the tables in `base`, which it reads in place and never writes to.
-    It keeps no state in memory: two `Store` objects on one folder see the same tables.
+    It then has to be opened with that base until it has been compacted. It keeps no state in
+    memory: two `Store` objects on one folder see the same tables.
     """
 
     def __init__(self, spark: SparkSession, folder: str, base: Inputs | None = None):
@@ -37,7 +38,10 @@ class Store:
 
     def create_missing(self) -> None:
         """Create the market, bar and checkpoint tables. Existing ones are left as they are."""
-        for table in (self.markets, self.candles, self.metadata):
+        tables = (self.markets, self.candles, self.metadata)
+        if any(table.lacks_its_start() for table in tables):
+            raise ValueError(f"{self.folder} continues from a base, which must be given too")
+        for table in tables:
             table.create()
 
     def compact(self) -> list[str]:

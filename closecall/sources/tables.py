@@ -84,6 +84,10 @@ class Table:
         """Whether the table has a base or a finished write."""
         return self.base is not None or bool(self._finished())
 
+    def lacks_its_start(self) -> bool:
+        """Whether the table holds changes, but has no base and was never created or replaced."""
+        return self.base is None and any(load.kind != _FULL for load in self._live()[:1])
+
     def create(self) -> None:
         """Write the table empty, with its columns, unless it exists."""
         if not self.exists():

@@ -9,29 +9,37 @@ and happens once, and the table that says what has been seen is written last.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from typing import ClassVar, TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from closecall.operators.merge import combine, present_in
+from closecall.schemas import TableSpec
 from closecall.session import cached, tune
+from closecall.sources.inputs import Inputs
 from closecall.sources.tables import DateSplit, KeyedTable, Table
 
+AnyTable = TypeVar("AnyTable", bound=Table)
+
 
 class StreamJob(ABC):
-    """A stream that keeps tables in `folder` current. A new job on that folder resumes it."""
+    """A stream that keeps tables in `<folder>/<name>` current. A new job there resumes it."""
 
-    output_mode = "append"
+    name: ClassVar[str]
+    sources: ClassVar[tuple[TableSpec, ...]]
+    output_mode: ClassVar[str] = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = tune(spark)
-        self.folder = str(folder).rstrip("/")
+        self.folder = f"{str(folder).rstrip('/')}/{self.name}"
+        self.tables: list[Table] = []
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The part of the job that runs as a streaming query."""
-        return stream
+    @abstractmethod
+    def prepare(self, *streams: DataFrame) -> DataFrame:
+        """The part of the job that runs as a streaming query, given one stream per source."""
 
     @abstractmethod
     def process(self, batch: DataFrame, label: str) -> None:
@@ -41,35 +49,58 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's output so far, read from its tables."""
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run a micro-batch `every` interval, such as `1 minute`, or else until caught up."""
+    def streams(self, inputs: Inputs, files_per_batch: int | None = None) -> list[DataFrame]:
+        """The job's sources as streams of the files in `inputs`."""
+        return [inputs.stream(spec, files_per_batch) for spec in self.sources]
+
+    def start(
+        self, *streams: DataFrame, every: str | None = None, compact_every: int | None = None
+    ) -> StreamingQuery:
+        """Run a micro-batch `every` interval, such as `1 minute`, or else until caught up.
+
+        Each batch adds a folder to each table. A job that runs for long should therefore rewrite
+        its tables now and then, after `compact_every` batches.
+        """
 
         def write(batch: DataFrame, batch_id: int) -> None:
             # Batch numbers start again with a new checkpoint, so the query's id is part of a label.
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             self.process(batch, f"{query_id}-{batch_id}")
+            if compact_every and (batch_id + 1) % compact_every == 0:
+                for table in self.tables:
+                    table.compact()
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).trigger(**trigger)
-        checkpoint = f"{self.folder}/checkpoints/{type(self).__name__}"
-        return writer.option("checkpointLocation", checkpoint).foreachBatch(write).start()
-
-    def catch_up(self, *streams: DataFrame) -> DataFrame:
-        """Process everything that has arrived, stop, and return the result."""
-        self.start(*streams).awaitTermination()
+        return (
+            self.prepare(*streams)
+            .writeStream.outputMode(self.output_mode)
+            .trigger(**trigger)
+            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .foreachBatch(write)
+            .start()
+        )
+
+    def catch_up(self, inputs: Inputs, files_per_batch: int | None = None) -> DataFrame:
+        """Process all files that have landed in `inputs`, stop, and return the result."""
+        self.start(*self.streams(inputs, files_per_batch)).awaitTermination()
         return self.result()
 
-    def seen_trades(self) -> Table:
-        """A ledger of trade ids for `first_arrivals`. Copies share their publication time."""
-        return self._ledger("seen_trades", "trade_id", "published_at")
-
-    def seen_frames(self) -> Table:
-        """A ledger of frame ids for `first_arrivals`. Copies share their time of receipt."""
-        return self._ledger("seen_frames", "frame_id", "received_at")
-
-    def _ledger(self, name: str, row_id: str, time: str) -> Table:
-        columns = f"{row_id} bigint, {time} timestamp"
-        return Table(self.spark, f"{self.folder}/{name}", columns, [row_id], split=DateSplit(time))
+    def _open(
+        self,
+        kind: type[AnyTable],
+        name: str,
+        columns: str,
+        key: Sequence[str] = (),
+        by_week_of: str | None = None,
+    ) -> AnyTable:
+        split = DateSplit(by_week_of) if by_week_of else None
+        table = kind(self.spark, f"{self.folder}/{name}", columns, key, split=split)
+        self.tables.append(table)
+        return table
+
+    def _open_ledger(self, row_id: str, arrival: str) -> Table:
+        """A table of ids for `first_arrivals`. Copies of a row must share their `arrival` time."""
+        return self._open(Table, "seen", f"{row_id} bigint, {arrival} timestamp", [row_id], arrival)
 
 
 @contextmanager

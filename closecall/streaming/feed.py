@@ -14,9 +14,10 @@ from closecall.operators.asof import Probe, matches_before_close, one_row_per_ma
 from closecall.operators.merge import absent_from, latest_per_key, present_in
 from closecall.operators.ordered import in_even_slices, max_before, with_running
 from closecall.operators.ranges import HIGHEST, LOWEST, remove_numbers
+from closecall.schemas import TICKER_FEED
 from closecall.session import cached
 from closecall.sources.feed import QUOTE_COLUMNS, decode_frames, is_proper_quote, ticker_updates
-from closecall.sources.tables import DateSplit, KeyedTable, Table
+from closecall.sources.tables import KeyedTable, Table
 from closecall.streaming.base import StreamJob, accumulate, first_arrivals
 
 _QUOTE = "price int, yes_bid int, yes_ask int, volume bigint, open_interest bigint"
@@ -29,6 +30,9 @@ class FeedArchive(StreamJob):
     if the job stopped in between.
     """
 
+    name = "feed_archive"
+    sources = (TICKER_FEED,)
+
     def __init__(
         self, spark: SparkSession, folder: str, handler: Callable[[DataFrame], None] | None = None
     ):
@@ -39,9 +43,7 @@ class FeedArchive(StreamJob):
             message_type string, seq bigint, ticker string, {_QUOTE}, event_time timestamp,
             raw_message string
         """
-        self.frames = Table(
-            spark, f"{folder}/frames", columns, ["frame_id"], split=DateSplit("received_at")
-        )
+        self.frames = self._open(Table, "frames", columns, ["frame_id"], by_week_of="received_at")
 
     def prepare(self, frames: DataFrame) -> DataFrame:
         return decode_frames(frames)
@@ -59,11 +61,15 @@ class FeedArchive(StreamJob):
 class LatestQuotes(StreamJob):
     """Keeps each market's newest update, by its own time, and the number of its updates."""
 
+    name = "latest_quotes"
+    sources = (TICKER_FEED,)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         current = f"struct<event_time timestamp, frame_id bigint, {_QUOTE}>"
         columns = f"ticker string, current {current}, n_updates bigint"
-        self.quotes = KeyedTable(spark, f"{folder}/quotes", columns, ["ticker"])
+        self.quotes = self._open(KeyedTable, "quotes", columns, ["ticker"])
+        self.seen = self._open_ledger("frame_id", "received_at")
 
     def prepare(self, frames: DataFrame) -> DataFrame:
         return ticker_updates(frames).select(
@@ -73,7 +79,7 @@ class LatestQuotes(StreamJob):
     def process(self, batch: DataFrame, label: str) -> None:
         current = F.struct("event_time", "frame_id", *QUOTE_COLUMNS)
         merges = {"current": F.max("current"), "n_updates": F.sum("n_updates")}
-        with first_arrivals(batch, self.seen_frames(), label) as updates:
+        with first_arrivals(batch, self.seen, label) as updates:
             parts = updates.withColumns({"current": current, "n_updates": F.lit(1)})
             accumulate(self.quotes, parts, merges, label)
 
@@ -88,10 +94,13 @@ class FeedGaps(StreamJob):
     The two open ends stay in the table, to catch numbers beyond those seen, but are not holes.
     """
 
+    name = "feed_gaps"
+    sources = (TICKER_FEED,)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         columns = "connection_id bigint, first bigint, last bigint"
-        self.missing = KeyedTable(spark, f"{folder}/missing", columns, ["connection_id", "first"])
+        self.missing = self._open(KeyedTable, "missing", columns, ["connection_id", "first"])
 
     def prepare(self, frames: DataFrame) -> DataFrame:
         return decode_frames(frames).where(F.isnotnull("seq")).select("connection_id", "seq")
@@ -126,15 +135,18 @@ class PriceJumps(StreamJob):
     (time, frame id): a running maximum within a batch, and one stored row per market between them.
     """
 
+    name = "price_jumps"
+    sources = (TICKER_FEED,)
+
     _ORDER = ("event_time", "frame_id")
 
     def __init__(self, spark: SparkSession, folder: str, min_jump: int = 10):
         super().__init__(spark, folder)
         self.min_jump = min_jump
         update = "frame_id bigint, ticker string, event_time timestamp"
-        self.accepted = KeyedTable(spark, f"{folder}/accepted", f"{update}, price int", ["ticker"])
+        self.accepted = self._open(KeyedTable, "accepted", f"{update}, price int", ["ticker"])
         alert = f"{update}, previous_price int, price int, seconds_since bigint"
-        self.alerts = Table(spark, f"{folder}/alerts", alert)
+        self.alerts = self._open(Table, "alerts", alert)
 
     def prepare(self, frames: DataFrame) -> DataFrame:
         return ticker_updates(frames).where(F.isnotnull("price")).select(self.accepted.columns)
@@ -168,9 +180,12 @@ class LiveAccuracy(StreamJob):
 
     A streaming aggregation holds one quote per market and horizon, so its state is bounded by the
     markets and needs no watermark, and a repeated frame changes nothing. The join with the markets
-    is spread over `n_salts` tasks per ticker.
+    is spread over `n_salts` tasks per ticker. `markets` must stay the same across restarts; to
+    score other markets or corrected ones, replay the feed into a new folder.
     """
 
+    name = "live_accuracy"
+    sources = (TICKER_FEED,)
     output_mode = "update"
 
     def __init__(
@@ -187,8 +202,8 @@ class LiveAccuracy(StreamJob):
         self.n_salts = n_salts
         forecast = "ticker string, outcome int, matches array<double>"
         report = "minutes_before int, brier_score double, n_markets bigint"
-        self.forecasts = KeyedTable(spark, f"{folder}/forecasts", forecast, ["ticker"])
-        self.report = Table(spark, f"{folder}/report", report)
+        self.forecasts = self._open(KeyedTable, "forecasts", forecast, ["ticker"])
+        self.report = self._open(Table, "report", report)
 
     def prepare(self, frames: DataFrame) -> DataFrame:
         quotes = ticker_updates(frames).where(is_proper_quote())

@@ -36,10 +36,15 @@ class MarketStream(StreamJob):
     replaces it.
     """
 
+    name = "market_stream"
+    sources = (MARKET_PAGES,)
+
     def __init__(self, store: Store):
         super().__init__(store.spark, store.folder)
         self.store = store
-        self.versions = KeyedTable(self.spark, f"{self.folder}/versions", _VERSION, ["ticker"])
+        self.versions = self._open(KeyedTable, "versions", _VERSION, ["ticker"])
+        self.tables += [store.markets, store.quarantine]
+        store.create_missing()
 
     def prepare(self, pages: DataFrame) -> DataFrame:
         return scan_market_pages(pages).where(F.isnotnull("problem") | is_offered())
@@ -69,18 +74,21 @@ class CandleStream(StreamJob):
     they are marked, across restarts too. Marks carry `now`, or else the time of the micro-batch.
     """
 
+    name = "candle_stream"
+    sources = (CANDLE_PAGES,)
+
     def __init__(self, store: Store, now: datetime | None = None):
         super().__init__(store.spark, store.folder)
         self.store = store
         self.now = now
-        self.watched = Table(self.spark, f"{self.folder}/watched", "ticker string", ["ticker"])
-        self.answered = Table(
-            self.spark, f"{self.folder}/answered", "ticker string, period_interval int"
-        )
+        self.watched = self._open(Table, "watched", "ticker string", ["ticker"])
+        self.answered = self._open(Table, "answered", "ticker string, period_interval int")
+        self.tables += [store.markets, store.quarantine]
+        store.create_missing()
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(self, *streams: DataFrame, **options) -> StreamingQuery:
         self.watched.append(self.watched.absent(pending_markets(self.store.markets.read())))
-        return super().start(*streams, every=every)
+        return super().start(*streams, **options)
 
     def prepare(self, pages: DataFrame) -> DataFrame:
         return decode_candle_pages(pages)
@@ -101,4 +109,4 @@ class CandleStream(StreamJob):
 
     def result(self) -> DataFrame:
         """The bars that the store holds itself, without those of its base."""
-        return Store(self.spark, self.folder).candles.read()
+        return Store(self.spark, self.store.folder).candles.read()

@@ -17,10 +17,10 @@ from closecall.functions.times import (
 from closecall.operators.asof import as_of_within
 from closecall.operators.merge import combine, present_in
 from closecall.operators.ordered import earlier_rows
-from closecall.schemas import PRICE_COLUMNS, TRADES
+from closecall.schemas import PRICE_COLUMNS, TICKER_FEED, TRADES
 from closecall.session import cached
 from closecall.sources.feed import ticker_updates
-from closecall.sources.tables import DateSplit, KeyedTable, Table
+from closecall.sources.tables import KeyedTable, Table
 from closecall.sources.tape import LATE_AFTER, is_late, place_on_tape, valid_trades
 from closecall.streaming.base import StreamJob, accumulate, first_arrivals
 
@@ -57,13 +57,17 @@ def _run_merges() -> dict[str, Column]:
 class MinuteBars(StreamJob):
     """Keeps one-minute bars current. Trades published too late go to `late_trades` instead."""
 
+    name = "minute_bars"
+    sources = (TRADES,)
+
     def __init__(self, spark: SparkSession, folder: str, allowed_delay: int = LATE_AFTER):
         super().__init__(spark, folder)
         self.allowed_delay = allowed_delay
         columns = f"ticker string, end_period_ts timestamp, price_high int, price_low int, {_RUN}"
         key = ["ticker", "end_period_ts"]
-        self.bars = KeyedTable(spark, f"{folder}/bars", columns, key, split=DateSplit(key[1]))
-        self.late_trades = Table(spark, f"{folder}/late_trades", TRADES.schema)
+        self.bars = self._open(KeyedTable, "bars", columns, key, by_week_of="end_period_ts")
+        self.late_trades = self._open(Table, "late_trades", TRADES.schema.toDDL())
+        self.seen = self._open_ledger("trade_id", "published_at")
 
     def prepare(self, trades: DataFrame) -> DataFrame:
         return valid_trades(trades)
@@ -73,7 +77,7 @@ class MinuteBars(StreamJob):
         price = F.col("price")
         bar = {"end_period_ts": period_end("ts", MINUTE), "price_high": price, "price_low": price}
         extremes = {"price_high": F.max("price_high"), "price_low": F.min("price_low")}
-        with first_arrivals(batch, self.seen_trades(), label) as trades:
+        with first_arrivals(batch, self.seen, label) as trades:
             self.late_trades.append(trades.where(too_late), label)
             bars = _as_runs(trades.where(~too_late)).withColumns(bar)
             accumulate(self.bars, bars, _run_merges() | extremes, label)
@@ -85,6 +89,9 @@ class MinuteBars(StreamJob):
 class CategoryVolume(StreamJob):
     """Keeps trade counts and sizes per category over sliding spans of time."""
 
+    name = "category_volume"
+    sources = (TRADES,)
+
     def __init__(
         self,
         spark: SparkSession,
@@ -105,7 +112,8 @@ class CategoryVolume(StreamJob):
             largest_qty bigint
         """
         key = ["topic", "span_start"]
-        self.spans = KeyedTable(spark, f"{folder}/spans", columns, key, split=DateSplit(key[1]))
+        self.spans = self._open(KeyedTable, "spans", columns, key, by_week_of="span_start")
+        self.seen = self._open_ledger("trade_id", "published_at")
 
     def prepare(self, trades: DataFrame) -> DataFrame:
         return valid_trades(trades).select("trade_id", "published_at", "ticker", "ts", "qty")
@@ -118,7 +126,7 @@ class CategoryVolume(StreamJob):
         }
         step = period_start("ts", self.step_minutes * MINUTE)
         span = F.window("step", f"{self.span_minutes} minutes", f"{self.step_minutes} minutes")
-        with first_arrivals(batch, self.seen_trades(), label) as trades:
+        with first_arrivals(batch, self.seen, label) as trades:
             # Trades are added up per step first, so only those totals are copied into each span.
             spans = (
                 with_category(trades, self.categorised)
@@ -144,18 +152,22 @@ class TradingBursts(StreamJob):
     Stored bursts take part as pieces too, which lets a late trade fuse two of them.
     """
 
+    name = "trading_bursts"
+    sources = (TRADES,)
+
     def __init__(self, spark: SparkSession, folder: str, max_pause: int = 30 * MINUTE):
         super().__init__(spark, folder)
         self.max_pause = max_pause
         columns = f"ticker string, first_ts timestamp, last_ts timestamp, {_RUN}"
         key = ["ticker", "last_ts"]
-        self.bursts = KeyedTable(spark, f"{folder}/bursts", columns, key, split=DateSplit(key[1]))
+        self.bursts = self._open(KeyedTable, "bursts", columns, key, by_week_of="last_ts")
+        self.seen = self._open_ledger("trade_id", "published_at")
 
     def prepare(self, trades: DataFrame) -> DataFrame:
         return valid_trades(trades).drop("taker_side")
 
     def process(self, batch: DataFrame, label: str) -> None:
-        with first_arrivals(batch, self.seen_trades(), label) as trades:
+        with first_arrivals(batch, self.seen, label) as trades:
             earliest = trades.agg(F.unix_micros(F.min("ts"))).first()[0]
             if earliest is None:
                 return
@@ -195,6 +207,9 @@ class QuotedTrades(StreamJob):
     a trade is written at once, matched or not, and matched again if a quote for it arrives later.
     """
 
+    name = "quoted_trades"
+    sources = (TRADES, TICKER_FEED)
+
     _TRADE = ("trade_id", "ticker", "ts", "price")
 
     def __init__(self, spark: SparkSession, folder: str, tolerance: int = 60 * SECOND):
@@ -205,10 +220,8 @@ class QuotedTrades(StreamJob):
             trade_id bigint, ticker string, ts timestamp, price int, quote_time timestamp,
             yes_bid int, yes_ask int
         """
-        self.quotes = Table(spark, f"{folder}/quotes", quote, split=DateSplit("quote_time"))
-        self.matches = KeyedTable(
-            spark, f"{folder}/matches", match, ["trade_id"], split=DateSplit("ts")
-        )
+        self.quotes = self._open(Table, "quotes", quote, by_week_of="quote_time")
+        self.matches = self._open(KeyedTable, "matches", match, ["trade_id"], by_week_of="ts")
 
     def prepare(self, trades: DataFrame, frames: DataFrame) -> DataFrame:
         quotes = (

@@ -103,9 +103,11 @@ def land(folder: Path, spec: TableSpec, rows: Iterable[dict]) -> None:
     files = folder / f"{spec.name}.parquet"
     files.mkdir(parents=True, exist_ok=True)
     number = len(list(files.iterdir()))
-    path = files / f"part-{number:04d}.parquet"
-    pq.write_table(_as_arrow(spec.schema, rows), path)
-    os.utime(path, (NOW.timestamp() + number,) * 2)
+    # Spark skips hidden files, so a running stream never sees the file half written.
+    hidden = files / ".landing"
+    pq.write_table(_as_arrow(spec.schema, rows), hidden)
+    os.utime(hidden, (NOW.timestamp() + number,) * 2)
+    hidden.rename(files / f"part-{number:04d}.parquet")
 
 
 def values(rows: DataFrame, *columns: str) -> list:

@@ -8,9 +8,10 @@ from closecall.cli import main
 from closecall.jobs.commands import run_command
 from closecall.plans import named_plans
 from closecall.plans.sync_sql import SYNC_AND_SCORE
+from closecall.schemas import MARKETS, TRADES
 from closecall.sources.inputs import Inputs
 from closecall.sources.store import Store
-from tests.building import NOW
+from tests.building import NOW, land, market, table, trade, values
 from tests.comparing import assert_same, run_sql
 
 
@@ -56,3 +57,20 @@ def test_ready_made_queries_are_listed_and_run(spark, sample_tables, capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(named_plans())
     main(["query", "market_status_counts", "--data", sample_tables], spark)
     assert "|finalized" in capsys.readouterr().out
+
+
+def test_a_stream_runs_with_compaction_and_its_result_is_shown(spark, tmp_path):
+    for trade_id in (1, 2, 1):
+        land(tmp_path, TRADES, [trade(trade_id, NOW)])
+    folders = ["--store", str(tmp_path / "store"), "--landing", str(tmp_path)]
+    main(["stream", "minute_bars", *folders, "--files-per-batch=1", "--compact-every=2"], spark)
+    main(["show", "minute_bars", *folders, "--output", str(tmp_path / "bars")], spark)
+    assert values(spark.read.parquet(str(tmp_path / "bars")), "n_trades") == [2]
+    assert list(tmp_path.glob("store/minute_bars/bars/load=*-full-*"))
+
+
+def test_a_store_that_continues_from_a_base_is_not_used_without_it(spark, odd_tables, tmp_path):
+    store = Store(spark, tmp_path, base=Inputs(spark, odd_tables))
+    store.markets.upsert(table(spark, MARKETS, [market("A")]))
+    with pytest.raises(ValueError, match="continues from a base"):
+        main(["compact", "--store", str(tmp_path)], spark)

@@ -6,14 +6,14 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from closecall.analytics.catalogue import categorise
-from closecall.schemas import CANDLE_PAGES, MARKET_PAGES, MARKETS, TICKER_FEED, TRADES
+from closecall.schemas import CANDLE_PAGES, MARKETS, TICKER_FEED, TRADES
 from closecall.sources.inputs import Inputs
 from closecall.sources.store import Store
 from closecall.sources.tables import Table
-from closecall.streaming.feed import FeedArchive, FeedGaps, LatestQuotes, LiveAccuracy, PriceJumps
-from closecall.streaming.pages import CandleStream, MarketStream
-from closecall.streaming.tape import CategoryVolume, MinuteBars, QuotedTrades, TradingBursts
+from closecall.streaming.feed import FeedArchive, FeedGaps
+from closecall.streaming.launch import STREAM_JOBS
+from closecall.streaming.pages import CandleStream
+from closecall.streaming.tape import MinuteBars, QuotedTrades, TradingBursts
 from tests.building import (
     CLOSE,
     NOW,
@@ -28,39 +28,21 @@ from tests.building import (
 )
 from tests.comparing import assert_same, run_sql, statements
 
-
-def on_folder(kind):
-    return lambda folder, static: kind(static.spark, folder)
-
-
-def on_store(kind):
-    return lambda folder, static: kind(Store(static.spark, folder, base=static))
-
-
-def live_accuracy(folder, static):
-    return LiveAccuracy(static.spark, folder, static.markets)
-
-
-def category_volume(folder, static):
-    markets = categorise(static.markets, static.events, static.series)
-    return CategoryVolume(static.spark, folder, markets)
-
-
-# The plan whose SQL states the result: how to open its job, and the tables it streams.
-JOBS = {
-    "market_sync_stream": (on_store(MarketStream), [MARKET_PAGES]),
-    "candle_backfill_stream": (on_store(CandleStream), [CANDLE_PAGES]),
-    "ticker_feed_ingest": (on_folder(FeedArchive), [TICKER_FEED]),
-    "stream_latest_quotes": (on_folder(LatestQuotes), [TICKER_FEED]),
-    "stream_feed_gaps": (on_folder(FeedGaps), [TICKER_FEED]),
-    "stream_price_jumps": (on_folder(PriceJumps), [TICKER_FEED]),
-    "stream_live_brier": (live_accuracy, [TICKER_FEED]),
-    "stream_trade_candles": (on_folder(MinuteBars), [TRADES]),
-    "stream_category_volume": (category_volume, [TRADES]),
-    "stream_trading_bursts": (on_folder(TradingBursts), [TRADES]),
-    "stream_trades_with_quotes": (on_folder(QuotedTrades), [TRADES, TICKER_FEED]),
+# The plan whose SQL statement gives each job's result.
+PLAN_OF_JOB = {
+    "market_stream": "market_sync_stream",
+    "candle_stream": "candle_backfill_stream",
+    "feed_archive": "ticker_feed_ingest",
+    "latest_quotes": "stream_latest_quotes",
+    "feed_gaps": "stream_feed_gaps",
+    "price_jumps": "stream_price_jumps",
+    "live_accuracy": "stream_live_brier",
+    "minute_bars": "stream_trade_candles",
+    "category_volume": "stream_category_volume",
+    "trading_bursts": "stream_trading_bursts",
+    "quoted_trades": "stream_trades_with_quotes",
 }
-NEED_ARRIVAL_ORDER = ("candle_backfill_stream", "stream_price_jumps")
+NEED_ARRIVAL_ORDER = ("candle_stream", "price_jumps")
 
 
 def stop_after_each_new_write(monkeypatch) -> None:
@@ -76,12 +58,16 @@ def stop_after_each_new_write(monkeypatch) -> None:
     monkeypatch.setattr(Table, "_write", write_and_stop)
 
 
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", STREAM_JOBS)
 def test_stream_survives_small_batches_and_stops(
     spark, exchange, odd_tables, tmp_path, monkeypatch, name
 ):
-    open_job, specs = JOBS[name]
-    landing = tmp_path / "landing"
+    static, landing = Inputs(spark, odd_tables), tmp_path / "landing"
+
+    def open_job():
+        return STREAM_JOBS[name](Store(spark, tmp_path / "store", base=static), static)
+
+    specs = open_job().sources
     arrivals = {spec.name: list(exchange.rows(spec)) for spec in specs}
     if name not in NEED_ARRIVAL_ORDER:
         for rows in arrivals.values():
@@ -93,8 +79,7 @@ def test_stream_survives_small_batches_and_stops(
             land(landing, spec, rows[len(rows) * number // 3 : len(rows) * (number + 1) // 3])
 
     def restart():
-        streams = [Inputs(spark, landing).stream(spec, files_per_batch=1) for spec in specs]
-        return open_job(tmp_path / "job", Inputs(spark, odd_tables)).catch_up(*streams)
+        return open_job().catch_up(Inputs(spark, landing), files_per_batch=1)
 
     land_third(0)
     restart()
@@ -109,7 +94,7 @@ def test_stream_survives_small_batches_and_stops(
             assert "stopped by the test" in str(failure)
             n_stops += 1
     assert n_stops > 0
-    assert_same(result, run_sql(odd_tables, statements()[name]))
+    assert_same(result, run_sql(odd_tables, statements()[PLAN_OF_JOB[name]]))
 
 
 @pytest.fixture
@@ -120,7 +105,7 @@ def deliver(spark, tmp_path):
     def catch_up(job, *arrivals):
         for spec, rows in arrivals:
             land(landing, spec, rows)
-        return job.catch_up(*[Inputs(spark, landing).stream(spec) for spec, _ in arrivals])
+        return job.catch_up(Inputs(spark, landing))
 
     return catch_up
 
@@ -155,6 +140,24 @@ def test_a_late_trade_fuses_two_bursts(spark, tmp_path, deliver):
     assert values(deliver(job, (TRADES, [first]))) == fused
 
 
+def test_jobs_in_one_folder_each_see_every_trade(spark, tmp_path, deliver):
+    deliver(MinuteBars(spark, tmp_path), (TRADES, [trade(1, CLOSE)]))
+    assert values(deliver(TradingBursts(spark, tmp_path)), "n_trades") == [1]
+
+
+def test_a_running_job_takes_up_files_as_they_land(spark, tmp_path):
+    job, landing = MinuteBars(spark, tmp_path), tmp_path / "landing"
+    land(landing, TRADES, [trade(1, CLOSE)])
+    query = job.start(*job.streams(Inputs(spark, landing)), every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        land(landing, TRADES, [trade(1, CLOSE), trade(2, CLOSE)])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert values(job.result(), "n_trades") == [2]
+
+
 def test_a_late_number_splits_and_then_closes_a_hole(spark, tmp_path, deliver):
     def holes_after(*numbers: int):
         frames = [frame(seq, CLOSE, seq) for seq in numbers]
