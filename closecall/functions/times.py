@@ -16,7 +16,8 @@ DAY = 24 * HOUR
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
-_DATE_TIME = r"\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?"
+_TO_MINUTES = r"\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}"
+_SECONDS = r":\d{2}(\.\d+)?"
 _OFFSET = r"(Z|[+-]\d{2}(:?\d{2})?)"
 
 
@@ -113,7 +114,12 @@ def parse_instant(text: str) -> Column:
     A bare cast would also accept fragments such as `2025` or `12:30`.
     """
     return F.expr(
-        rf"""try_cast(CASE WHEN {text} RLIKE r'\A{_DATE_TIME}{_OFFSET}\z' THEN {text}
-                           WHEN {text} RLIKE r'\A{_DATE_TIME}\z' THEN {text} || 'Z'
-                      END AS TIMESTAMP)"""
+        rf"""
+        try_cast(CASE
+            WHEN {text} RLIKE r'\A{_TO_MINUTES}{_SECONDS}{_OFFSET}\z' THEN {text}
+            WHEN {text} RLIKE r'\A{_TO_MINUTES}{_SECONDS}\z' THEN {text} || 'Z'
+            WHEN {text} RLIKE r'\A{_TO_MINUTES}{_OFFSET}\z' THEN overlay({text}, ':00', 17, 0)
+            WHEN {text} RLIKE r'\A{_TO_MINUTES}\z' THEN {text} || ':00Z'
+        END AS TIMESTAMP)
+        """
     )

@@ -35,7 +35,8 @@ def run_command(
 
     The steps share nothing but the store's tables, so it makes no difference whether they run in
     one process or in three. `since` overrides the market sync's checkpoint. `landed_since` skips
-    older pages in the file scan, so that a routine run need not parse all history again.
+    older pages in the file scan, so that a routine run need not parse all history again; a market
+    then becomes ready only if all three of its responses are that new.
     `report_options` go to `accuracy_report`.
     """
     if command not in COMMANDS:

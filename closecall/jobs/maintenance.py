@@ -41,6 +41,7 @@ def compact_candles(candles: DataFrame, path: str) -> DataFrame:
         CANDLESTICKS.schema,
         partition_by=["period_interval"],
         split=DateSplit("end_period_ts", days=1, column="bar_date"),
+        sort_by=["ticker"],
     )
     table.replace(candles)
     return (

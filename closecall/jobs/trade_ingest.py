@@ -21,7 +21,9 @@ class TradeArchive:
     def __init__(self, spark: SparkSession, folder: str):
         by_day = DateSplit("ts", days=1, column="trade_date")
         with_reason = f"{TRADES.schema.toDDL()}, reason string"
-        self.trades = Table(spark, f"{folder}/trades", TRADES.schema, TRADES.key, split=by_day)
+        self.trades = Table(
+            spark, f"{folder}/trades", TRADES.schema, TRADES.key, split=by_day, sort_by=["ticker"]
+        )
         self.rejected = Table(spark, f"{folder}/rejected_trades", with_reason, TRADES.key)
         self.account = Table(spark, f"{folder}/trade_account", _ACCOUNT)
 

@@ -26,8 +26,8 @@ def earlier_rows(window: WindowSpec) -> WindowSpec:
 def in_even_slices(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     """Add `SLICE`: numbers of equally large ranges of `order`, however the values are skewed.
 
-    Spark samples the range bounds, so the result is checkpointed: a task that ran again with
-    other bounds would put rows in other slices.
+    Spark samples the range bounds anew each time it evaluates a plan. The result is therefore
+    checkpointed, so that every reader finds a row in the same slice.
     """
     return cut_lineage(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
 

@@ -107,10 +107,13 @@ FROM numbered GROUP BY ticker, burst
 
 STREAM_TRADES_WITH_QUOTES = f"""
 WITH {TAPE}, {FRAMES},
-quotes AS (FROM updates WHERE yes_bid IS NOT NULL AND yes_ask IS NOT NULL)
-SELECT trade_id, t.ticker, ts, t.price, event_time AS quote_time, yes_bid, yes_ask
-FROM tape t
-LEFT JOIN quotes q
-  ON q.ticker = t.ticker AND epoch_us(event_time) BETWEEN epoch_us(ts) - 60000000 AND epoch_us(ts)
-QUALIFY row_number() OVER (PARTITION BY trade_id ORDER BY event_time DESC, frame_id DESC) = 1
+quotes AS (
+    FROM updates WHERE yes_bid IS NOT NULL AND yes_ask IS NOT NULL
+    QUALIFY frame_id = max(frame_id) OVER (PARTITION BY ticker, event_time)),
+matches AS (
+    SELECT trade_id, event_time AS quote_time, yes_bid, yes_ask
+    FROM tape t ASOF JOIN quotes q ON t.ticker = q.ticker AND t.ts >= q.event_time
+    WHERE event_time >= ts - to_seconds(60))
+SELECT trade_id, ticker, ts, price, quote_time, yes_bid, yes_ask
+FROM tape LEFT JOIN matches USING (trade_id)
 """

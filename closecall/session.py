@@ -26,9 +26,6 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Spark's default INT96 timestamps carry no statistics, so time filters could skip nothing.
-PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
-
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -42,12 +39,25 @@ def build_session(
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply the run-time settings that the jobs' speed relies on, unless the user chose a value."""
-    for name, value in {**ADAPTIVE_SETTINGS, **PARQUET_SETTINGS}.items():
+    for name, value in ADAPTIVE_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
 
 
+@contextmanager
+def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Use `value` for the length of a `with` block, unless the user has chosen another."""
+    if spark.conf.get(name, None) is not None:
+        yield
+        return
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by `spark.checkpoint.dir`.
 

@@ -31,7 +31,12 @@ class Store:
 
         self.markets: KeyedTable = open_table(KeyedTable, MARKETS)
         self.metadata: KeyedTable = open_table(KeyedTable, SYNC_METADATA)
-        self.candles: Table = open_table(Table, CANDLESTICKS, split=DateSplit("end_period_ts"))
+        self.candles: Table = open_table(
+            Table,
+            CANDLESTICKS,
+            split=DateSplit("end_period_ts"),
+            sort_by=("period_interval", "ticker"),
+        )
         self.quarantine = Table(
             spark, f"{self.folder}/quarantine", _QUARANTINE, ("source", "page_id", "element_no")
         )

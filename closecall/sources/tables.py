@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from closecall.functions.conditions import during
 from closecall.functions.times import DAY, from_micros, instant, period_start, shift, utc_date
 from closecall.operators.merge import absent_from, latest_per_key
+from closecall.session import default_setting
 from closecall.sources.files import escape_glob, glob
 from closecall.sources.inputs import empty_table
 
@@ -28,6 +29,9 @@ _UNLABELLED = "job"
 # Some clusters turn the `_SUCCESS` file off by default.
 _WITH_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+# Spark's default INT96 timestamps carry no statistics, so time filters could skip nothing.
+_TIMESTAMP_TYPE = ("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+
 
 @dataclass(frozen=True)
 class DateSplit:
@@ -53,10 +57,16 @@ class _Load(NamedTuple):
         return cls(int(number), kind, label, path)
 
 
+def _save(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+    with default_setting(rows.sparkSession, *_TIMESTAMP_TYPE):
+        rows.write.options(**_WITH_MARKER).partitionBy(*partition_by).parquet(folder)
+
+
 class Table:
     """A table whose rows are appended and never changed.
 
-    `base` holds rows that the table starts with; they are read in place and not copied.
+    `base` holds rows that the table starts with; they are read in place and not copied. Files are
+    sorted by `sort_by` and then by the split time, so that filters on those can skip row groups.
     A write with a `label` happens once: repeating it, as a replayed micro-batch does, is a no-op.
     """
 
@@ -69,6 +79,7 @@ class Table:
         *,
         split: DateSplit | None = None,
         partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
         base: DataFrame | None = None,
     ):
         self.spark = spark
@@ -78,6 +89,7 @@ class Table:
         self.key = list(key)
         self.split = split
         self.partition_by = [*partition_by, *([split.column] if split else [])]
+        self.file_order = [*self.partition_by, *sort_by, *([split.time] if split else [])]
         self.base = base
 
     def exists(self) -> bool:
@@ -91,8 +103,7 @@ class Table:
     def create(self) -> None:
         """Write the table empty, with its columns, unless it exists."""
         if not self.exists():
-            nothing = empty_table(self.spark, self.schema)
-            nothing.write.options(**_WITH_MARKER).parquet(self._next_folder(_FULL, _UNLABELLED))
+            _save(empty_table(self.spark, self.schema), self._next_folder(_FULL, _UNLABELLED))
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not change the returned DataFrame."""
@@ -185,16 +196,13 @@ class Table:
     def _write(self, rows: DataFrame, kind: str, label: str | None) -> None:
         if label and any(load.label == label for load in self._finished()):
             return
-        order = list(self.partition_by)
         if self.split:
             rows = rows.withColumn(self.split.column, self.split.folder_of(self.split.time))
-            order.append(self.split.time)
         # Rebalancing merges small partitions and splits large ones, so files come out evenly sized.
         sized = rows.hint("rebalance", *self.partition_by)
-        if order:
-            sized = sized.sortWithinPartitions(*order)
-        folder = self._next_folder(kind, label or _UNLABELLED)
-        sized.write.options(**_WITH_MARKER).partitionBy(*self.partition_by).parquet(folder)
+        if self.file_order:
+            sized = sized.sortWithinPartitions(*self.file_order)
+        _save(sized, self._next_folder(kind, label or _UNLABELLED), self.partition_by)
 
 
 class KeyedTable(Table):

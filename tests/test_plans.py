@@ -41,7 +41,14 @@ def test_plan_accepts_empty_tables(spark, empty_tables, name):
         assert result.collect() == []
 
 
-def test_report_scans_four_bar_columns_once_and_sorts_none(spark, sample_tables, capsys):
+@pytest.mark.parametrize("name", ["sync_and_score", "trade_ingest", "stream_trade_candles"])
+def test_job_is_right_when_every_cached_block_is_lost(spark, odd_tables, monkeypatch, name):
+    """Each step is then recomputed from lineage, after the job's own earlier writes."""
+    monkeypatch.setattr(type(spark.range(0)), "persist", lambda rows: rows)
+    assert_same(PLANS[name](spark, odd_tables), run_sql(odd_tables, STATEMENTS[name]))
+
+
+def test_report_scans_four_bar_columns_once_without_a_window(spark, sample_tables, capsys):
     plan = physical_plan(PLANS["brier_by_horizon"](spark, sample_tables), capsys)
     assert plan.count("candlesticks.parquet") == 1
     assert "<ticker:string,period_interval:int,end_period_ts:timestamp,price_close:int>" in plan

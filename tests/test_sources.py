@@ -37,6 +37,9 @@ def test_only_whole_iso_times_are_parsed(spark):
         "2025-03-09T05:30:00Z": utc("2025-03-09T05:30"),
         "2025-03-09T05:30:00.25+05:45": utc("2025-03-08T23:45:00.25"),
         "2025-03-09 02:30:00": utc("2025-03-09T02:30"),
+        "2025-03-09T02:30-01:00": utc("2025-03-09T03:30"),
+        "2025-03-09T02:30": utc("2025-03-09T02:30"),
+        "0001-01-01T00:00:00Z": utc("0001-01-01"),
         "2025-02-30T00:00:00Z": None,
         "2025-03-09T05:30:00Z\n": None,
         "2025": None,

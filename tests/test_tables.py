@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -95,6 +96,13 @@ def test_reads_by_time_skip_other_folders(spark, tmp_path):
     assert values(log.absent(days(0, 19, 20)), "k") == [20]
 
 
+def test_times_get_statistics_without_changing_the_session(spark, tmp_path):
+    Table(spark, tmp_path, DATED).append(table(spark, DATED, [(1, NOW)]))
+    (written,) = tmp_path.glob("*/*.parquet")
+    assert pq.read_metadata(written).row_group(0).column(1).statistics.min == NOW
+    assert spark.conf.get("spark.sql.parquet.outputTimestampType", None) is None
+
+
 def test_paths_may_hold_spaces_and_glob_characters(spark, tmp_path, rows):
     log = Table(spark, tmp_path / "run [1] {a}", LAYOUT)
     log.append(rows(a=1))
