@@ -23,13 +23,23 @@ def earlier_rows(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def in_even_slices(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
-    """Add `SLICE`: numbers of equally large ranges of `order`, however the values are skewed.
+def _with_serial(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+    """Sort into range partitions, and add `_partition` and a `_serial` that rises along the order.
 
     Spark samples the range bounds anew each time it evaluates a plan. The result is therefore
-    checkpointed, so that every reader finds a row in the same slice.
+    checkpointed, so that every reader finds the same numbers.
     """
-    return cut_lineage(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    numbers = {"_partition": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    return cut_lineage(ordered.withColumns(numbers))
+
+
+def in_even_slices(
+    rows: DataFrame, order: Sequence[str | Column], max_rows: int = 250_000
+) -> DataFrame:
+    """Add `SLICE`, which numbers runs of at most `max_rows` rows in `order`, whatever the skew."""
+    sliced = _with_serial(rows, order).withColumn(SLICE, floor_div(F.col("_serial"), max_rows))
+    return sliced.drop("_partition", "_serial")
 
 
 def with_rank(rows: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
@@ -37,21 +47,18 @@ def with_rank(rows: DataFrame, order: Sequence[str | Column], name: str) -> Data
 
     Each range partition numbers its own rows and adds the sizes of the partitions before it.
     """
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    numbered = cut_lineage(
-        ordered.withColumns(
-            {SLICE: F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-        )
+    numbered = _with_serial(rows, order)
+    sizes = numbered.groupBy("_partition").agg(
+        F.count("*").alias("size"), F.min("_serial").alias("first")
     )
-    sizes = numbered.groupBy(SLICE).agg(F.count("*").alias("size"), F.min("_serial").alias("first"))
-    before = F.coalesce(F.sum("size").over(earlier_rows(Window.orderBy(SLICE))), F.lit(0))
+    before = F.coalesce(F.sum("size").over(earlier_rows(Window.orderBy("_partition"))), F.lit(0))
     # One row per shuffle partition, whatever the size of the data.
     offsets = sizes.select(
-        SLICE,
+        "_partition",
         (before - F.col("first") + 1).alias("_offset"),
         F.sum("size").over(Window.partitionBy()).alias("n_ranked"),
     )
-    return numbered.join(F.broadcast(offsets), SLICE).select(
+    return numbered.join(F.broadcast(offsets), "_partition").select(
         *rows.columns, (F.col("_serial") + F.col("_offset")).alias(name), "n_ranked"
     )
 

@@ -65,13 +65,14 @@ def with_aggregates_up_to(
     sizes = in_slices(rows.select("ticker", time).sample(fraction, seed=0)).groupBy(place).count()
     crowded = sizes.where(F.col("count") > fraction * slicing.max_rows).select(place)
 
-    sliced = in_slices(rows.distinct())
     if crowded.isEmpty():
-        return _by_window(sliced, rows.columns, measures)
+        return _by_window(in_slices(rows.distinct()), rows.columns, measures)
     crowded = cut_lineage(crowded)
     crowded = broadcast_if_small(crowded, crowded.count())
-    calm = _by_window(absent_from(sliced, crowded, place), rows.columns, measures)
-    return calm.unionByName(_by_probes(present_in(sliced, crowded, place), rows.columns, measures))
+    sliced = in_slices(rows)
+    calm = _by_window(absent_from(sliced, crowded, place).distinct(), rows.columns, measures)
+    busy = _by_probes(present_in(sliced, crowded, place).distinct(), rows.columns, measures)
+    return calm.unionByName(busy)
 
 
 def _by_window(sliced: DataFrame, columns: list[str], measures: Mapping[str, UpTo]) -> DataFrame:
@@ -80,6 +81,7 @@ def _by_window(sliced: DataFrame, columns: list[str], measures: Mapping[str, UpT
     results = {}
     for name, (offset, running) in measures.items():
         frame = by_time.rangeBetween(Window.unboundedPreceding, offset)
+        # Merging with nothing turns the sum of an empty frame into 0, as `_by_probes` has it.
         results[name] = running.merge(running.aggregate(running.value).over(frame), F.lit(None))
     return sliced.withColumns(results).where(~F.col(IS_OVERLAP)).select(*columns, *measures)
 
@@ -88,12 +90,13 @@ def _by_probes(sliced: DataFrame, columns: list[str], measures: Mapping[str, UpT
     """Sort a probe for each row and offset in among the rows, and read the running values there."""
     offset = F.col("_offset")
     offsets = sorted({measure.offset for measure in measures.values()})
-    sliced = sliced.withColumnRenamed(SLICE, "_period")
-    probes = sliced.where(~F.col(IS_OVERLAP)).withColumn("_offset", each_value(offsets, "bigint"))
-    mixed = sliced.unionByName(
-        probes.withColumn("_at", F.col("_at") + offset), allowMissingColumns=True
+    # The row itself gets a null offset, so that it sorts before the probes of its time.
+    mixed = (
+        sliced.withColumnRenamed(SLICE, "_period")
+        .withColumn("_offset", each_value([None, *offsets], "bigint"))
+        .where(offset.isNull() | ~F.col(IS_OVERLAP))
+        .withColumn("_at", F.col("_at") + F.coalesce(offset, F.lit(0)))
     )
-    # A row has no offset, so it sorts before the probes of its time.
     key = ["ticker", "_period"]
     order = ["_at", "_offset", *[name for name in columns if name != "ticker"]]
     of_rows_only = {

@@ -72,6 +72,7 @@ class CandleStream(StreamJob):
 
     It watches the markets that are pending when it starts, and goes on taking their bars after
     they are marked, across restarts too. Marks carry `now`, or else the time of the micro-batch.
+    The bar table is too large to rewrite between batches, so only `Store.compact` compacts it.
     """
 
     name = "candle_stream"

@@ -46,7 +46,7 @@ def test_running_aggregates_cross_slices(spark, pairs):
     numbers = table(spark, "k string, place int, v int", rows)
     value = F.col("v")
     found = ordered.with_running(
-        ordered.in_even_slices(numbers, ["k", "place"]),
+        ordered.in_even_slices(numbers, ["k", "place"], max_rows=3),
         ["k"],
         ["place"],
         a=ordered.sum_before(value),
@@ -68,6 +68,8 @@ def test_even_slices_split_a_hot_key(spark):
     sliced = ordered.in_even_slices(rows, ["k", "id"])
     sizes = values(sliced.groupBy(ordered.SLICE).count(), "count")
     assert len(sizes) == 4 and max(sizes) < 1400
+    short = ordered.in_even_slices(rows, ["k", "id"], max_rows=100)
+    assert max(values(short.groupBy(ordered.SLICE).count(), "count")) == 100
 
 
 @few_examples

@@ -16,6 +16,7 @@ def physical_plan(rows, capsys) -> str:
     return capsys.readouterr().out
 
 
+@pytest.mark.exhaustive
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_plan_matches_sql_on_sample_tables(spark, sample_tables, capsys, name):
     result = PLANS[name](spark, sample_tables)
@@ -24,6 +25,7 @@ def test_plan_matches_sql_on_sample_tables(spark, sample_tables, capsys, name):
     assert_same(result, run_sql(sample_tables, STATEMENTS[name]))
 
 
+@pytest.mark.exhaustive
 @pytest.mark.usefixtures("several_partitions")
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_plan_matches_sql_on_odd_tables(spark, odd_tables, name):
@@ -32,6 +34,7 @@ def test_plan_matches_sql_on_odd_tables(spark, odd_tables, name):
     assert_same(PLANS[name](spark, odd_tables), expected)
 
 
+@pytest.mark.exhaustive
 @pytest.mark.parametrize("name", PLANS)
 def test_plan_accepts_empty_tables(spark, empty_tables, name):
     result = PLANS[name](spark, empty_tables)

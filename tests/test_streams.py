@@ -58,6 +58,7 @@ def stop_after_each_new_write(monkeypatch) -> None:
     monkeypatch.setattr(Table, "_write", write_and_stop)
 
 
+@pytest.mark.exhaustive
 @pytest.mark.parametrize("name", STREAM_JOBS)
 def test_stream_survives_small_batches_and_stops(
     spark, exchange, odd_tables, tmp_path, monkeypatch, name
