@@ -103,10 +103,15 @@ class StreamJob(ABC):
         return self._open(Table, "seen", f"{row_id} bigint, {arrival} timestamp", [row_id], arrival)
 
 
+def unseen(batch: DataFrame, ledger: Table) -> DataFrame:
+    """The rows that `ledger` lacks, each once."""
+    return ledger.absent(batch).distinct()
+
+
 @contextmanager
 def first_arrivals(batch: DataFrame, ledger: Table, label: str) -> Iterator[DataFrame]:
-    """Yield the rows that `ledger` lacks, each once, and enter them if the block succeeds."""
-    with cached(ledger.absent(batch).distinct()) as fresh:
+    """Yield the `unseen` rows, and enter them in `ledger` if the block succeeds."""
+    with cached(unseen(batch, ledger)) as fresh:
         yield fresh
         ledger.append(fresh, label)
 

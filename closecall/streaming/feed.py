@@ -18,7 +18,7 @@ from closecall.schemas import TICKER_FEED
 from closecall.session import cached
 from closecall.sources.feed import QUOTE_COLUMNS, decode_frames, is_proper_quote, ticker_updates
 from closecall.sources.tables import KeyedTable, Table
-from closecall.streaming.base import StreamJob, accumulate, first_arrivals
+from closecall.streaming.base import StreamJob, accumulate, first_arrivals, unseen
 
 _QUOTE = "price int, yes_bid int, yes_ask int, volume bigint, open_interest bigint"
 
@@ -49,9 +49,11 @@ class FeedArchive(StreamJob):
         return decode_frames(frames)
 
     def process(self, batch: DataFrame, label: str) -> None:
+        if self.handler is None:
+            self.frames.append(unseen(batch, self.frames), label)
+            return
         with first_arrivals(batch, self.frames, label) as fresh:
-            if self.handler:
-                self.handler(fresh)
+            self.handler(fresh)
 
     def result(self) -> DataFrame:
         """The decoded frames. The text of unreadable ones is in `frames`, as `raw_message`."""
