@@ -23,7 +23,7 @@ def earlier_rows(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _with_serial(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+def with_serial(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     """Sort into range partitions, and add `_partition` and a `_serial` that rises along the order.
 
     Spark samples the range bounds anew each time it evaluates a plan. The result is therefore
@@ -38,7 +38,7 @@ def in_even_slices(
     rows: DataFrame, order: Sequence[str | Column], max_rows: int = 250_000
 ) -> DataFrame:
     """Add `SLICE`, which numbers runs of at most `max_rows` rows in `order`, whatever the skew."""
-    sliced = _with_serial(rows, order).withColumn(SLICE, floor_div(F.col("_serial"), max_rows))
+    sliced = with_serial(rows, order).withColumn(SLICE, floor_div(F.col("_serial"), max_rows))
     return sliced.drop("_partition", "_serial")
 
 
@@ -47,7 +47,7 @@ def with_rank(rows: DataFrame, order: Sequence[str | Column], name: str) -> Data
 
     Each range partition numbers its own rows and adds the sizes of the partitions before it.
     """
-    numbered = _with_serial(rows, order)
+    numbered = with_serial(rows, order)
     sizes = numbered.groupBy("_partition").agg(
         F.count("*").alias("size"), F.min("_serial").alias("first")
     )

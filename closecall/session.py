@@ -58,6 +58,11 @@ def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
         spark.conf.unset(name)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by `spark.checkpoint.dir`.
 
