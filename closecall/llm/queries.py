@@ -6,16 +6,21 @@ Each applies one operator to a whole table and reduces bulky outputs to digests.
 import itertools
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closecall.functions.literals import small_table
 from closecall.llm.byte_bpe import ByteBpe
 from closecall.llm.exact_dedup import exact_duplicates
+from closecall.llm.license_rules import RULES, phrase_rule
+from closecall.llm.licenses import confidence, label_list, scan_licenses
+from closecall.llm.line_dedup import dedup_lines
 from closecall.llm.mixing import Mix, plan_mix, words_taken
+from closecall.llm.neighbours import build_index
 from closecall.llm.simhash import near_duplicates
 from closecall.llm.token_files import read_token_files, write_token_files
 from closecall.llm.tokenizing import TextTokenizer
+from closecall.llm.toxicity import ToxicityModel, fit_toxicity
 from closecall.llm.url_filter import ALLOW, BLOCK, UrlFilter, url_host, url_path
 from closecall.session import new_work_folder
 from closecall.sources.files import escape_glob
@@ -32,7 +37,17 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 
+# Phrases that are reported wherever they stand, whatever else is detected there.
+BASE_LICENSE_RULES = (
+    phrase_rule("mit", "under the mit license"),
+    phrase_rule("apache-2", "apache license version 2"),
+    phrase_rule("cc-by-nc", "cc by nc"),
+)
+
 SOURCE_WEIGHTS = (5, 2, 1)
+N_FOLDS = 5
+QUERY_EVERY = 20
+N_NEIGHBOURS = 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -52,6 +67,29 @@ def standard_mix(docs: DataFrame) -> Mix:
     return plan_mix(docs, itertools.cycle(SOURCE_WEIGHTS), total_share=1.5, max_epochs=2)
 
 
+def is_held_out() -> Column:
+    """Whether a document belongs to the fold whose labels no model sees."""
+    return F.crc32(F.col("doc_id").cast("string")) % N_FOLDS == 0
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model of the labelled documents outside the held-out fold."""
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out())
+    return fit_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
+def bpe_encoded(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each row's `token_ids`, with digests of them and of the bytes that they decode to."""
+    bpe = ByteBpe(docs.sparkSession, tokenizer_file(BYTE_RANKS, tokenizer_dir))
+    return docs.select("doc_id", bpe.round_trip("text").alias("trip")).select(
+        "doc_id",
+        F.size("trip.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("trip.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
+        F.col("trip.ids").alias("token_ids"),
+    )
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the one that stays among its exact copies."""
     return exact_duplicates(read_table(spark, data_dir, "documents"))
@@ -84,6 +122,37 @@ def token_file_digests(
     )
 
 
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the runs of lines that occur earlier, and where those came from."""
+    return dedup_lines(read_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, and whether its label was kept from the model."""
+    score = toxicity_model(spark, data_dir).score("text")
+    docs = read_table(spark, data_dir, "documents")
+    scored = docs.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document states, and the places of the base phrases."""
+    scan = scan_licenses(spark, "text", BASE_LICENSE_RULES + RULES)
+    scanned = read_table(spark, data_dir, "documents").select("doc_id", scan.alias("scan"))
+    detections = F.col("scan.detections")
+    base = F.filter(detections, lambda detection: detection["pinned"])
+    return scanned.select(
+        "doc_id",
+        "scan.n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["first_word"]).alias("first_word"),
+        F.array_max(base["first_word"]).alias("last_word"),
+        label_list(base).alias("base_labels"),
+        label_list(detections).alias("labels"),
+        confidence(detections).alias("score"),
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the standard mix takes."""
     return words_taken(standard_mix(read_table(spark, data_dir, "documents")))
@@ -95,15 +164,15 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vectors with the largest inner products, among all, for every twentieth vector."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    queries = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return build_index(vectors).search(queries, N_NEIGHBOURS)
+
+
 def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Digests of every document's byte-level BPE ids, and of the bytes that they decode to."""
-    bpe = ByteBpe(spark, tokenizer_file(BYTE_RANKS, tokenizer_dir))
-    docs = read_table(spark, data_dir, "documents")
-    return docs.select("doc_id", bpe.round_trip("text").alias("trip")).select(
-        "doc_id",
-        F.size("trip.ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("trip.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
-    )
+    return bpe_encoded(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("token_ids")
