@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closecall.functions.conditions import all_of
+
 _STRICT = {
     "columnNameOfCorruptRecord": "unparsed",
     "allowSingleQuotes": "false",
@@ -14,14 +16,22 @@ def with_json_object(rows: DataFrame, text: str, fields: str, name: str) -> Data
     """Add column `name`: `text` decoded to `fields`, or null unless it is one whole JSON object.
 
     `from_json` alone ignores whatever follows the first value and keeps the readable part of
-    broken text. So the text is wrapped in an object whose last member is only reached if nothing
-    before it is amiss. A value of the wrong type becomes null and leaves the rest readable; only
-    those rare rows are parsed a second time, to tell them from syntax errors.
+    broken text. So the text goes into an array between two seals, and counts only if the array
+    comes back as just those three. A seal holds the text's own hash, so the text cannot forge one.
+    A value of the wrong type becomes null and leaves the rest readable; only those rare rows are
+    parsed a second time, to tell them from syntax errors.
     """
-    wrapped = F.concat(F.lit('{"content":'), text, F.lit(',"whole":true}'))
-    layout = f"content struct<{fields}>, whole boolean, unparsed string"
+    sealed = rows.withColumn("_hash", F.xxhash64(text))
+    seal = F.concat(F.lit('{"_seal":'), F.col("_hash").cast("string"), F.lit("}"))
+    wrapped = F.concat(F.lit('{"items":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
+    layout = f"items array<struct<{fields}, _seal bigint>>, unparsed string"
     # Filters cannot be pushed through a generator, where each would parse the text again.
-    parsed = rows.withColumn("_json", F.explode(F.array(F.from_json(wrapped, layout, _STRICT))))
-    unparsed = F.col("_json.unparsed")
-    is_whole = F.col("_json.whole") & (unparsed.isNull() | F.try_parse_json(unparsed).isNotNull())
-    return parsed.withColumn(name, F.when(is_whole, F.col("_json.content"))).drop("_json")
+    parsed = sealed.withColumn("_json", F.explode(F.array(F.from_json(wrapped, layout, _STRICT))))
+    items, unparsed = F.col("_json.items"), F.col("_json.unparsed")
+    is_whole = all_of(
+        F.size(items) == 3,
+        *[F.get(items, end)["_seal"] == F.col("_hash") for end in (0, 2)],
+        unparsed.isNull() | F.try_parse_json(unparsed).isNotNull(),
+    )
+    content = F.when(is_whole, F.get(items, 1).dropFields("_seal"))
+    return parsed.withColumn(name, content).drop("_json", "_hash")

@@ -66,7 +66,15 @@ def test_only_one_complete_json_object_is_readable(spark):
     unreadable = ["", "null", "7", '[{"a":1}]', '{"a":1', '{"a":1}}', '{"a":1} x', '{"a":1,}']
     lenient = ["{'a':1}", '{"a":1}{"a":2}', '{"a":1,"b":NaN}', '{"a":1,"b":{"c":tru}}', None]
     readable = {' {"b":[{}],"a":1}\n': {"a": 1}, "{}": {"a": None}, '{"a":"x"}': {"a": None}}
-    expected = dict.fromkeys(unreadable + lenient) | readable
+    continued = [
+        '{"a":1},"b":2',
+        '{"a":1},"whole":true} x',
+        '{"a":1},{"a":2}',
+        '{"a":1}],"b":[2',
+        '{"a":1},{"_seal":0}]} x',
+        '{"a":1}],"items":[{},{"a":2}',
+    ]
+    expected = dict.fromkeys(unreadable + lenient + continued) | readable
     texts = table(spark, "text string", [(text,) for text in expected])
     assert dict(values(with_json_object(texts, "text", "a int", "content"))) == expected
 
