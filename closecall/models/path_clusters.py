@@ -12,13 +12,10 @@ from pyspark.sql import functions as F
 
 from closecall.analytics.forecasts import hourly_prices
 from closecall.functions.literals import typed_literal
-from closecall.models.solvers import starting_centres
 from closecall.session import cut_lineage
 
 PATH_HOURS = (96, 48, 24, 12, 4)
 
-# Only the first guess of the centres comes from this many paths; every pass then uses all of them.
-_PATHS_FOR_FIRST_GUESS = 4096
 _MAX_PASSES = 300
 
 
@@ -47,6 +44,25 @@ def _nearest(centres: np.ndarray) -> Column:
     return F.array_min(numbered)["number"]
 
 
+def starting_centres(paths: DataFrame, k: int, seed: int) -> np.ndarray:
+    """Up to k distinct paths, drawn from all of them by k-means++ with one aggregation each.
+
+    A draw is a race. Each path's time is exponential, from a hash and so repeatable, at a rate of
+    its count times its squared distance to the centres so far. The fastest becomes a centre.
+    """
+    distinct = cut_lineage(paths.groupBy("price_path").count())
+    centres, rate = [], F.col("count")
+    for draw in range(k):
+        random_bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(draw), "price_path"), 12)
+        time = -F.log((random_bits + 1) / 2**52) / rate
+        winner = distinct.where(rate > 0).orderBy(time, "price_path").first()
+        if winner is None:
+            break
+        centres.append(winner.price_path)
+        rate = F.col("count") * F.array_min(_squared_distances(np.array(centres, float)))
+    return np.array(centres, float)
+
+
 def cluster_paths(
     paths: DataFrame, k: int = 6, unsettled_share: float = 0.005, seed: int = 0
 ) -> DataFrame:
@@ -56,13 +72,10 @@ def cluster_paths(
     when at most `unsettled_share` of the rows are nearer to another cluster's mean.
     """
     paths = cut_lineage(paths)
-    distinct = paths.groupBy("price_path").count()
-    guess = distinct.orderBy(F.xxhash64("price_path"), "price_path").take(_PATHS_FOR_FIRST_GUESS)
-    if not guess:
+    centres = starting_centres(paths, k, seed)
+    if not len(centres):
         return paths.withColumns({"cluster_no": F.lit(0), "distance": F.lit(0.0)})
-    points, weights = (np.array(column, dtype=float) for column in zip(*guess, strict=True))
-    centres = starting_centres(points, weights, min(k, len(points)), seed)
-    mean_path = F.array(*[F.avg(F.col("price_path")[i]) for i in range(points.shape[1])])
+    mean_path = F.array(*[F.avg(F.col("price_path")[i]) for i in range(centres.shape[1])])
 
     # `centres` holds the means of the clusters that the `earlier` centres mark out.
     earlier = None

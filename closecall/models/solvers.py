@@ -77,22 +77,3 @@ def horizon_effects(n: np.ndarray, errors: np.ndarray) -> np.ndarray:
     shrunk = is_scored / (is_scored.sum(axis=1, keepdims=True) + 1)
     system = np.diag(n.sum(axis=0)) - shrunk.T @ n
     return np.linalg.solve(system, errors.sum(axis=0) - shrunk.T @ errors.sum(axis=1))
-
-
-def starting_centres(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
-    """Centres for k-means from at least k distinct points: k-means++, then Lloyd's steps."""
-
-    def squared_distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
-
-    random = np.random.default_rng(seed)
-    centres, odds = points[:0], weights
-    for _ in range(k):
-        centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
-        odds = weights * squared_distances(centres).min(axis=1)
-    for _ in range(100):
-        members = np.eye(k)[squared_distances(centres).argmin(axis=1)].T * weights
-        if not members.any(axis=1).all():
-            break
-        centres = members @ points / members.sum(axis=1, keepdims=True)
-    return centres

@@ -148,6 +148,14 @@ def test_clusters_settle_from_a_poor_guess_whatever_the_partitioning(spark, monk
     assert values(path_clusters.cluster_paths(paths.repartition(5), k=3)) == values(clusters)
 
 
+def test_seeding_sees_every_path_whatever_the_partitioning(spark):
+    crowd = spark.range(10_000).selectExpr("array(int(id % 100), int(id / 100)) AS price_path")
+    paths = crowd.union(table(spark, "price_path array<int>", [([10**6, 0],)]))
+    centres = path_clusters.starting_centres(paths, k=3, seed=0).tolist()
+    assert [10**6, 0] in centres
+    assert path_clusters.starting_centres(paths.repartition(7), k=3, seed=0).tolist() == centres
+
+
 def test_few_distinct_paths_get_a_cluster_each(spark):
     paths = table(spark, PATH, [("a", [1, 2]), ("b", [1, 2]), ("c", [9, 9])])
     assert_settled(path_clusters.cluster_paths(paths), k=2)
