@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closecall.session import cut_lineage
+from closecall.session import as_written_table
 
 
 def reachable(edges: DataFrame, starts: DataFrame) -> DataFrame:
@@ -12,22 +12,33 @@ def reachable(edges: DataFrame, starts: DataFrame) -> DataFrame:
     Both inputs have the columns `source` and `target`, of one type; a row of `starts` gives a
     source its first node. The graph may fork, join and have cycles.
 
-    Every pass follows all jumps of the current length and then doubles that length, so a chain
-    of n nodes takes about log2(n) passes and is spread over all tasks. Once a pass reaches nothing
-    new, no node lies at those distances, and so none lies farther away.
+    Every pass follows the jumps from what has been reached, and then doubles their length. So a
+    chain of n nodes takes about log2(n) passes and is spread over all tasks. Jumps lead only
+    through nodes with a single successor, which keeps them to one per node and length. The edges of
+    a fork are followed only from a source that gets there; the chains behind it then need the
+    shorter jumps again, so those are kept if there are forks.
     """
     is_jump = F.col("is_jump")
-    links = starts.withColumn("is_jump", F.lit(False)).unionByName(
-        edges.withColumn("is_jump", F.lit(True))
+    successors = edges.groupBy("source").agg(
+        F.min("target").alias("target"), (F.min("target") == F.max("target")).alias("is_jump")
     )
-    n_reached_before = None
+    n_nodes, n_forks = successors.agg(F.count("*"), F.count_if(~is_jump)).first()
+    links = starts.withColumn("is_jump", F.lit(False)).unionByName(successors.where(is_jump))
+    steps = edges.select("source", "target")
+    n_reached_before, jump_length = None, 1
     while True:
-        links = cut_lineage(links.distinct())
-        n_reached, n_jumps = links.agg(F.count_if(~is_jump), F.count_if(is_jump)).first()
-        reached = links.where(~is_jump)
-        if n_jumps == 0 or n_reached == n_reached_before:
+        links = as_written_table(links.distinct())
+        reached, jumps = links.where(~is_jump), links.where(is_jump)
+        n_reached = reached.count()
+        if n_reached == n_reached_before:
             return reached.drop("is_jump")
-        n_reached_before = n_reached
-        jumps = links.where(is_jump).select(F.col("source").alias("via"), "target")
-        extended = links.withColumnRenamed("target", "via").join(jumps, "via").drop("via")
-        links = reached.unionByName(extended)
+        if 1 < jump_length <= n_nodes:
+            longest = jumps.drop("is_jump")
+            steps = steps.unionByName(longest) if n_forks else longest
+        links = reached.unionByName(_follow(reached, steps)).unionByName(_follow(jumps, jumps))
+        n_reached_before, jump_length = n_reached, 2 * jump_length
+
+
+def _follow(links: DataFrame, steps: DataFrame) -> DataFrame:
+    onward = steps.select(F.col("source").alias("via"), "target")
+    return links.withColumnRenamed("target", "via").join(onward, "via").drop("via")

@@ -92,6 +92,18 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def as_written_table(rows: DataFrame) -> DataFrame:
+    """Like `cut_lineage`, but through Parquet, for loops that join a result with itself.
+
+    A checkpoint inherits Spark's size estimate, which each self-join squares. After some twenty
+    passes, planning would stall on a number with millions of digits. Files have their real size.
+    """
+    spark = rows.sparkSession
+    folder = new_work_folder(spark, "pass")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the length of a `with` block. Lost blocks are rebuilt from lineage."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from closecall.analytics.forecasts import bar_forecasts
 from closecall.analytics.trading import markouts, trailing_average_price
 from closecall.functions.times import HOUR, MINUTE
-from closecall.operators import ordered
+from closecall.operators import ordered, reachability
 from closecall.operators.asof import as_of_close, as_of_within
 from closecall.operators.buckets import with_quantile_bucket
 from closecall.operators.joins import broadcast_if_small, for_skewed_join
@@ -20,6 +20,7 @@ from closecall.operators.reachability import reachable
 from closecall.operators.timeline import Slicing
 from closecall.plans.prices_sql import TRADE_MARKOUTS, TRAILING_VWAP
 from closecall.schemas import CANDLESTICKS, MARKETS, TRADES
+from closecall.session import as_written_table
 from closecall.sources.inputs import Inputs
 from tests.building import CLOSE, bar, before_close, market, table, trade, values
 from tests.comparing import assert_same, run_sql
@@ -127,9 +128,31 @@ def test_reachability_with_forks_and_cycles(spark, edges):
     assert values(reachable(table(spark, EDGE, edges), starts)) == sorted(reached)
 
 
-def test_reachability_follows_a_long_chain(spark):
-    chain = table(spark, EDGE, [(n, n + 1) for n in range(5000) if n != 4000])
+@pytest.fixture
+def pass_sizes(monkeypatch) -> list[int]:
+    """The number of rows that each pass of `reachable` has written."""
+    sizes = []
+
+    def measured(rows):
+        rows = as_written_table(rows)
+        sizes.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(reachability, "as_written_table", measured)
+    return sizes
+
+
+@pytest.mark.parametrize(("fork", "most_passes"), [([], 14), ([(1500, 0)], 26)])
+def test_reachability_follows_a_long_chain_in_few_passes(spark, pass_sizes, fork, most_passes):
+    chain = table(spark, EDGE, [(n, n + 1) for n in range(5000) if n != 4000] + fork)
     assert values(reachable(chain, table(spark, EDGE, [(0, 0)])), "target") == list(range(4001))
+    assert len(pass_sizes) <= most_passes
+
+
+def test_reachability_stays_linear_around_a_shared_node(spark, pass_sizes):
+    edges = [(n, 0) for n in range(1, 1001)] + [(0, -n) for n in range(1, 1001)]
+    assert reachable(table(spark, EDGE, edges), table(spark, EDGE, [(1, 1)])).count() == 1002
+    assert max(pass_sizes) <= len(edges)
 
 
 def test_removing_numbers_at_the_ends_of_the_integer_range(spark):
