@@ -6,6 +6,7 @@ Spark has left its `_SUCCESS` file. A write costs as much as the rows it changes
 is invisible, and nothing is ever deleted. A table has one writer at a time.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -24,6 +25,7 @@ from closecall.sources.inputs import empty_table
 
 _FULL = "full"
 _CHANGE = "change"
+_DATES = "dates"
 _UNLABELLED = "job"
 
 # Some clusters turn the `_SUCCESS` file off by default.
@@ -154,30 +156,64 @@ class Table:
         """Rewrite the table as one load, after which it needs neither older loads nor its base."""
         self.replace(self.read())
 
+    def compact_changes(self) -> None:
+        """Rewrite only the date folders that are spread over several loads.
+
+        The new folders take the place of all earlier ones of their dates. A table that is not split
+        by date alone is rewritten as a whole, if it has several loads.
+        """
+        if self.base is not None or not self.split or len(self.partition_by) > 1:
+            if len(self._live()) > 1:
+                self.compact()
+            return
+        folders = self._date_folders(self._since_last_full())
+        if spread := [date for date, parts in folders.items() if len(parts) > 1]:
+            is_spread = F.col(self.split.column).cast("string").isin(spread)
+            self._write(self._read(F.lit(True), is_spread), _DATES, None)
+
     def unused_folders(self) -> list[str]:
-        """Folders of stopped or superseded writes, for a retention policy to remove."""
-        live = {load.path for load in self._live()}
-        return [path for path in glob(self.spark, self.path, "load=*") if path not in live]
+        """Folders of stopped or wholly superseded writes, for a retention policy to remove."""
+        live = {load.number for load in self._live()}
+        begun = glob(self.spark, self.path, "load=*")
+        return [path for path in begun if _Load.at(path).number not in live]
 
     def _finished(self) -> list[_Load]:
         markers = glob(self.spark, self.path, "load=*/_SUCCESS")
         return sorted(_Load.at(marker.removesuffix("/_SUCCESS")) for marker in markers)
 
-    def _live(self) -> list[_Load]:
+    def _since_last_full(self) -> list[_Load]:
         loads = self._finished()
         last_full = max((i for i, load in enumerate(loads) if load.kind == _FULL), default=0)
         return loads[last_full:]
 
+    def _date_folders(self, loads: list[_Load]) -> dict[str, list[_Load]]:
+        """For each date, the parts of `loads` that hold it and have not been rewritten since."""
+        by_path, folders = {load.path: load for load in loads}, defaultdict(list)
+        for path in glob(self.spark, self.path, f"load=*/{self.split.column}=*"):
+            parent, _, date = path.rpartition(f"/{self.split.column}=")
+            if load := by_path.get(parent):
+                earlier = [] if load.kind == _DATES else folders[date]
+                folders[date] = [*earlier, load._replace(path=path)]
+        return folders
+
+    def _live(self) -> list[_Load]:
+        loads = self._since_last_full()
+        if all(load.kind != _DATES for load in loads):
+            return loads
+        return sorted(part for parts in self._date_folders(loads).values() for part in parts)
+
     def _read(self, wanted: Column, folders: Column) -> DataFrame:
         loads = self._live()
-        if loads and loads[0].kind == _FULL:
-            start = self._scan([loads.pop(0)]).where(folders)
+        if full := [load for load in loads if load.kind == _FULL]:
+            start = self._scan(full).where(folders)
         else:
             start = self.base if self.base is not None else empty_table(self.spark, self.schema)
         start = start.where(wanted).select(self.columns)
-        if not loads:
+        changes = loads[len(full) :]
+        if not changes:
             return start
-        return self._apply(start, self._scan(loads).where(folders & wanted), len(loads))
+        n_loads = len({load.number for load in changes})
+        return self._apply(start, self._scan(changes).where(folders & wanted), n_loads)
 
     def _apply(self, start: DataFrame, changes: DataFrame, n_loads: int) -> DataFrame:
         return start.unionByName(changes.select(self.columns))

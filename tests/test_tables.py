@@ -77,6 +77,31 @@ def test_compaction_frees_the_table_from_its_base_and_deletes_nothing(spark, key
     ]
 
 
+def test_compacting_changes_leaves_untouched_weeks_alone(spark, tmp_path):
+    def weeks(*pairs: tuple[int, int]):
+        return table(spark, DATED, [(key, NOW + timedelta(weeks=week)) for key, week in pairs])
+
+    def weeks_rewritten() -> int:
+        before = files_below(tmp_path)
+        log.compact_changes()
+        return len({path.parent for path in files_below(tmp_path) - before if "week=" in str(path)})
+
+    log = KeyedTable(spark, tmp_path, DATED, ["k"], split=DateSplit("at"))
+    log.replace(weeks((1, 0), (2, 1), (3, 2)))
+    log.upsert(weeks((4, 1), (5, 3)), remove=weeks((2, 1), (3, 2)))
+    assert weeks_rewritten() == 1
+    assert values(log.read(), "k") == [1, 4, 5]
+    assert weeks_rewritten() == 0
+
+    log.upsert(weeks((6, 1)))
+    assert weeks_rewritten() == 1
+    assert values(log.read(), "k") == [1, 4, 5, 6]
+    assert values(log.read_near(weeks((0, 1))), "k") == [4, 6]
+    in_use = {path.partition("/week=")[0].rpartition("/")[2] for path in log.read().inputFiles()}
+    unused = {folder.rpartition("/")[2] for folder in log.unused_folders()}
+    assert len(in_use) == 3 and unused and in_use.isdisjoint(unused)
+
+
 def test_exchange_writes_only_the_difference(spark, keyed, rows, tmp_path):
     keyed.exchange(old=rows(a=1, b=2), new=rows(b=2, c=3))
     assert values(keyed.read()) == [("b", 2), ("c", 3)]
