@@ -17,9 +17,10 @@ from closecall.functions.times import (
     time_then_id,
 )
 from closecall.horizons import LOOKBACK_MINUTES, PERIODS
-from closecall.operators.merge import present_in
 from closecall.operators.ordered import SLICE, sum_before, with_rank, with_running
-from closecall.sources.pages import answered_requests, landed_bars, requested_ticker
+from closecall.session import cut_lineage
+from closecall.sources.page_index import candle_page_summaries
+from closecall.sources.pages import requested_ticker
 
 # Markets per batch, and the most tickers and bars that the exchange allows for one request.
 BATCH_SIZE = 26
@@ -39,17 +40,25 @@ def pending_markets(markets: DataFrame) -> DataFrame:
     return unsynced_markets(markets).where(F.isnotnull("close_time"))
 
 
-def fully_answered(requests: DataFrame) -> DataFrame:
-    """The tickers that occur in `requests` with every bar period."""
+def fully_answered(requests: DataFrame, *aggregates: Column) -> DataFrame:
+    """The tickers that occur in `requests` with every bar period, and their `aggregates`."""
     has_every_period = all_of(*[F.bool_or(F.col("period_interval") == p) for p in PERIODS])
-    answered = requests.groupBy("ticker").agg(has_every_period.alias("is_complete"))
-    return answered.where("is_complete").select("ticker")
+    answered = requests.groupBy("ticker").agg(has_every_period.alias("is_complete"), *aggregates)
+    return answered.where("is_complete").drop("is_complete")
 
 
-def ready_markets(markets: DataFrame, decoded_pages: DataFrame) -> DataFrame:
-    """Pending markets for which a sound response, even an empty one, has landed in every period."""
-    answered = fully_answered(answered_requests(decoded_pages))
-    return present_in(pending_markets(markets), answered, ["ticker"])
+def answered_tickers(summaries: DataFrame) -> DataFrame:
+    """From page summaries: the tickers answered in every period, with their landed `n_bars`."""
+    requested = "struct(ticker AS ticker, period_interval, 0 AS n_bars)"
+    present = "struct(entry.ticker AS ticker, int(NULL) AS period_interval, entry.n_bars AS n_bars)"
+    both = f"transform(answered, ticker -> {requested}), transform(entries, entry -> {present})"
+    mentions = F.flatten(F.array_compact(F.expr(f"array({both})")))
+    return fully_answered(summaries.select(F.inline(mentions)), F.sum("n_bars").alias("n_bars"))
+
+
+def ready_markets(markets: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Pending markets with a sound response, even an empty one, in every period; adds `n_bars`."""
+    return pending_markets(markets).join(answered_tickers(summaries), "ticker")
 
 
 def in_batches(markets: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
@@ -163,9 +172,7 @@ def progress(
     markets: DataFrame, decoded_pages: DataFrame, batch_size: int = BATCH_SIZE
 ) -> DataFrame:
     """Per batch of pending markets: how many are ready, the bars offered, and running totals."""
-    n_bars = landed_bars(decoded_pages).groupBy("ticker").agg(F.count("*").alias("n_bars"))
-    answered = fully_answered(answered_requests(decoded_pages))
-    ready = answered.join(n_bars, "ticker", "left").fillna(0, ["n_bars"])
+    ready = answered_tickers(candle_page_summaries(decoded_pages))
     batches = (
         in_batches(pending_markets(markets), batch_size)
         .join(ready, "ticker", "left")
@@ -178,7 +185,7 @@ def progress(
         )
     )
     running = with_running(
-        batches.withColumn(SLICE, floor_div(F.col("batch_no"), _BATCHES_PER_SLICE)),
+        cut_lineage(batches).withColumn(SLICE, floor_div(F.col("batch_no"), _BATCHES_PER_SLICE)),
         key=[],
         order=["batch_no"],
         synced_before=sum_before(F.col("n_synced")),

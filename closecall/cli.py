@@ -18,15 +18,7 @@ from closecall.sources.inputs import FORMATS, Inputs
 from closecall.sources.store import Store
 from closecall.streaming.launch import STREAM_JOBS
 
-_COMMAND_OPTIONS = (
-    "since",
-    "landed_since",
-    "by",
-    "categories",
-    "min_volume",
-    "min_open_interest",
-    "matching",
-)
+_COMMAND_OPTIONS = ("since", "by", "categories", "min_volume", "min_open_interest", "matching")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -40,7 +32,6 @@ def _parser() -> argparse.ArgumentParser:
 
     clock = argparse.ArgumentParser(add_help=False)
     clock.add_argument("--now", type=utc, help="run time in ISO-8601 (default: the present)")
-    clock.add_argument("--landed-since", type=utc, help="skip pages fetched before this time")
 
     since = argparse.ArgumentParser(add_help=False)
     since.add_argument("--since", type=utc, help="take settlements from this time on")

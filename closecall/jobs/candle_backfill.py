@@ -2,21 +2,27 @@
 
 The marks are the job's only state and are written last. After a stop the same markets are ready
 again, and their bars are not doubled because only absent ones are added.
+
+A run decodes the pages that are new, and of the others only those with bars of a ready market.
 """
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from closecall.analytics.backfill import ready_markets
 from closecall.functions.times import instant
 from closecall.operators.integrity import require_valid
 from closecall.operators.joins import broadcast_if_small
 from closecall.operators.merge import absent_from, earliest_per_key, present_in
+from closecall.operators.totals import totals
 from closecall.schemas import CANDLE_PAGES, CANDLESTICKS
 from closecall.session import cached
+from closecall.sources.page_index import candle_page_summaries, pages_to_decode, pages_with_ids
 from closecall.sources.pages import decode_candle_pages, landed_bars
 from closecall.sources.store import Store
 
@@ -38,21 +44,27 @@ class Backfill:
 
 
 def insert_bars(
-    store: Store, offered: DataFrame, tickers: DataFrame, order: tuple[str, ...] = FETCH_ORDER
+    store: Store,
+    offered: DataFrame,
+    tickers: DataFrame,
+    order: tuple[str, ...] = FETCH_ORDER,
+    before_write: Callable[[DataFrame], None] | None = None,
 ) -> int:
     """Check and append the offered bars that the store lacks; return their number.
 
     `tickers` are the stored markets that the bars belong to. Only those markets' stored bars from
     the same weeks take part in the comparison, so the bar table as a whole is not shuffled.
+    `before_write` is shown the checked bars, with their places in the landed pages.
     """
-    stored = present_in(store.candles.read_near(offered), tickers, ["ticker"])
-    first_copies = earliest_per_key(offered, CANDLESTICKS.key, order)
-    absent = absent_from(first_copies, stored, CANDLESTICKS.key).select(CANDLESTICKS.columns)
-    with cached(absent) as bars:
-        n_bars = bars.count()
-        if n_bars:
-            require_valid(bars, CANDLESTICKS, markets=store.markets.read())
-            store.candles.append(bars)
+    with cached(offered):
+        stored = present_in(store.candles.read_near(offered), tickers, ["ticker"])
+        absent = absent_from(offered, stored, CANDLESTICKS.key)
+        with cached(earliest_per_key(absent, CANDLESTICKS.key, order)) as bars:
+            n_bars = require_valid(bars, CANDLESTICKS, markets=store.markets.read())
+            if n_bars:
+                if before_write:
+                    before_write(bars)
+                store.candles.append(bars)
     return n_bars
 
 
@@ -61,6 +73,11 @@ def mark_synced(store: Store, markets: DataFrame, now: datetime) -> None:
     store.markets.upsert(markets.withColumn("candles_synced_at", instant(now)))
 
 
+def _with_bars_of(summaries: DataFrame, tickers: DataFrame) -> DataFrame:
+    entries = summaries.select("page_id", F.inline("entries")).where(F.col("n_bars") > 0)
+    return present_in(entries, tickers, ["ticker"]).select("page_id").distinct()
+
+
 def backfill_candles(store: Store, pages: DataFrame, now: datetime, mark: bool = True) -> Backfill:
     """Run the backfill. With `mark` off the bars are stored but their markets stay pending.
 
@@ -68,17 +85,28 @@ def backfill_candles(store: Store, pages: DataFrame, now: datetime, mark: bool =
     others. A run without work writes nothing.
     """
     store.create_missing()
-    n_offered = n_written = 0
-    with (
-        cached(decode_candle_pages(pages)) as decoded,
-        cached(ready_markets(store.markets.read(), decoded)) as ready,
-    ):
-        n_quarantined = store.set_aside(CANDLE_PAGES, decoded)
-        n_ready = ready.count()
+    index = store.candle_page_index
+    has_history, earlier = index.exists(), index.read()
+    fresh = decode_candle_pages(pages_to_decode(pages, index))
+    summaries = candle_page_summaries(fresh)
+    ready = ready_markets(store.markets.read(), earlier.unionByName(summaries))
+    n_written = 0
+    with cached(fresh), cached(ready):
+        rejects = store.new_rejects(CANDLE_PAGES, fresh)
+        counts = totals(rejects, fresh, ready, (ready, "n_bars"))
+        n_quarantined, n_fresh, n_ready, n_offered = counts
+        # A summarised page may never be decoded again, so its rejection is recorded first.
+        if n_quarantined:
+            store.quarantine.append(rejects)
+        if n_fresh:
+            index.append(summaries)
         if n_ready:
             tickers = broadcast_if_small(ready.select("ticker"), n_ready)
+            decoded = fresh
+            if has_history:
+                needed = pages_with_ids(pages, _with_bars_of(earlier, tickers))
+                decoded = fresh.unionByName(decode_candle_pages(needed))
             offered = present_in(landed_bars(decoded), tickers, ["ticker"])
-            n_offered = offered.count()
             n_written = insert_bars(store, offered, tickers)
             if mark:
                 mark_synced(store, ready, now)

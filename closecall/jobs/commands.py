@@ -6,7 +6,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from closecall.analytics.accuracy import accuracy_report
-from closecall.functions.conditions import during
 from closecall.jobs.candle_backfill import Backfill, backfill_candles
 from closecall.jobs.market_sync import MarketSync, sync_markets
 from closecall.sources.inputs import Inputs
@@ -28,24 +27,20 @@ def run_command(
     landing: Inputs | None,
     now: datetime,
     since: datetime | None = None,
-    landed_since: datetime | None = None,
     **report_options,
 ) -> list[Outcome]:
     """Run one command, or `all`, and return what each step reports.
 
     The steps share nothing but the store's tables, so it makes no difference whether they run in
-    one process or in three. `since` overrides the market sync's checkpoint. `landed_since` skips
-    older pages in the file scan, so that a routine run need not parse all history again; a market
-    then becomes ready only if all three of its responses are that new.
+    one process or in three. `since` overrides the market sync's checkpoint.
     `report_options` go to `accuracy_report`.
     """
     if command not in COMMANDS:
         usage = "".join(f"\n  {name:<14}{purpose}" for name, purpose in COMMANDS.items())
         raise ValueError(f"unknown command {command!r}; usage:{usage}")
-    is_new = during("fetched_at", landed_since)
     steps: dict[str, Callable[[], Outcome]] = {
-        "sync-markets": lambda: sync_markets(store, landing.market_pages.where(is_new), now, since),
-        "sync-candles": lambda: backfill_candles(store, landing.candle_pages.where(is_new), now),
+        "sync-markets": lambda: sync_markets(store, landing.market_pages, now, since),
+        "sync-candles": lambda: backfill_candles(store, landing.candle_pages, now),
         "brier-score": lambda: accuracy_report(
             store.markets.read(), store.candles.read(), **report_options
         ),

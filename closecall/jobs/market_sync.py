@@ -2,6 +2,8 @@
 
 The checkpoint is written after the markets. A run that stops in between is simply repeated from
 the old bound, and upserting the same listings again changes nothing.
+
+A run decodes only the pages that are new or that hold a settlement within its reach.
 """
 
 import logging
@@ -14,11 +16,13 @@ from pyspark.sql import functions as F
 from closecall.analytics.listings import current_versions, is_offered
 from closecall.analytics.search import count_by_status
 from closecall.functions.literals import small_table
-from closecall.functions.times import from_micros, utc
+from closecall.functions.times import from_micros, instant, utc
 from closecall.operators.integrity import require_valid
 from closecall.operators.merge import upserted_rows
+from closecall.operators.totals import totals
 from closecall.schemas import EXCHANGE_MARKET_COLUMNS, MARKET_PAGES, MARKETS
 from closecall.session import cached
+from closecall.sources.page_index import market_page_summaries, pages_to_decode
 from closecall.sources.pages import scan_market_pages
 from closecall.sources.store import Store
 
@@ -90,9 +94,16 @@ def upsert_markets(store: Store, winners: DataFrame) -> int:
     """
     incoming = winners.select(*EXCHANGE_MARKET_COLUMNS)
     with cached(upserted_rows(store.markets.read(), incoming, MARKETS.key)) as changes:
-        require_valid(changes, MARKETS)
+        n_inserted = require_valid(changes, MARKETS, counted="is_new")
         store.markets.upsert(changes)
-        return changes.where("is_new").count()
+    return n_inserted
+
+
+def _listings_of_use(pages: DataFrame, bound: datetime) -> DataFrame:
+    """Rejects and offered listings. Only those settled from `bound` on keep the whole `listing`."""
+    scanned = scan_market_pages(pages).where(F.isnotnull("problem") | is_offered())
+    whole = F.when(is_offered(bound), F.struct("*")).alias("listing")
+    return scanned.select("page_id", "element_no", "fetched_at", "problem", "settlement_ts", whole)
 
 
 def load_markets(
@@ -101,11 +112,19 @@ def load_markets(
     """Everything up to and including the write of the markets, without moving the checkpoint."""
     store.create_missing()
     bound = utc(since) if since else read_checkpoint(store.metadata.read()).lower_bound(now)
-    relevant = scan_market_pages(pages).where(F.isnotnull("problem") | is_offered(bound))
-    with cached(relevant) as listings:
-        n_quarantined = store.set_aside(MARKET_PAGES, listings)
-        offered = listings.where(F.isnull("problem"))
-        n_offered = offered.count()
+    index = store.market_page_index
+    pages = pages_to_decode(pages, index, again=F.col("newest_settlement") >= instant(bound))
+    with cached(_listings_of_use(pages, bound)) as listings:
+        rejects = store.new_rejects(MARKET_PAGES, listings)
+        offered = listings.where(F.isnotnull("listing")).select("listing.*")
+        unseen = index.absent(pages.select("page_id"))
+        n_quarantined, n_offered, n_unseen = totals(rejects, offered, unseen)
+        # A summarised page may never be decoded again, so its rejects are recorded first.
+        if n_quarantined:
+            store.quarantine.append(rejects)
+        if n_unseen:
+            summaries = market_page_summaries(pages, listings.where(F.isnull("problem")))
+            index.append(index.absent(summaries))
         n_inserted = upsert_markets(store, current_versions(offered)) if n_offered else 0
     return MarketLoad(bound, n_offered, n_inserted, n_quarantined)
 

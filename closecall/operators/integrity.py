@@ -27,31 +27,38 @@ def _has_key(spec: TableSpec) -> Column:
     return all_of(*[F.isnotnull(name) for name in spec.key])
 
 
-def count_violations(
-    rows: DataFrame, spec: TableSpec, markets: DataFrame | None = None
+def _check_totals(
+    rows: DataFrame, spec: TableSpec, markets: DataFrame | None, **also_count: Column
 ) -> DataFrame:
-    """One row per check with `table_name`, `check_name` and `n_violations`, from one scan.
-
-    The primary key is broken by each row beyond the first of a key; keys with a null are left to
-    the null checks. Given `markets`, with one row per ticker, the foreign key is broken by each
-    row of another ticker.
-    """
-    null_checks = _null_checks(spec)
+    """One row with a count for each check, and for each of the conditions `also_count`."""
+    conditions = _null_checks(spec) | also_count
     per_key = rows.groupBy(*spec.key).agg(
         F.count("*").alias("_copies"),
-        *[F.count_if(is_null).alias(name) for name, is_null in null_checks.items()],
+        *[F.count_if(holds).alias(name) for name, holds in conditions.items()],
     )
-    counts = {name: F.col(name) for name in null_checks}
+    counts = {name: F.col(name) for name in conditions}
     counts[PRIMARY_KEY] = F.when(_has_key(spec), F.col("_copies") - 1)
     if markets is not None:
         known = markets.select("ticker").withColumn("_known", F.lit(True))
         per_key = per_key.join(known, "ticker", "left")
         counts[FOREIGN_KEY] = F.when(F.isnotnull("ticker") & F.isnull("_known"), F.col("_copies"))
-    totals = per_key.agg(
-        F.lit(spec.name).alias("table_name"),
-        *[F.coalesce(F.sum(count), F.lit(0)).alias(name) for name, count in counts.items()],
+    return per_key.agg(
+        *[F.coalesce(F.sum(count), F.lit(0)).alias(name) for name, count in counts.items()]
     )
-    return totals.unpivot("table_name", list(counts), "check_name", "n_violations")
+
+
+def count_violations(
+    rows: DataFrame, spec: TableSpec, markets: DataFrame | None = None
+) -> DataFrame:
+    """One row per check with `table_name`, `check_name` and `n_violations`, from one scan.
+
+    The primary key is broken by each row beyond the first of a key; keys with a null are left to
+    the null checks. Given `markets`, with one row per ticker, the foreign key is broken by each
+    row of another ticker.
+    """
+    totals = _check_totals(rows, spec, markets)
+    named = totals.withColumn("table_name", F.lit(spec.name))
+    return named.unpivot("table_name", totals.columns, "check_name", "n_violations")
 
 
 def offending_rows(
@@ -80,9 +87,16 @@ def offending_rows(
     )
 
 
-def require_valid(rows: DataFrame, spec: TableSpec, markets: DataFrame | None = None) -> None:
-    """Raise `IntegrityError` unless `rows` pass every check."""
-    broken = count_violations(rows, spec, markets).where(F.col("n_violations") > 0).collect()
-    if broken:
-        details = ", ".join(f"{check.check_name} ({check.n_violations})" for check in broken)
+def require_valid(
+    rows: DataFrame, spec: TableSpec, markets: DataFrame | None = None, counted: str = "true"
+) -> int:
+    """Raise `IntegrityError` unless `rows` pass every check.
+
+    The same scan counts the rows that meet the SQL condition `counted`, and that count is returned.
+    """
+    (totals,) = _check_totals(rows, spec, markets, _counted=F.expr(counted)).collect()
+    counts = totals.asDict()
+    n_counted = counts.pop("_counted")
+    if details := ", ".join(f"{check} ({count})" for check, count in counts.items() if count):
         raise IntegrityError(f"rows for {spec.name} break {details}")
+    return n_counted

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from closecall.schemas import CANDLESTICKS, MARKETS, SYNC_METADATA, TableSpec
 from closecall.session import cached, new_work_folder, tune
 from closecall.sources.inputs import Inputs
+from closecall.sources.page_index import CANDLE_PAGE_SUMMARY, MARKET_PAGE_SUMMARY
 from closecall.sources.pages import WHOLE_PAGE
 from closecall.sources.tables import DateSplit, KeyedTable, Table
 
@@ -13,7 +14,7 @@ _QUARANTINE = "source string, page_id bigint, element_no int, fetched_at timesta
 
 
 class Store:
-    """Markets, bars, the sync checkpoint and the quarantine.
+    """Markets, bars, the sync checkpoint, the quarantine and the summaries of landed pages.
 
     A store can continue from the tables in `base`, which it reads in place and never writes to.
     It then has to be opened with that base until it has been compacted. It keeps no state in
@@ -40,6 +41,12 @@ class Store:
         self.quarantine = Table(
             spark, f"{self.folder}/quarantine", _QUARANTINE, ("source", "page_id", "element_no")
         )
+        self.market_page_index = Table(
+            spark, f"{self.folder}/market_page_index", MARKET_PAGE_SUMMARY, ["page_id"]
+        )
+        self.candle_page_index = Table(
+            spark, f"{self.folder}/candle_page_index", CANDLE_PAGE_SUMMARY, ["page_id"]
+        )
 
     def create_missing(self) -> None:
         """Create the market, bar and checkpoint tables. Existing ones are left as they are."""
@@ -51,13 +58,14 @@ class Store:
 
     def compact(self) -> list[str]:
         """Rewrite each table as one load, and return the folders that are no longer needed."""
-        tables = (self.markets, self.candles, self.metadata, self.quarantine)
+        indexes = (self.market_page_index, self.candle_page_index)
+        tables = (self.markets, self.candles, self.metadata, self.quarantine, *indexes)
         for table in tables:
             table.compact()
         return [folder for table in tables for folder in table.unused_folders()]
 
-    def set_aside(self, source: TableSpec, scanned: DataFrame) -> int:
-        """Record the pages and elements of `scanned` that have a `problem`; count the new ones.
+    def new_rejects(self, source: TableSpec, scanned: DataFrame) -> DataFrame:
+        """Quarantine rows for the pages and elements of `scanned` whose `problem` is not on record.
 
         The quarantine points into the landed table, where the raw text stays.
         """
@@ -65,7 +73,11 @@ class Store:
         if "element_no" not in rejects.columns:
             rejects = rejects.withColumn("element_no", F.lit(WHOLE_PAGE))
         rejects = rejects.withColumnRenamed("problem", "reason").select(self.quarantine.columns)
-        with cached(self.quarantine.absent(rejects)) as unseen:
+        return self.quarantine.absent(rejects)
+
+    def set_aside(self, source: TableSpec, scanned: DataFrame) -> int:
+        """Record and count the `new_rejects`."""
+        with cached(self.new_rejects(source, scanned)) as unseen:
             n_unseen = unseen.count()
             if n_unseen:
                 self.quarantine.append(unseen)

@@ -1,7 +1,5 @@
 """The command line."""
 
-from datetime import timedelta
-
 import pytest
 
 from closecall.cli import main
@@ -28,13 +26,6 @@ def test_unknown_command_from_python_names_the_known_ones(spark, tmp_path):
         run_command(None, Store(spark, tmp_path), None, NOW)
 
 
-def test_pages_that_landed_earlier_can_be_skipped(spark, odd_tables, tmp_path):
-    store, landing = Store(spark, tmp_path), Inputs(spark, odd_tables)
-    tomorrow = NOW + timedelta(days=1)
-    (sync,) = run_command("sync-markets", store, landing, NOW, landed_since=tomorrow)
-    assert (sync.load.n_offered, sync.load.n_quarantined) == (0, 0)
-
-
 def test_commands_run_one_by_one_share_only_the_store(spark, odd_tables, tmp_path, capsys):
     def run(*words):
         main([*map(str, words), "--store", str(tmp_path / "store")], spark)

@@ -20,6 +20,8 @@ from closecall.schemas import (
     TRADES,
 )
 from closecall.sources.inputs import Inputs
+from closecall.sources.page_index import pages_with_ids
+from closecall.sources.pages import decode_pages
 from closecall.sources.store import Store
 from tests.building import (
     CLOSE,
@@ -48,6 +50,23 @@ def stop(*_args, **_options):
     raise InterruptedError
 
 
+@pytest.fixture
+def decoded_pages(monkeypatch):
+    """A function that gives the ids of the pages decoded since it was last called."""
+    page_ids = []
+
+    def observed(pages, fields):
+        page_ids.extend(values(pages, "page_id"))
+        return decode_pages(pages, fields)
+
+    def take() -> list[int]:
+        taken, page_ids[:] = sorted(page_ids), []
+        return taken
+
+    monkeypatch.setattr("closecall.sources.pages.decode_pages", observed)
+    return take
+
+
 def test_lower_bound_is_48_hours_back_at_first_and_then_overlaps_by_6():
     assert Checkpoint().lower_bound(NOW) == NOW - timedelta(hours=48)
     assert Checkpoint("3", CLOSE).lower_bound(NOW) == CLOSE - timedelta(hours=6)
@@ -96,6 +115,35 @@ def test_sync_overwrites_exchange_columns_and_keeps_local_ones(spark, store):
     assert_same(store.markets.read(), before)
 
 
+def test_a_second_sync_decodes_only_new_and_still_relevant_pages(spark, store, decoded_pages):
+    landed = [
+        market_page(1, [listing("OLD", settlement_ts=before_close(days=9))]),
+        market_page(2, [listing("A"), listing("NO_VOLUME", volume=None)]),
+        market_page(3, []),
+        market_page(4, [listing("RECENT", settlement_ts=NOW)]),
+    ]
+    assert sync_markets(store, table(spark, MARKET_PAGES, landed), NOW).load.n_offered == 2
+    assert decoded_pages() == [1, 2, 3, 4]
+
+    late = market_page(0, [listing("LATE", settlement_ts=NOW)], fetched_at=before_close(days=99))
+    pages = table(spark, MARKET_PAGES, [*landed, late])
+    load = sync_markets(store, pages, NOW).load
+    assert (load.n_offered, load.n_inserted, load.n_quarantined) == (2, 1, 0)
+    assert decoded_pages() == [0, 4]
+
+    sync_markets(store, pages, NOW, since=before_close(days=10))
+    assert decoded_pages() == [0, 1, 2, 4]
+    assert values(store.markets.read(), "ticker") == ["A", "LATE", "OLD", "RECENT"]
+    assert values(store.market_page_index.read(), "page_id") == [0, 1, 2, 3, 4]
+
+
+def test_the_scan_skips_the_pages_between_old_and_new_ones(spark, sample_tables, capsys):
+    ids = table(spark, "page_id bigint", [(2,), (9000,)])
+    pages_with_ids(Inputs(spark, sample_tables).market_pages, ids).explain("formatted")
+    pushed = capsys.readouterr().out
+    assert "LessThanOrEqual(page_id,2)" in pushed and "GreaterThanOrEqual(page_id,9000)" in pushed
+
+
 def test_sync_without_listings_creates_empty_tables_and_no_checkpoint(spark, store):
     sync_markets(store, table(spark, MARKET_PAGES, [market_page(1, None)]), NOW)
     assert all(created.exists() for created in (store.markets, store.candles, store.metadata))
@@ -156,6 +204,19 @@ def test_backfill_adds_absent_bars_of_ready_markets_once(store, candle_pages, tm
     assert files_below(tmp_path) == written
 
 
+def test_a_later_backfill_decodes_only_new_pages_and_those_of_ready_markets(
+    spark, store, candle_pages, decoded_pages
+):
+    backfill_candles(store, candle_pages, NOW)
+    assert decoded_pages() == [1, 2, 3, 4, 5]
+    retry = candle_page(0, 1440, {"WAITING": []}, fetched_at=before_close(days=99))
+    pages = candle_pages.union(table(spark, CANDLE_PAGES, [retry]))
+    assert backfill_candles(store, pages, NOW) == Backfill(1, 2, 2, 0)
+    assert decoded_pages() == [0, 1, 2]
+    assert backfill_candles(store, pages, NOW) == Backfill(0, 0, 0, 0)
+    assert decoded_pages() == []
+
+
 @pytest.mark.parametrize(("target", "write"), [("candles", "append"), ("markets", "upsert")])
 def test_stopped_backfill_resumes(spark, store, candle_pages, monkeypatch, target, write):
     monkeypatch.setattr(getattr(store, target), write, stop)
