@@ -1,9 +1,11 @@
 """The hierarchy of series, events and markets."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closecall.functions.conditions import first_label
+from closecall.functions.conditions import first_label, one_of
 
 
 def event_series(events: DataFrame) -> DataFrame:
@@ -26,6 +28,38 @@ def with_category(rows: DataFrame, categorised: DataFrame) -> DataFrame:
     return rows.join(categorised.select("ticker", "category"), "ticker", "left")
 
 
+def event_records(events: DataFrame, keys: str | Collection[str] | None = None) -> DataFrame:
+    """The whole record of each of the given events, or of all, once."""
+    return events.where(one_of("event_ticker", keys)).distinct()
+
+
+def series_records(series: DataFrame, keys: str | Collection[str] | None = None) -> DataFrame:
+    """The whole record of each of the given series, or of all."""
+    return series.where(one_of("series_ticker", keys))
+
+
+def catalogue_records(keys: DataFrame, events: DataFrame, series: DataFrame) -> DataFrame:
+    """For each distinct `event_ticker` in `keys`, the whole event and the whole of its series.
+
+    `event_found` and `series_found` say which was reached. The columns of the other are null.
+    """
+
+    def flagged(records: DataFrame, name: str) -> DataFrame:
+        renamed = records.withColumnRenamed("title", f"{name}_title")
+        return renamed.select(F.lit(True).alias(f"{name}_found"), "*")
+
+    event = flagged(event_records(events), "event")
+    topic = flagged(series_records(series), "series")
+    return (
+        keys.select("event_ticker")
+        .distinct()
+        .join(event, "event_ticker", "left")
+        .join(topic, "series_ticker", "left")
+        .fillna(False, ["event_found", "series_found"])
+        .select(*dict.fromkeys(["event_ticker", *event.columns, *topic.columns]))
+    )
+
+
 def look_up(
     tickers: DataFrame, markets: DataFrame, events: DataFrame, series: DataFrame
 ) -> DataFrame:

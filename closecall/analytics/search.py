@@ -1,10 +1,11 @@
 """Searches over markets, events, series, trades and bars.
 
-Every filter is optional, time bounds are inclusive and text matches exactly. For a limit and a
-cursor, pass a result to `closecall.operators.paging.page_after`.
+Every filter is optional, time bounds are inclusive and text matches exactly. A `limit` and a
+`cursor` page through a result by its key: the cursor is the key of the last row seen.
 """
 
 from collections.abc import Collection
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,21 +14,22 @@ from closecall.analytics.catalogue import event_series
 from closecall.functions.conditions import Moment, all_of, during, one_of
 from closecall.functions.literals import typed_literal
 from closecall.functions.times import instant
-from closecall.operators.joins import for_skewed_join
 from closecall.operators.merge import latest_per_key, present_in
+from closecall.operators.paging import page_after
 
 # A market goes from `settled` to `finalized`; a search for settled markets means both.
 SETTLED_STATUSES = ("settled", "finalized")
 
-# Keeps a row of nested markets to some tens of megabytes.
-MARKETS_PER_EVENT_ROW = 500_000
-
 
 def has_status(status: str | None) -> Column:
     """The status filter of a search."""
     return one_of("status", SETTLED_STATUSES if status == "settled" else status)
 
 
+def _page_by(rows: DataFrame, key: str, cursor: str | None, limit: int | None) -> DataFrame:
+    return page_after(rows, [key], None if cursor is None else [cursor], limit)
+
+
 def search_markets(
     markets: DataFrame,
     events: DataFrame | None = None,
@@ -44,6 +46,8 @@ def search_markets(
     closed_to: Moment | None = None,
     settled_from: Moment | None = None,
     settled_to: Moment | None = None,
+    limit: int | None = None,
+    cursor: str | None = None,
 ) -> DataFrame:
     """The markets, stored or landed, that pass all given filters.
 
@@ -68,7 +72,7 @@ def search_markets(
             raise ValueError("a search by series needs the events table")
         in_series = events.where(F.col("series_ticker") == series_ticker)
         found = present_in(found, in_series, ["event_ticker"])
-    return found
+    return _page_by(found, "ticker", cursor, limit)
 
 
 def search_trades(
@@ -76,10 +80,14 @@ def search_trades(
     ticker: str | None = None,
     start: Moment | None = None,
     end: Moment | None = None,
+    *,
+    limit: int | None = None,
+    cursor: tuple[datetime, int] | None = None,
 ) -> DataFrame:
-    """Each matching trade once, valid or not."""
+    """Each matching trade once, valid or not. Pages follow `ts` and then `trade_id`."""
     found = trades.where(one_of("ticker", ticker) & during("ts", start, end))
-    return found.select("trade_id", "ticker", "ts", "price", "qty", "taker_side").distinct()
+    found = found.select("trade_id", "ticker", "ts", "price", "qty", "taker_side").distinct()
+    return page_after(found, ["ts", "trade_id"], cursor, limit)
 
 
 def search_candles(
@@ -118,6 +126,8 @@ def search_events(
     closed_from: Moment | None = None,
     with_milestones: bool = False,
     with_markets: bool = False,
+    limit: int | None = None,
+    cursor: str | None = None,
 ) -> DataFrame:
     """Each matching event once. One of its markets must meet both `status` and `closed_from`.
 
@@ -129,29 +139,24 @@ def search_events(
     if status is not None or closed_from is not None:
         qualifying = search_markets(markets, status=status, closed_from=closed_from)
         found = present_in(found, qualifying.select("event_ticker").distinct(), ["event_ticker"])
+    found = _page_by(found, "event_ticker", cursor, limit)
     if not with_markets:
         return found
+    members = nest_markets(present_in(markets, found, ["event_ticker"]))
     nested = F.coalesce("nested_markets", F.array())
-    return found.join(nest_markets(markets), "event_ticker", "left").select(
+    return found.join(members, "event_ticker", "left").select(
         *columns, F.size(nested).alias("n_markets"), nested.alias("nested_markets")
     )
 
 
-def nest_markets(markets: DataFrame, per_row: int = MARKETS_PER_EVENT_ROW) -> DataFrame:
-    """`event_ticker` and its `nested_markets`, ordered by ticker.
+def nest_markets(markets: DataFrame) -> DataFrame:
+    """One row per `event_ticker`, with all of its `nested_markets` ordered by ticker.
 
-    Events are counted first. One with more markets than a row can safely hold is spread over
-    several rows of about `per_row` markets, so no market is lost and no task builds a huge list.
+    To read an event too large for one row, page through `search_markets` instead.
     """
-    sizes = markets.groupBy("event_ticker").agg(F.ceil(F.count("*") / per_row).alias("n_rows"))
-    oversized = for_skewed_join(sizes.where(F.col("n_rows") > 1))
     member = F.struct("ticker", "status", "result", "volume")
-    return (
-        markets.join(oversized, "event_ticker", "left")
-        .groupBy("event_ticker", F.pmod(F.xxhash64("ticker"), "n_rows"))
-        .agg(F.sort_array(F.collect_list(member)).alias("nested_markets"))
-        .select("event_ticker", "nested_markets")
-    )
+    members = F.sort_array(F.collect_list(member))
+    return markets.groupBy("event_ticker").agg(members.alias("nested_markets"))
 
 
 def search_series(

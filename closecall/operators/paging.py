@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import datetime
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closecall.functions.times import floor_div, instant
@@ -46,3 +46,16 @@ def page_index(rows: DataFrame, order: Sequence[str], page_size: int = PAGE_SIZE
         *[F.min_by(name, "_rank").alias(f"first_{name}") for name in order],
         *[F.when(has_next, F.max_by(name, "_rank")).alias(f"cursor_{name}") for name in order],
     )
+
+
+def with_pages(rows: DataFrame, key: str, page_size: int = PAGE_SIZE) -> DataFrame:
+    """The rows of all pages at once, each with its `page_no` and its page's `next_cursor`.
+
+    That cursor is the page's last `key`, and null on the last page.
+    """
+    ranked = with_rank(rows, [key], "_rank")
+    page = Window.partitionBy("page_no")
+    has_next = F.col("page_no") * page_size < F.col("n_ranked")
+    return ranked.withColumn("page_no", floor_div(F.col("_rank") - 1, page_size) + 1).select(
+        "page_no", *rows.columns, F.when(has_next, F.max(key).over(page)).alias("next_cursor")
+    )

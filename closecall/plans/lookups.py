@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closecall.analytics import search
-from closecall.analytics.catalogue import look_up
+from closecall.analytics.catalogue import catalogue_records, look_up
+from closecall.analytics.listings import current_versions
 from closecall.functions.conditions import Moment, during
-from closecall.operators.paging import PAGE_SIZE, page_index
+from closecall.operators.paging import PAGE_SIZE, page_index, with_pages
+from closecall.session import cut_lineage
 from closecall.sources.inputs import Inputs
+from closecall.sources.pages import scan_market_pages
 
 # Named sets of filters for `search_markets`.
 MARKET_SEARCHES = {
@@ -31,6 +34,12 @@ MARKET_SEARCHES = {
     },
 }
 
+LANDED_SEARCHES = {
+    "only": {"is_mve": True, "limit": 100},
+    "exclude": {"is_mve": False, "status": "settled", "limit": 1000},
+    "resumed": {"cursor": "COUNCIL-25JUN14-CHAIR", "limit": 100},
+}
+
 
 def list_markets(
     spark: SparkSession, data_dir: str, searches: Mapping[str, Mapping[str, Any]] = MARKET_SEARCHES
@@ -48,6 +57,22 @@ def list_markets(
     return reduce(DataFrame.unionByName, answers)
 
 
+def landed_market_search(
+    spark: SparkSession, data_dir: str, searches: Mapping[str, Mapping[str, Any]] = LANDED_SEARCHES
+) -> DataFrame:
+    """Every result page of several named searches over the current landed listings."""
+    listings = scan_market_pages(Inputs(spark, data_dir).market_pages).where(F.isnotnull("ticker"))
+    current = cut_lineage(current_versions(listings))
+    shown = ["ticker", "event_ticker", "status", "result", "volume", "is_mve"]
+
+    def all_pages(name: str, limit: int = PAGE_SIZE, **filters: Any) -> DataFrame:
+        found = search.search_markets(current, **filters).select(shown)
+        return with_pages(found, "ticker", limit).select(F.lit(name).alias("search_name"), "*")
+
+    answers = [all_pages(name, **arguments) for name, arguments in searches.items()]
+    return reduce(DataFrame.unionByName, answers)
+
+
 def list_trades(
     spark: SparkSession,
     data_dir: str,
@@ -113,3 +138,9 @@ def ticker_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market, event and series of every traded ticker, and which is still to be fetched."""
     inputs = Inputs(spark, data_dir)
     return look_up(inputs.trades, inputs.markets, inputs.events, inputs.series)
+
+
+def catalogue_record_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole event record and the whole series record behind the stored markets."""
+    inputs = Inputs(spark, data_dir)
+    return catalogue_records(inputs.markets, inputs.events, inputs.series)

@@ -1,5 +1,7 @@
 """The results of the example searches, in DuckDB's SQL."""
 
+from closecall.plans.shared_sql import IS_LATEST_LISTING, LISTINGS
+
 LIST_MARKETS = """
 SELECT * FROM (
     SELECT unnest([
@@ -82,3 +84,31 @@ LEFT JOIN markets m ON m.ticker = t.ticker
 LEFT JOIN (SELECT DISTINCT * FROM market_events) e ON e.event_ticker = m.event_ticker
 LEFT JOIN market_series s ON s.series_ticker = e.series_ticker
 """
+
+LANDED_MARKET_SEARCH = f"""
+WITH {LISTINGS},
+winners AS (SELECT * FROM listings WHERE ticker IS NOT NULL QUALIFY {IS_LATEST_LISTING}),
+matches AS (
+    SELECT 'only' AS search_name, 100 AS size, * FROM winners WHERE is_mve
+    UNION ALL
+    SELECT 'exclude', 1000, * FROM winners WHERE NOT is_mve AND status IN ('settled', 'finalized')
+    UNION ALL
+    SELECT 'resumed', 100, * FROM winners WHERE ticker > 'COUNCIL-25JUN14-CHAIR'),
+paged AS (
+    SELECT *, (row_number() OVER search - 1) // size + 1 AS page_no
+    FROM matches WINDOW search AS (PARTITION BY search_name ORDER BY ticker))
+SELECT search_name, page_no, ticker, event_ticker, status, result, volume, is_mve,
+       CASE WHEN page_no < max(page_no) OVER (PARTITION BY search_name)
+            THEN max(ticker) OVER (PARTITION BY search_name, page_no) END AS next_cursor
+FROM paged
+"""
+
+CATALOGUE_RECORD_LOOKUP = """
+SELECT m.event_ticker, e.event_ticker IS NOT NULL AS event_found, e.series_ticker,
+       e.title AS event_title, e.mutually_exclusive, e.created_time, e.milestones,
+       s.series_ticker IS NOT NULL AS series_found, s.title AS series_title, s.category,
+       s.frequency, s.tags, s.product_metadata
+FROM (SELECT DISTINCT event_ticker FROM markets) m
+LEFT JOIN (SELECT DISTINCT * FROM market_events) e ON e.event_ticker = m.event_ticker
+LEFT JOIN market_series s ON s.series_ticker = e.series_ticker
+"""

@@ -92,6 +92,14 @@ def frame(frame_id: int, ts: datetime, seq: int | None = None, connection: int =
     return {"frame_id": frame_id, "connection_id": connection, "received_at": ts, "message": text}
 
 
+def snapshot(
+    snapshot_id: int, at: datetime, yes: Sequence | None = (), no: Sequence | None = ()
+) -> dict:
+    """An order book whose sides are lists of price and quantity."""
+    sides = {"yes_bids": yes, "no_bids": no}
+    return {"snapshot_id": snapshot_id, "ticker": "A", "captured_at": at} | sides
+
+
 def table(spark: SparkSession, layout: TableSpec | str, rows: Iterable[dict | tuple]) -> DataFrame:
     """Dictionaries or tuples as a DataFrame of a declared table, or of columns given as text."""
     schema = layout.schema if isinstance(layout, TableSpec) else StructType.fromDDL(layout)

@@ -15,6 +15,8 @@ from closecall.plans import named_plans
 
 def sample_folder(name: str) -> str:
     """One of the folders of sample tables below `TEST_DATA_DIR`."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from closecall.session import build_session
 from tests.building import land
@@ -47,6 +47,19 @@ def several_partitions(configure) -> None:
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
+@pytest.fixture
+def run_plan(spark, tmp_path_factory) -> Callable[..., DataFrame]:
+    """Run a plan on a new folder that holds the rows given for each table name."""
+
+    def run(plan: Callable, **tables: list[dict]) -> DataFrame:
+        folder, specs = tmp_path_factory.mktemp("tables"), {spec.name: spec for spec in SPECS}
+        for name, rows in tables.items():
+            land(folder, specs[name], rows)
+        return plan(spark, str(folder))
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def exchange() -> OddExchange:
     return OddExchange(seed=1)

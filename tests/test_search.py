@@ -1,13 +1,16 @@
 """The optional filters and parts of searches, and the planning of bar requests."""
 
 from datetime import timedelta
-from itertools import product
+from itertools import groupby, product
 
 import pytest
 
 from closecall.analytics import search
 from closecall.analytics.backfill import plan_bounded_requests, plan_requests
+from closecall.analytics.catalogue import event_records, series_records
 from closecall.horizons import LOOKBACK_MINUTES
+from closecall.operators.paging import with_pages
+from closecall.plans import lookups
 from closecall.schemas import CANDLESTICKS, MARKET_EVENTS, MARKET_SERIES, MARKETS, TRADES
 from tests.building import CLOSE, NOW, bar, before_close, market, table, trade, values
 
@@ -65,12 +68,54 @@ def test_an_event_without_markets_nests_an_empty_list(markets, events):
     assert values(nested, "n_markets", "nested_markets") == [(0, [])]
 
 
-def test_an_oversized_event_is_spread_over_rows_and_stays_whole(spark):
-    tickers = [f"M{n:03d}" for n in range(100)]
-    rows = [*map(market, tickers), market("SMALL", event_ticker="F")]
-    *large, small = sorted(search.nest_markets(table(spark, MARKETS, rows), per_row=30).collect())
-    assert (len(large), len(small.nested_markets)) == (4, 1)
-    assert sorted(member.ticker for row in large for member in row.nested_markets) == tickers
+def test_a_very_large_event_stays_one_ordered_row(spark):
+    columns = [f"string(id) AS {name}" for name in ("ticker", "status", "result", "volume")]
+    markets = spark.range(600_000).selectExpr("'E' AS event_ticker", *columns)
+    nested = search.nest_markets(markets).selectExpr(
+        "size(nested_markets)", "nested_markets.ticker = sort_array(nested_markets.ticker)"
+    )
+    assert values(nested) == [(600_000, True)]
+
+
+@pytest.mark.parametrize("limit", [1, 2, 3])
+def test_each_cursor_fetches_exactly_the_next_page_of_markets(markets, limit):
+    paged = values(with_pages(markets, "ticker", limit), "page_no", "next_cursor", "ticker")
+    cursor = None
+    for (_, next_cursor), page in groupby(paged, key=lambda row: row[:2]):
+        found = search.search_markets(markets, limit=limit, cursor=cursor)
+        assert values(found, "ticker") == [ticker for *_, ticker in page]
+        cursor = next_cursor
+    assert ([ticker for *_, ticker in paged], cursor) == (list("ABC"), None)
+
+
+def test_following_cursors_returns_every_event_and_trade_once(spark, markets, events):
+    def event_page(cursor):
+        found = search.search_events(events, markets, with_markets=True, limit=2, cursor=cursor)
+        return values(found, "event_ticker", "n_markets")
+
+    assert list(map(event_page, (None, "F", "G"))) == [[("E", 2), ("F", 1)], [("G", 0)], []]
+
+    trades = table(spark, TRADES, [trade(1, NOW), *[trade(n, CLOSE) for n in (2, 2, 3, 4)]])
+    cursors = (None, (CLOSE, 3), (NOW, 1))
+    pages = [search.search_trades(trades, limit=2, cursor=cursor) for cursor in cursors]
+    assert [values(page, "trade_id") for page in pages] == [[2, 3], [1, 4], []]
+
+
+def test_records_are_fetched_whole(spark, run_plan):
+    event = ("E", "S", " Title ", True, CLOSE, ["b", None, "b"])
+    series = ("S", "Topic", "Sports ", "daily", [], "{}")
+    events = [event, event, ("F", "s", None, None, None, None)]
+    assert values(event_records(table(spark, MARKET_EVENTS, events), "E")) == [event]
+    assert values(series_records(table(spark, MARKET_SERIES, [series]), ["S", "T"])) == [series]
+
+    markets = [market(str(n), event_ticker=name) for n, name in enumerate("EEFG")]
+    catalogue = {"market_events": events, "market_series": [series]}
+    found = run_plan(lookups.catalogue_record_lookup, markets=markets, **catalogue)
+    assert values(found) == [
+        ("E", True, *event[1:], True, *series[1:]),
+        ("F", True, "s", *[None] * 4, False, *[None] * 5),
+        ("G", False, *[None] * 5, False, *[None] * 5),
+    ]
 
 
 def test_series_filters_are_optional(spark):
