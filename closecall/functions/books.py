@@ -35,6 +35,18 @@ def depth_at(levels: Column, price: Column) -> Column:
     return depth(F.filter(levels, lambda level: level["price"] == price))
 
 
+def ladder(levels: Column) -> Column:
+    """One level per price, highest first, with the sizes of a price that is listed twice added."""
+
+    def merged(price: Column) -> Column:
+        return F.struct(price.alias("price"), depth_at(levels, price).alias("qty"))
+
+    prices = F.array_distinct(levels["price"])
+    has_repeats = F.size(prices) < F.size(levels)
+    distinct = F.when(has_repeats, F.transform(prices, merged)).otherwise(levels)
+    return F.sort_array(distinct, asc=False)
+
+
 def buy_against(levels: Column, order_qty: Column) -> Column:
     """Fill an order from the other side's bids, cheapest first.
 

@@ -9,6 +9,7 @@ from closecall.plans.sync import RUN_TIME
 from closecall.session import new_work_folder
 from closecall.sources.inputs import Inputs
 from closecall.sources.store import work_store
+from closecall.streaming.books import BookArchive
 from closecall.streaming.feed import FeedArchive, FeedGaps, LatestQuotes, LiveAccuracy, PriceJumps
 from closecall.streaming.pages import CandleStream, MarketStream
 from closecall.streaming.tape import CategoryVolume, MinuteBars, QuotedTrades, TradingBursts
@@ -33,6 +34,11 @@ def ticker_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return FeedArchive(spark, new_work_folder(spark, "stream")).catch_up(Inputs(spark, data_dir))
 
 
+def orderbook_snapshot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid price levels of one book per market and moment, kept current from the snapshots."""
+    return BookArchive(spark, new_work_folder(spark, "stream")).catch_up(Inputs(spark, data_dir))
+
+
 def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every market's current price and quotes on the live feed."""
     return LatestQuotes(spark, new_work_folder(spark, "stream")).catch_up(Inputs(spark, data_dir))

@@ -2,6 +2,7 @@
 
 from closecall.plans.shared_sql import (
     BAR_COLUMNS,
+    BOOKS,
     CATEGORIES,
     FRAMES,
     HORIZONS,
@@ -117,3 +118,14 @@ matches AS (
 SELECT trade_id, ticker, ts, price, quote_time, yes_bid, yes_ask
 FROM tape LEFT JOIN matches USING (trade_id)
 """
+
+ORDERBOOK_SNAPSHOT_INGEST = f"""
+WITH {BOOKS},
+winners AS (
+    SELECT ticker, captured_at, max(snapshot_id) AS snapshot_id
+    FROM orderbook_snapshots GROUP BY ALL)
+SELECT ticker, captured_at, snapshot_id, side, price, sum(qty)::BIGINT AS qty,
+       (row_number() OVER (PARTITION BY snapshot_id, side ORDER BY price DESC))::INT AS level_no
+FROM winners JOIN levels USING (snapshot_id)
+GROUP BY ticker, captured_at, snapshot_id, side, price
+"""

@@ -10,7 +10,7 @@ and happens once, and the table that says what has been seen is written last.
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from typing import ClassVar, TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -58,8 +58,8 @@ class StreamJob(ABC):
     ) -> StreamingQuery:
         """Run a micro-batch `every` interval, such as `1 minute`, or else until caught up.
 
-        Each batch adds a folder to each table. A job that runs for long should therefore rewrite
-        its tables now and then, after `compact_every` batches.
+        Each batch adds a folder to each table. A job that runs for long should therefore merge
+        them after `compact_every` batches. Weeks that have not changed are left alone.
         """
 
         def write(batch: DataFrame, batch_id: int) -> None:
@@ -68,7 +68,7 @@ class StreamJob(ABC):
             self.process(batch, f"{query_id}-{batch_id}")
             if compact_every and (batch_id + 1) % compact_every == 0:
                 for table in self.tables:
-                    table.compact()
+                    table.compact_changes()
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
@@ -111,7 +111,9 @@ def unseen(batch: DataFrame, ledger: Table) -> DataFrame:
 @contextmanager
 def first_arrivals(batch: DataFrame, ledger: Table, label: str) -> Iterator[DataFrame]:
     """Yield the `unseen` rows, and enter them in `ledger` if the block succeeds."""
-    with cached(unseen(batch, ledger)) as fresh:
+    # A ledger that has rows reads the batch once more, to find the weeks that it touches.
+    reused = cached(batch) if ledger.exists() else nullcontext()
+    with reused, cached(unseen(batch, ledger)) as fresh:
         yield fresh
         ledger.append(fresh, label)
 

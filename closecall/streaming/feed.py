@@ -4,14 +4,15 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from closecall.analytics.accuracy import score
 from closecall.analytics.forecasts import with_outcome
 from closecall.functions.literals import each_value
+from closecall.functions.prices import mean_error, miss
 from closecall.functions.times import SECOND, elapsed, floor_div
 from closecall.horizons import HORIZON_MINUTES
 from closecall.operators.asof import Probe, matches_before_close, one_row_per_match
-from closecall.operators.merge import absent_from, latest_per_key, present_in
+from closecall.operators.merge import absent_from, combine, latest_per_key, present_in
 from closecall.operators.ordered import in_even_slices, max_before, with_running
 from closecall.operators.ranges import HIGHEST, LOWEST, remove_numbers
 from closecall.schemas import TICKER_FEED
@@ -46,14 +47,16 @@ class FeedArchive(StreamJob):
         self.frames = self._open(Table, "frames", columns, ["frame_id"], by_week_of="received_at")
 
     def prepare(self, frames: DataFrame) -> DataFrame:
-        return decode_frames(frames)
+        return frames
 
     def process(self, batch: DataFrame, label: str) -> None:
+        fresh = decode_frames(unseen(batch, self.frames))
         if self.handler is None:
-            self.frames.append(unseen(batch, self.frames), label)
+            self.frames.append(fresh, label)
             return
-        with first_arrivals(batch, self.frames, label) as fresh:
+        with cached(fresh):
             self.handler(fresh)
+            self.frames.append(fresh, label)
 
     def result(self) -> DataFrame:
         """The decoded frames. The text of unreadable ones is in `frames`, as `raw_message`."""
@@ -132,9 +135,10 @@ class FeedGaps(StreamJob):
 class PriceJumps(StreamJob):
     """Appends an alert when a price differs by `min_jump` cents or more from the one before.
 
-    Frames must arrive in `frame_id` order, apart from repeats. An update that is older than one
-    already received is ignored. So the last accepted update is just the largest so far by
-    (time, frame id): a running maximum within a batch, and one stored row per market between them.
+    Updates count in `frame_id` order, and one that is older than an earlier frame is ignored. So
+    the last accepted update is just the largest so far by (time, frame id): a running maximum
+    within a batch, and one stored row per market between them. Files may land in any order: if a
+    frame turns up behind that row, its market's alerts are redone from there.
     """
 
     name = "price_jumps"
@@ -148,19 +152,36 @@ class PriceJumps(StreamJob):
         update = "frame_id bigint, ticker string, event_time timestamp"
         self.accepted = self._open(KeyedTable, "accepted", f"{update}, price int", ["ticker"])
         alert = f"{update}, previous_price int, price int, seconds_since bigint"
-        self.alerts = self._open(Table, "alerts", alert)
+        self.alerts = self._open(KeyedTable, "alerts", alert, ["frame_id"], by_week_of="event_time")
+        priced = f"{update}, price int, received_at timestamp"
+        self.updates = self._open(Table, "updates", priced, ["frame_id"], by_week_of="received_at")
 
     def prepare(self, frames: DataFrame) -> DataFrame:
-        return ticker_updates(frames).where(F.isnotnull("price")).select(self.accepted.columns)
+        return ticker_updates(frames).where(F.isnotnull("price")).select(self.updates.columns)
 
     def process(self, batch: DataFrame, label: str) -> None:
-        stored = self.accepted.read()
-        reached = stored.select("ticker", F.col("frame_id").alias("reached"))
-        is_new = F.isnull("reached") | (F.col("frame_id") > F.col("reached"))
-        updates = batch.join(reached, "ticker", "left").where(is_new).drop("reached").distinct()
-        carried = present_in(stored, updates, ["ticker"])
-        history = in_even_slices(updates.unionByName(carried), ["ticker", "frame_id"])
-
+        with first_arrivals(batch, self.updates, label) as fresh:
+            firsts = fresh.groupBy("ticker").agg(F.min("frame_id").alias("first_new"))
+            context = self.accepted.read().join(firsts, "ticker")
+            is_overtaken = F.col("frame_id") > F.col("first_new")
+            disordered = context.where(is_overtaken).select("ticker", "first_new")
+            outdated = None
+            if not disordered.isEmpty():
+                stored = self.updates.read().drop("received_at").join(disordered, "ticker")
+                resumed = latest_per_key(stored.where(~is_overtaken), ["ticker"], self._ORDER)
+                redone = resumed.unionByName(stored.where(is_overtaken))
+                context = context.where(~is_overtaken).unionByName(redone)
+                outdated = self.alerts.read().join(disordered, "ticker").where(is_overtaken)
+
+            updates = fresh.drop("received_at").unionByName(context.drop("first_new"))
+            history = in_even_slices(updates, ["ticker", "frame_id"])
+            if outdated is None:
+                self.alerts.upsert(self._alerts_in(history), label)
+            else:
+                self.alerts.exchange(outdated, self._alerts_in(history), label)
+            self.accepted.upsert(latest_per_key(history, ["ticker"], self._ORDER), label)
+
+    def _alerts_in(self, history: DataFrame) -> DataFrame:
         previous = max_before(F.struct(*self._ORDER, "price"))
         compared = with_running(history, ["ticker"], ["frame_id"], previous=previous).withColumns(
             {
@@ -169,9 +190,7 @@ class PriceJumps(StreamJob):
             }
         )
         jump = F.abs(F.col("price").cast("long") - F.col("previous_price"))
-        is_alert = (F.col("seconds_since") >= 0) & (jump >= self.min_jump)
-        self.alerts.append(compared.where(is_alert), label)
-        self.accepted.upsert(latest_per_key(history, ["ticker"], self._ORDER), label)
+        return compared.where((F.col("seconds_since") >= 0) & (jump >= self.min_jump))
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -182,8 +201,9 @@ class LiveAccuracy(StreamJob):
 
     A streaming aggregation holds one quote per market and horizon, so its state is bounded by the
     markets and needs no watermark, and a repeated frame changes nothing. The join with the markets
-    is spread over `n_salts` tasks per ticker. `markets` must stay the same across restarts; to
-    score other markets or corrected ones, replay the feed into a new folder.
+    is spread over `n_salts` tasks per ticker. The first start copies `markets` into the job's
+    folder and every restart goes on with that copy, since the state belongs to it. To score other
+    markets or corrected ones, replay the feed into a new folder.
     """
 
     name = "live_accuracy"
@@ -203,16 +223,23 @@ class LiveAccuracy(StreamJob):
         self.minutes_before = minutes_before
         self.n_salts = n_salts
         forecast = "ticker string, outcome int, matches array<double>"
-        report = "minutes_before int, brier_score double, n_markets bigint"
+        subject = "ticker string, close_time timestamp, outcome int"
+        total = "minutes_before int, squared_miss decimal(38, 2), n_markets bigint"
+        self.subjects = self._open(Table, "subjects", subject)
         self.forecasts = self._open(KeyedTable, "forecasts", forecast, ["ticker"])
-        self.report = self._open(Table, "report", report)
+        self.report = self._open(Table, "report", f"{total}, brier_score double")
+
+    def start(self, *streams: DataFrame, **options) -> StreamingQuery:
+        if not self.subjects.exists():
+            self.subjects.replace(with_outcome(self.markets))
+        return super().start(*streams, **options)
 
     def prepare(self, frames: DataFrame) -> DataFrame:
         quotes = ticker_updates(frames).where(is_proper_quote())
         salt = F.pmod(F.hash("frame_id"), F.lit(self.n_salts))
         mid = (F.col("yes_bid").cast("long") + F.col("yes_ask")) / 2
         return matches_before_close(
-            with_outcome(self.markets).withColumn("salt", each_value(range(self.n_salts), "int")),
+            self.subjects.read().withColumn("salt", each_value(range(self.n_salts), "int")),
             quotes.select("ticker", "event_time", "frame_id", mid.alias("mid"), salt.alias("salt")),
             "event_time",
             [Probe(m, "mid", "struct(event_time, frame_id)") for m in self.minutes_before],
@@ -223,9 +250,28 @@ class LiveAccuracy(StreamJob):
         with cached(batch) as changed:
             # Spark saves the aggregation's state only if the whole batch is read, even on a replay.
             changed.count()
+            replaced = present_in(self.forecasts.read(), changed, ["ticker"])
+            parts = (
+                self.report.read()
+                .drop("brier_score")
+                .unionByName(self._contributions(changed, sign=1))
+                .unionByName(self._contributions(replaced, sign=-1))
+            )
+            sums = {name: F.sum(name) for name in ("squared_miss", "n_markets")}
+            score = mean_error(F.col("squared_miss").cast("double"), F.col("n_markets"))
+            report = combine(parts, ["minutes_before"], sums).withColumn("brier_score", score)
+            # The report goes first, because it needs the forecasts that this batch replaces.
+            self.report.replace(report, label)
             self.forecasts.upsert(changed, label)
-        forecasts = one_row_per_match(self.forecasts.read(), self.minutes_before, "mid")
-        self.report.replace(score(forecasts, price="mid"), label)
+
+    def _contributions(self, forecasts: DataFrame, sign: int) -> DataFrame:
+        """What forecasts add to the report's sums. Decimals let them be taken out again exactly."""
+        cents = miss("mid").cast("decimal(12, 1)")
+        return one_row_per_match(forecasts, self.minutes_before, "mid").select(
+            "minutes_before",
+            (cents * cents * sign).alias("squared_miss"),
+            F.lit(sign).alias("n_markets"),
+        )
 
     def result(self) -> DataFrame:
-        return self.report.read()
+        return self.report.read().select("minutes_before", "brier_score", "n_markets")

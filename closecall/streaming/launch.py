@@ -6,6 +6,7 @@ from closecall.analytics.catalogue import categorise
 from closecall.sources.inputs import Inputs
 from closecall.sources.store import Store
 from closecall.streaming.base import StreamJob
+from closecall.streaming.books import BookArchive
 from closecall.streaming.feed import FeedArchive, FeedGaps, LatestQuotes, LiveAccuracy, PriceJumps
 from closecall.streaming.pages import CandleStream, MarketStream
 from closecall.streaming.tape import CategoryVolume, MinuteBars, QuotedTrades, TradingBursts
@@ -38,4 +39,5 @@ STREAM_JOBS: dict[str, Opener] = {
     CategoryVolume.name: _category_volume,
     TradingBursts.name: _in_store_folder(TradingBursts),
     QuotedTrades.name: _in_store_folder(QuotedTrades),
+    BookArchive.name: _in_store_folder(BookArchive),
 }

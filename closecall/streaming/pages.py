@@ -1,6 +1,8 @@
 """Keep the store current from streams of landed pages."""
 
+import logging
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from closecall.jobs.candle_backfill import LANDING_ORDER, insert_bars, mark_sync
 from closecall.jobs.market_sync import upsert_markets
 from closecall.operators.joins import broadcast_if_small
 from closecall.operators.merge import present_in
-from closecall.schemas import CANDLE_PAGES, MARKET_PAGES
+from closecall.schemas import CANDLE_PAGES, CANDLESTICKS, MARKET_PAGES
 from closecall.session import cached
 from closecall.sources.pages import (
     answered_requests,
@@ -24,6 +26,10 @@ from closecall.sources.store import Store
 from closecall.sources.tables import KeyedTable, Table
 from closecall.streaming.base import StreamJob
 
+log = logging.getLogger(__name__)
+
+_BAR_ORIGIN = "ticker string, period_interval int, end_period_ts timestamp, page_id bigint"
+
 _VERSION = """
     ticker string, fetched_at timestamp, updated_time timestamp, page_id bigint, element_no int
 """
@@ -43,7 +49,7 @@ class MarketStream(StreamJob):
         super().__init__(store.spark, store.folder)
         self.store = store
         self.versions = self._open(KeyedTable, "versions", _VERSION, ["ticker"])
-        self.tables += [store.markets, store.quarantine]
+        self.tables.append(store.markets)
         store.create_missing()
 
     def prepare(self, pages: DataFrame) -> DataFrame:
@@ -73,6 +79,9 @@ class CandleStream(StreamJob):
     It watches the markets that are pending when it starts, and goes on taking their bars after
     they are marked, across restarts too. Marks carry `now`, or else the time of the micro-batch.
     The bar table is too large to rewrite between batches, so only `Store.compact` compacts it.
+
+    Of several copies of a bar, that of the lowest page should win, but a stored bar never changes.
+    A copy that lost only because its file landed out of order is logged and listed in `overtaken`.
     """
 
     name = "candle_stream"
@@ -84,7 +93,9 @@ class CandleStream(StreamJob):
         self.now = now
         self.watched = self._open(Table, "watched", "ticker string", ["ticker"])
         self.answered = self._open(Table, "answered", "ticker string, period_interval int")
-        self.tables += [store.markets, store.quarantine]
+        self.added = self._open(Table, "added", _BAR_ORIGIN, by_week_of="end_period_ts")
+        self.overtaken = self._open(Table, "overtaken", _BAR_ORIGIN, by_week_of="end_period_ts")
+        self.tables.append(store.markets)
         store.create_missing()
 
     def start(self, *streams: DataFrame, **options) -> StreamingQuery:
@@ -100,14 +111,34 @@ class CandleStream(StreamJob):
         with cached(batch) as decoded:
             self.store.set_aside(CANDLE_PAGES, decoded)
             offered = present_in(landed_bars(decoded), tickers, ["ticker"])
-            insert_bars(self.store, offered, tickers, LANDING_ORDER)
+            self._report_overtaken(offered, label)
+            record = partial(self.added.append, label=label)
+            insert_bars(self.store, offered, tickers, LANDING_ORDER, before_write=record)
             answers = present_in(answered_requests(decoded), tickers, ["ticker"]).distinct()
             self.answered.append(answers, label)
-        pending = pending_markets(self.store.markets.read())
-        with cached(present_in(pending, fully_answered(self.answered.read()), ["ticker"])) as ready:
-            if not ready.isEmpty():
-                mark_synced(self.store, ready, self.now or datetime.now(UTC))
+            self._mark_ready(answers.select("ticker").distinct())
+
+    def _report_overtaken(self, offered: DataFrame, label: str) -> None:
+        if not self.added.exists():
+            return
+        winners = self.added.read_near(offered).withColumnRenamed("page_id", "winner")
+        copies = offered.join(winners, list(CANDLESTICKS.key)).where("page_id < winner")
+        with cached(copies.select(self.overtaken.columns).distinct()) as overtaken:
+            if n_overtaken := overtaken.count():
+                log.warning("%d bars landed after their copies from later pages", n_overtaken)
+                self.overtaken.append(overtaken, label)
+
+    def _mark_ready(self, tickers: DataFrame) -> None:
+        """Mark those of `tickers` that now have every period. No other market's answers changed."""
+        with cached(tickers):
+            touched = broadcast_if_small(tickers, tickers.count())
+            complete = fully_answered(present_in(self.answered.read(), touched, ["ticker"]))
+            pending = present_in(pending_markets(self.store.markets.read()), touched, ["ticker"])
+            with cached(present_in(pending, complete, ["ticker"])) as ready:
+                if not ready.isEmpty():
+                    mark_synced(self.store, ready, self.now or datetime.now(UTC))
 
     def result(self) -> DataFrame:
-        """The bars that the store holds itself, without those of its base."""
-        return Store(self.spark, self.store.folder).candles.read()
+        """The bars that this stream has appended."""
+        without_base = Store(self.spark, self.store.folder).candles.read()
+        return present_in(without_base, self.added.read(), CANDLESTICKS.key)

@@ -66,7 +66,7 @@ class MinuteBars(StreamJob):
         columns = f"ticker string, end_period_ts timestamp, price_high int, price_low int, {_RUN}"
         key = ["ticker", "end_period_ts"]
         self.bars = self._open(KeyedTable, "bars", columns, key, by_week_of="end_period_ts")
-        self.late_trades = self._open(Table, "late_trades", TRADES.schema.toDDL())
+        self.late_trades = self._open(Table, "late_trades", TRADES.schema.toDDL(), by_week_of="ts")
         self.seen = self._open_ledger("trade_id", "published_at")
 
     def prepare(self, trades: DataFrame) -> DataFrame:

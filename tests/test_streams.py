@@ -6,22 +6,34 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from closecall.schemas import CANDLE_PAGES, MARKETS, TICKER_FEED, TRADES
+from closecall.analytics.backfill import fully_answered
+from closecall.schemas import (
+    CANDLE_PAGES,
+    CANDLESTICKS,
+    MARKETS,
+    ORDERBOOK_SNAPSHOTS,
+    TICKER_FEED,
+    TRADES,
+)
 from closecall.sources.inputs import Inputs
 from closecall.sources.store import Store
 from closecall.sources.tables import Table
-from closecall.streaming.feed import FeedArchive, FeedGaps
+from closecall.streaming.books import BookArchive
+from closecall.streaming.feed import FeedArchive, FeedGaps, LiveAccuracy, PriceJumps
 from closecall.streaming.launch import STREAM_JOBS
 from closecall.streaming.pages import CandleStream
 from closecall.streaming.tape import MinuteBars, QuotedTrades, TradingBursts
 from tests.building import (
     CLOSE,
     NOW,
+    bar,
+    before_close,
     candle_page,
     frame,
     land,
     landed_bar,
     market,
+    snapshot,
     table,
     trade,
     values,
@@ -41,8 +53,9 @@ PLAN_OF_JOB = {
     "category_volume": "stream_category_volume",
     "trading_bursts": "stream_trading_bursts",
     "quoted_trades": "stream_trades_with_quotes",
+    "book_archive": "orderbook_snapshot_ingest",
 }
-NEED_ARRIVAL_ORDER = ("candle_stream", "price_jumps")
+NEED_ARRIVAL_ORDER = ("candle_stream",)
 
 
 def stop_after_each_new_write(monkeypatch) -> None:
@@ -191,3 +204,70 @@ def test_market_is_marked_after_the_third_period_and_still_gets_bars(spark, tmp_
     assert arrive(1, 60) == ([1, 60], [None])
     assert arrive(1440) == ([1, 60, 1440], [NOW])
     assert arrive(5) == ([1, 5, 60, 1440], [NOW])
+
+
+def test_bar_stream_returns_its_own_bars_and_reports_an_overtaken_one(spark, tmp_path, deliver):
+    store = Store(spark, tmp_path)
+    store.markets.replace(table(spark, MARKETS, [market("A", candles_synced_at=None)]))
+    store.candles.replace(table(spark, CANDLESTICKS, [bar("A", 1, NOW, 10)]))
+    job = CandleStream(store, NOW)
+    for page_ids in ([5], [4, 6]):
+        bars = {n: [landed_bar(NOW, 99), landed_bar(CLOSE, n)] for n in page_ids}
+        result = deliver(job, (CANDLE_PAGES, [candle_page(n, 1, {"A": bars[n]}) for n in bars]))
+    assert values(result, "price_close") == [5]
+    assert values(job.overtaken.read()) == [("A", 1, CLOSE, 4)]
+
+
+def test_a_small_batch_regroups_only_its_own_tickers(spark, tmp_path, deliver, monkeypatch):
+    regrouped = []
+
+    def observed(requests):
+        regrouped.append(values(requests, "ticker"))
+        return fully_answered(requests)
+
+    monkeypatch.setattr("closecall.streaming.pages.fully_answered", observed)
+    store = Store(spark, tmp_path)
+    store.markets.replace(table(spark, MARKETS, [market(t, candles_synced_at=None) for t in "ABC"]))
+    deliver(CandleStream(store), (CANDLE_PAGES, [candle_page(1, 1, dict.fromkeys("ABC"))]))
+    deliver(CandleStream(store), (CANDLE_PAGES, [candle_page(2, 60, {"B": []})]))
+    assert regrouped == [["A", "B", "C"], ["B", "B"]]
+
+
+@pytest.mark.parametrize("files_per_batch", [1, None])
+def test_alerts_do_not_depend_on_the_order_of_files(spark, tmp_path, files_per_batch):
+    # Frame 2 is newer than frame 4, which is therefore ignored once frame 2 is known.
+    updates = [(1, 9, 10), (2, 5, 30), (3, 8, 50), (4, 7, 70), (5, 1, 75)]
+    frames = {n: frame(n, before_close(minutes=ago), price=price) for n, ago, price in updates}
+    for frame_ids in ([3, 4, 5], [1], [2, 4]):
+        land(tmp_path, TICKER_FEED, [frames[n] for n in frame_ids])
+    alerts = PriceJumps(spark, tmp_path).catch_up(Inputs(spark, tmp_path), files_per_batch)
+    assert values(alerts, "frame_id", "previous_price") == [(2, 10), (5, 30)]
+
+
+def test_a_corrected_market_does_not_spoil_the_live_report(spark, tmp_path, deliver):
+    def restart(result: str, update: dict):
+        job = LiveAccuracy(spark, tmp_path, table(spark, MARKETS, [market("A", result=result)]))
+        return values(deliver(job, (TICKER_FEED, [update])), "brier_score", "n_markets")
+
+    report = restart("yes", frame(1, before_close(days=20), yes_bid=49, yes_ask=51))
+    assert report == [(0.25, 1)] * 11
+    report = restart("no", frame(2, before_close(minutes=20), yes_bid=89, yes_ask=91))
+    assert report == [(0.01, 1)] + [(0.25, 1)] * 10
+
+
+def test_the_highest_snapshot_replaces_a_whole_book_whenever_it_arrives(spark, tmp_path, deliver):
+    job = BookArchive(spark, tmp_path)
+    first = [
+        snapshot(5, CLOSE, yes=[(10, 1), (30, 2), (10, 4), None], no=[(60, 8)]),
+        snapshot(1, NOW, yes=[(20, 1)]),
+    ]
+    second = [snapshot(4, CLOSE, yes=[(99, 1)]), snapshot(2, NOW, yes=None, no=[(50, 0)])]
+    deliver(job, (ORDERBOOK_SNAPSHOTS, first))
+    assert values(deliver(job, (ORDERBOOK_SNAPSHOTS, second)).drop("ticker", "captured_at")) == [
+        (5, "no", 60, 8, 1),
+        (5, "yes", 10, 5, 2),
+        (5, "yes", 30, 2, 1),
+    ]
+    assert values(job.empty_books()) == [("A", NOW, 2)]
+    rejected = values(job.rejected_levels.read(), "snapshot_id", "level_no", "reason")
+    assert rejected == [(2, 1, "qty_not_positive"), (5, 4, "missing_price")]
