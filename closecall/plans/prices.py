@@ -8,7 +8,9 @@ from closecall.analytics import activity, bars, trading
 from closecall.analytics.catalogue import categorise, with_category
 from closecall.analytics.events import comovement
 from closecall.analytics.forecasts import scorable
+from closecall.jobs.research import write_market_state
 from closecall.operators.buckets import approx_percentiles
+from closecall.session import new_work_folder
 from closecall.sources.inputs import Inputs
 from closecall.sources.tape import clean_trades
 
@@ -68,6 +70,13 @@ def trailing_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
     return trading.trailing_average_price(Inputs(spark, data_dir).trades)
 
 
+def point_in_time_market_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What tape, feed and book had shown about each market at each horizon, without hindsight."""
+    inputs = Inputs(spark, data_dir)
+    path = new_work_folder(spark, "state")
+    return write_market_state(inputs.markets, inputs.trades, inputs.feed, inputs.books, path)
+
+
 def approx_volume_cut_points(
     spark: SparkSession, data_dir: str, percents: Sequence[int] = range(10, 100, 10)
 ) -> DataFrame:

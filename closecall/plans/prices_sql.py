@@ -1,6 +1,6 @@
 """The results of the exact price and tape plans, in DuckDB's SQL."""
 
-from closecall.plans.shared_sql import PRICED_HOURS, TAPE
+from closecall.plans.shared_sql import BOOKS, FRAMES, HORIZONS, PRICED_HOURS, TAPE
 
 BUILD_CANDLES = f"""
 WITH {TAPE}
@@ -128,3 +128,34 @@ FROM tape
 WINDOW past AS (
     PARTITION BY ticker ORDER BY epoch_us(ts) RANGE BETWEEN 3600000000 PRECEDING AND CURRENT ROW)
 """
+
+POINT_IN_TIME_MARKET_STATE = f"""
+WITH {HORIZONS}, {TAPE}, {FRAMES}, {BOOKS},
+moments AS (
+    SELECT ticker, minutes_before, (result = 'yes')::INT AS outcome,
+           close_time - to_minutes(minutes_before) AS cutoff
+    FROM markets, horizons WHERE result IS NOT NULL AND close_time IS NOT NULL),
+traded AS (
+    SELECT ticker, minutes_before, last(price ORDER BY ts, trade_id) AS last_price,
+           sum(qty)::BIGINT AS traded_volume
+    FROM moments JOIN tape USING (ticker)
+    WHERE ts <= cutoff AND published_at <= cutoff GROUP BY ALL),
+quoted AS (
+    SELECT ticker, minutes_before, yes_bid, yes_ask, open_interest
+    FROM moments JOIN updates USING (ticker)
+    WHERE event_time <= cutoff AND received_at <= cutoff
+    QUALIFY row_number() OVER (
+        PARTITION BY ticker, minutes_before ORDER BY event_time DESC, frame_id DESC) = 1),
+booked AS (
+    SELECT ticker, minutes_before, yes_depth, no_depth
+    FROM moments JOIN books USING (ticker)
+    WHERE captured_at <= cutoff
+    QUALIFY row_number() OVER (
+        PARTITION BY ticker, minutes_before ORDER BY captured_at DESC, snapshot_id DESC) = 1)
+SELECT ticker, minutes_before, outcome, last_price, coalesce(traded_volume, 0) AS traded_volume,
+       yes_bid, yes_ask, open_interest, yes_depth, no_depth
+FROM moments
+LEFT JOIN traded USING (ticker, minutes_before)
+LEFT JOIN quoted USING (ticker, minutes_before)
+LEFT JOIN booked USING (ticker, minutes_before)
+"""

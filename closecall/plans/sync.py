@@ -12,15 +12,16 @@ from closecall.jobs.candle_backfill import backfill_candles
 from closecall.jobs.commands import run_command
 from closecall.jobs.maintenance import compact_candles, fill_categories
 from closecall.jobs.market_sync import load_markets, move_checkpoint, read_checkpoint, sync_markets
+from closecall.jobs.research import repair_gaps
 from closecall.jobs.trade_ingest import TradeArchive
 from closecall.schemas import CANDLE_PAGES, CANDLESTICKS, MARKET_PAGES
-from closecall.session import new_work_folder
+from closecall.session import cut_lineage, new_work_folder
 from closecall.sources.inputs import Inputs
 from closecall.sources.pages import (
+    WHOLE_PAGE,
     decode_candle_pages,
     elements_only,
     landed_bars,
-    page_outlines,
     scan_market_pages,
 )
 from closecall.sources.store import Store, work_store
@@ -117,14 +118,14 @@ def sync_and_score(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME)
 
 def market_page_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed market listing as a typed row, with the problem that would reject it."""
-    pages = Inputs(spark, data_dir).market_pages
-    work_store(spark).set_aside(MARKET_PAGES, page_outlines(pages))
-    return elements_only(scan_market_pages(pages))
+    scanned = cut_lineage(scan_market_pages(Inputs(spark, data_dir).market_pages))
+    work_store(spark).set_aside(MARKET_PAGES, scanned.where(F.col("element_no") == WHOLE_PAGE))
+    return elements_only(scanned)
 
 
 def candle_page_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bar of the sound landed pages as a typed row, repeats included."""
-    decoded = decode_candle_pages(Inputs(spark, data_dir).candle_pages)
+    decoded = cut_lineage(decode_candle_pages(Inputs(spark, data_dir).candle_pages))
     work_store(spark).set_aside(CANDLE_PAGES, decoded)
     return landed_bars(decoded).select("page_id", *CANDLESTICKS.columns)
 
@@ -148,6 +149,13 @@ def candle_store_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return compact_candles(Inputs(spark, data_dir).candles, new_work_folder(spark, "candles"))
 
 
+def candle_gap_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All stored bars, and bars from the tape for the holes in synced markets' look-backs."""
+    inputs = Inputs(spark, data_dir)
+    path = new_work_folder(spark, "repaired")
+    return repair_gaps(inputs.markets, inputs.candles, inputs.trades, path).history
+
+
 def backfill_work_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finalized markets that still need bars, ranked from the newest close and cut into batches."""
     unsynced = backfill.unsynced_markets(Inputs(spark, data_dir).markets)

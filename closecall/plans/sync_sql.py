@@ -1,6 +1,7 @@
 """The results of the loading and backfill plans, in DuckDB's SQL."""
 
 from closecall.plans.accuracy_sql import BRIER_BY_HORIZON
+from closecall.plans.prices_sql import BUILD_CANDLES
 from closecall.plans.shared_sql import (
     BAR_COLUMNS,
     CATEGORIES,
@@ -250,3 +251,17 @@ SELECT ticker, period_interval,
        longest_gap_seconds
 FROM bars JOIN gaps USING (ticker, period_interval) GROUP BY ALL
 """
+
+CANDLE_GAP_REPAIR = f"""
+SELECT {BAR_COLUMNS}, 'stored' AS source FROM candlesticks
+UNION ALL
+SELECT b.* EXCLUDE (n_trades), NULL, 'tape'
+FROM ({BUILD_CANDLES}) b
+JOIN markets m ON m.ticker = b.ticker
+ANTI JOIN candlesticks c
+  ON (c.ticker, c.period_interval, c.end_period_ts) = (b.ticker, b.period_interval, b.end_period_ts)
+WHERE m.candles_synced_at IS NOT NULL
+  AND b.end_period_ts <= m.close_time
+  AND b.end_period_ts >= m.close_time - CASE b.period_interval
+          WHEN 1 THEN to_minutes(150) WHEN 60 THEN to_hours(120) ELSE to_hours(720) END
+"""
