@@ -74,6 +74,9 @@ def _matched_bars(
         return Probe(horizon.minutes_before, value, _latest_of_any_period(horizon))
 
     bars = candles.select(*_BAR_COLUMNS)
+    if Matching(matching) is Matching.FILTER_FIRST:
+        periods = sorted({horizon.period for horizon in horizons})
+        bars = bars.where(F.col("period_interval").isin(periods) & F.isnotnull("price_close"))
     matched = matches_before_close(markets, bars, "end_period_ts", [probe(h) for h in horizons])
     return one_row_per_match(matched, [horizon.minutes_before for horizon in horizons], column)
 

@@ -89,27 +89,26 @@ def convergence(markets: DataFrame, trades: DataFrame, sure_price: int = 90) ->
     """When the winning side last rose to `sure_price` and stayed there until the close.
 
     One aggregation finds each market's last doubting trade and a second the first trade after it,
-    so no market's trades have to be sorted.
+    so no market's trades have to be sorted. Both read the one shuffle that removes the repeats.
     """
     closing = decided_markets(markets).select("ticker", "close_time", "result")
-    before_close = F.col("ts") <= F.col("close_time")
-    doubts = (
+    is_doubt = (_price_of("result") < sure_price).alias("is_doubt")
+    tape = (
         valid_trades(trades)
         .join(closing, "ticker")
-        .where(before_close)
-        .groupBy("ticker", "close_time")
-        .agg(F.max(F.when(_price_of("result") < sure_price, F.col("ts"))).alias("last_doubt"))
+        .where(F.col("ts") <= F.col("close_time"))
+        .select("trade_id", "ticker", "close_time", "ts", is_doubt)
+        .distinct()
+    )
+    doubts = tape.groupBy("ticker").agg(
+        F.count("*").alias("n_trades"),
+        F.max(F.when(F.col("is_doubt"), F.col("ts"))).alias("last_doubt"),
     )
     is_converged = F.isnull("last_doubt") | (F.col("ts") > F.col("last_doubt"))
     lead_seconds = floor_div(elapsed("converged_at", "close_time"), SECOND)
     return (
-        clean_trades(trades, "ticker", "ts")
-        .join(for_skewed_join(doubts), "ticker")
-        .where(before_close)
-        .groupBy("ticker", "close_time")
-        .agg(
-            F.count("*").alias("n_trades"),
-            F.min(F.when(is_converged, F.col("ts"))).alias("converged_at"),
-        )
+        tape.join(for_skewed_join(doubts), "ticker")
+        .groupBy("ticker", "close_time", "n_trades")
+        .agg(F.min(F.when(is_converged, F.col("ts"))).alias("converged_at"))
         .select("ticker", "n_trades", "converged_at", lead_seconds.alias("lead_seconds"))
     )

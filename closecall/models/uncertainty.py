@@ -13,6 +13,7 @@ from closecall.functions.prices import PAYOUT, mean_error, squared_miss
 from closecall.horizons import HORIZON_MINUTES
 from closecall.models.solvers import horizon_effects
 from closecall.operators.asof import one_row_per_match
+from closecall.session import shuffle_partitions
 
 # A Poisson(1) count exceeds this less than once in 2**32 draws.
 _MOST_DRAWS = 12
@@ -57,7 +58,7 @@ def bootstrap_intervals(
     ]
     # The events are few bytes but much work, so they are spread out before the fan-out.
     resamples = (
-        events.repartition(forecasts.sparkSession.sparkContext.defaultParallelism, "identity")
+        events.repartition(shuffle_partitions(forecasts.sparkSession), "identity")
         .withColumn("resample", each_value(range(n_resamples + 1), "int"))
         .withColumn("uniform", F.shiftrightunsigned(F.xxhash64("identity", "resample"), 32))
         .withColumn("drawn", F.when(is_original, 1).otherwise(_poisson_count("uniform")))

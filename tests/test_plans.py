@@ -70,17 +70,33 @@ def test_first_and_last_prices_are_found_without_sorting(spark, sample_tables, c
         ("list_trades", "GreaterThanOrEqual(ts,"),
         ("candle_range_with_carry_in", "EqualTo(period_interval,60)"),
         ("brier_hourly_curve", "EqualTo(period_interval,60)"),
+        ("brier_within_period", "In(period_interval, [1,1440,60]), IsNotNull(price_close)"),
     ],
 )
 def test_filters_reach_the_scan(spark, sample_tables, capsys, name, pushed):
     assert pushed in physical_plan(PLANS[name](spark, sample_tables), capsys)
 
 
-@pytest.mark.parametrize("name", ["missed_settlements", "candle_conflicts", "time_weighted_spread"])
+@pytest.mark.parametrize(
+    "name", ["missed_settlements", "candle_conflicts", "time_weighted_spread", "backfill_progress"]
+)
 def test_json_is_parsed_in_one_place(spark, sample_tables, capsys, name):
     assert physical_plan(PLANS[name](spark, sample_tables), capsys).count("from_json(") == 1
 
 
+@pytest.mark.parametrize("name", ["market_page_scan", "candle_page_scan"])
+def test_page_scans_reuse_what_they_decoded_for_the_quarantine(spark, sample_tables, capsys, name):
+    assert "from_json(" not in physical_plan(PLANS[name](spark, sample_tables), capsys)
+
+
+def test_convergence_scans_the_tape_once(spark, sample_tables, capsys):
+    result = PLANS["price_convergence_time"](spark, sample_tables)
+    result.collect()
+    result.explain()
+    final_plan, _ = capsys.readouterr().out.split("Initial Plan", 1)
+    assert final_plan.count("FileScan parquet [trade_id") == 1
+
+
 def test_top_misses_are_limited_before_the_shuffle(spark, sample_tables, capsys):
     plan = physical_plan(PLANS["biggest_upsets"](spark, sample_tables), capsys)
     assert "row_number(), 10, Partial" in plan
