@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closecall.operators.joins import for_skewed_join
-from closecall.session import cut_lineage
+from closecall.session import as_written_table
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,9 +18,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     Roots themselves get no row.
     """
     ends = F.greatest("one", "other").alias("node"), F.least("one", "other").alias("root")
-    edges = cut_lineage(links.where(F.col("one") != F.col("other")).select(*ends).distinct())
+    edges = as_written_table(links.where(F.col("one") != F.col("other")).select(*ends).distinct())
     while not _are_stars(edges):
-        edges = cut_lineage(_small_star(_large_star(edges)).distinct())
+        edges = as_written_table(_small_star(_large_star(edges)).distinct())
     return edges
 
 

@@ -81,7 +81,7 @@ def build_digest_array(
     entry_bytes = F.octet_length("key") + F.octet_length("value") + ENTRY_OVERHEAD
     n_bytes = entries.agg(F.sum(entry_bytes)).first()[0] or 0
     if n_bytes > max_bytes:
-        raise ValueError(f"the map takes {n_bytes} bytes on each executor; max_bytes is {max_bytes}")
+        raise ValueError(f"the map takes {n_bytes} bytes per executor; max_bytes is {max_bytes}")
     n_shards = n_bytes // shard_bytes + 1
     folder = as_uri(spark, new_work_folder(spark, "digests"))
 

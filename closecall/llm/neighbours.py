@@ -106,7 +106,8 @@ class PermutationIndex:
             .cogroup(in_tasks(blocks.withColumn("shard", _each_below(self.n_shards))))
             .applyInArrow(search_block, "query_id long, vec_id long, score double")
         )
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        rank = F.row_number().over(best_first)
         ranked = hits.select("query_id", rank.alias("rank"), "vec_id", "score")
         return ranked.where(F.col("rank") <= k)
 

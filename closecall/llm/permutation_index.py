@@ -96,7 +96,7 @@ class Shard(NamedTuple):
         """The ids and exact inner products of the `k` best vectors found, other than `own_id`.
 
         Candidates are reranked in footrule order, in waves that double their number. There is no
-        cap: the search goes on until a wave replaces no more than the share `tolerance` of the best.
+        cap: the search goes on until a wave replaces at most the share `tolerance` of the best.
         """
         candidates = np.argsort(self.footrule_distances(order), kind="stable")
         candidates = candidates[self.ids[candidates] != own_id]

@@ -57,7 +57,7 @@ class CountingQuotientFilter(NamedTuple):
         )
 
     def entries(self) -> tuple[np.ndarray, np.ndarray]:
-        """All fingerprints in ascending order, which is the order of the slots, and their counts."""
+        """All fingerprints in ascending order, which is that of the slots, and their counts."""
         counters = np.frombuffer(self.counts, "<i8")
         slots = np.flatnonzero(counters)
         quotients = _set_bits(self.occupieds)[np.searchsorted(_set_bits(self.run_ends), slots)]

@@ -39,7 +39,8 @@ def source_schedule(spark: SparkSession, n_blocks: Sequence[int], seed: int) ->
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             slots = batch["id"].to_numpy()
-            sources = np.searchsorted(cumulative, _points_below(slots, n_slots, n_bits), "right") - 1
+            point_ranks = _points_below(slots, n_slots, n_bits)
+            sources = np.searchsorted(cumulative, point_ranks, side="right") - 1
             below_upper = _points_below(cuts[sources + 1], slots, n_bits)
             ranks = below_upper - _points_below(cuts[sources], slots, n_bits)
             blocks = (ranks * strides[sources] + shifts[sources]) % sizes[sources]

@@ -55,7 +55,8 @@ class SubsequenceKernel:
             shares = np.zeros((len(middles), len(self.landmarks)), np.float32)
             for middle, (their_before, their_after, owners) in self._by_middle.items():
                 rows = np.flatnonzero(middles == middle)
-                shares[rows] = ((before[rows] @ their_before) * (after[rows] @ their_after)) @ owners
+                agreement = (before[rows] @ their_before) * (after[rows] @ their_after)
+                shares[rows] = agreement @ owners
             result[group] = shares.reshape(len(group), -1, len(self.landmarks)).sum(axis=1)
         return result
 

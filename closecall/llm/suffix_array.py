@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from closecall.functions.times import floor_div
 from closecall.llm.workers import group_count, prepare_workers
 from closecall.operators.ordered import with_rank, with_serial
-from closecall.session import cut_lineage
+from closecall.session import as_written_table, cut_lineage
 
 # One step of the search for a common prefix covers this many levels of the doubling.
 LEVELS_PER_STEP = 5
@@ -57,12 +57,16 @@ def maximal_repeats(sequences: DataFrame) -> DataFrame:
 def rank_suffixes(sequences: DataFrame) -> tuple[DataFrame, int]:
     """Prefix doubling: each suffix's `position`, `end` and `ranks`, and the longest length.
 
-    `ranks[j]` ranks the first `2**j` symbols, and a suffix takes no further part once they cover it.
+    `ranks[j]` ranks the first `2**j` symbols, and a suffix drops out once they cover it.
     So the arrays compare just as the suffixes do.
     """
-    along = Window.partitionBy("end").orderBy("position")
+
+    def with_second_halves(suffixes: DataFrame, span: int) -> DataFrame:
+        second_half = F.lead("ranks", span).over(Window.partitionBy("end").orderBy("position"))
+        return as_written_table(suffixes.withColumn("next_ranks", second_half))
+
     active = sequences.select("position", "end", "length", F.array("symbol").alias("ranks"))
-    active = cut_lineage(active.withColumn("next_ranks", F.lead("ranks", 1).over(along)))
+    active = with_second_halves(active, 1)
     longest = active.agg(F.max("length")).first()[0] or 0
 
     halves, finished, span = ["ranks", "next_ranks"], [], 1
@@ -76,13 +80,12 @@ def rank_suffixes(sequences: DataFrame) -> tuple[DataFrame, int]:
             "ranks", F.array_append("ranks", F.col("_serial"))
         )
         span *= 2
-        active = grown.select(*tails.columns).union(tails)
-        active = cut_lineage(active.withColumn("next_ranks", F.lead("ranks", span).over(along)))
+        active = with_second_halves(grown.select(*tails.columns).union(tails), span)
     return reduce(DataFrame.union, finished, active).select("position", "end", "ranks"), longest
 
 
 def with_lcp(entries: DataFrame, suffixes: DataFrame, longest: int) -> DataFrame:
-    """Each entry's `rank`, `position`, first `symbol` and longest common prefix with the one before.
+    """Each entry's `rank`, `position`, first `symbol`, and `lcp` with the entry before it.
 
     The doubling has named every block of `2**level` symbols. Two suffixes are compared in large
     blocks first, and then in smaller ones from where they part.

@@ -14,7 +14,7 @@ from closecall.llm.pieces import PieceCache, as_strings, encode_by_piece
 from closecall.llm.workers import worker_state
 
 # Made-up text with every kind of place at which `pieces` cuts.
-PROBE = "One of the best, isn't it?  Yes.\n\nSee example.com, e.g. 1,5 km.\r\n\tÀ bientôt, Straße 2."
+PROBE = "One of us, isn't it?  Yes.\n\nSee example.com, e.g. 1,5 km.\r\n\tÀ bientôt, Straße 2."
 
 
 @dataclass(frozen=True)

@@ -20,7 +20,7 @@ from tests.llm.corpus import ODD_ROWS, assert_rows_unchanged, bag, documents, id
 def corpus() -> list[tuple]:
     draw = random.Random(1)
     texts = [prose(draw, 5) for _ in range(60)]
-    copies = [text.replace(" ", draw.choice(["", "  ", "\n"])) for text in draw.choices(texts, k=30)]
+    copies = [t.replace(" ", draw.choice(["", "  ", "\n"])) for t in draw.choices(texts, k=30)]
     return [*enumerate([*texts, *copies, *["one hot text"] * 60, "ONE hot text"]), *ODD_ROWS]
 
 

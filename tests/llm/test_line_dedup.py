@@ -3,6 +3,7 @@
 import os
 import random
 from collections import defaultdict
+from itertools import pairwise
 
 import pytest
 
@@ -55,11 +56,11 @@ def test_suffix_array_and_its_common_prefixes(spark, several_partitions):
     table = spark.createDataFrame(rows, "symbol long, position long, end long, length long")
 
     suffixes, longest = rank_suffixes(table)
-    entries = with_rank(suffixes.select("ranks", "position").dropDuplicates(["ranks"]), ["ranks"], "rank")
+    entries = with_rank(suffixes.dropDuplicates(["ranks"]), ["ranks"], "rank")
     found = sorted(with_lcp(entries, suffixes, longest).collect(), key=lambda entry: entry.rank)
     expected = sorted(set(suffix_at.values()))
     assert [suffix_at[entry.position] for entry in found] == expected
-    shared = [len(os.path.commonprefix(pair)) for pair in zip([(), *expected], expected, strict=False)]
+    shared = [len(os.path.commonprefix(pair)) for pair in pairwise([(), *expected])]
     assert [entry.lcp for entry in found] == shared
 
 
@@ -98,4 +99,4 @@ def test_query_equals_brute_force(spark, sample_tables):
     rows = sample_rows(sample_tables, "documents", "doc_id", "text")
     found = queries.line_dedup(spark, sample_tables).collect()
     assert {row.doc_id: row.text for row in found} == brute_force(rows)
-    assert all(row.n_lines - row.n_removed == len(row.text.split("\n")) for row in found if row.text)
+    assert all(r.n_lines - r.n_removed == len(r.text.split("\n")) for r in found if r.text)

@@ -107,7 +107,7 @@ def test_query_meets_targets_found_by_repeated_resharing(spark, sample_tables):
     uncapped, targets = dict(zip(in_order, itertools.cycle([5, 2, 1]))), {}
     while True:
         per_weight = (1.5 * sum(sizes.values()) - sum(targets.values())) / sum(uncapped.values())
-        above = {s: 2 * sizes[s] for s, weight in uncapped.items() if weight * per_weight > 2 * sizes[s]}
+        above = {s: 2 * sizes[s] for s in uncapped if uncapped[s] * per_weight > 2 * sizes[s]}
         if not above:
             break
         targets |= above

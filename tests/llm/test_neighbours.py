@@ -37,7 +37,8 @@ def test_inverted_files_give_the_footrule_distance():
     vectors, pivots = draw.normal(size=(50, 4)), directions(draw.normal(size=(20, 4)))
     orders = nearest_pivots(vectors, pivots, 6).tolist()
     places = np.array([[o.index(p) if p in o else 6 for p in range(20)] for o in orders])
-    distances = Shard.build(np.arange(50), vectors, pivots, 6).footrule_distances(np.array(orders[0]))
+    shard = Shard.build(np.arange(50), vectors, pivots, 6)
+    distances = shard.footrule_distances(np.array(orders[0]))
     assert distances.tolist() == np.abs(places - places[0]).sum(axis=1).tolist()
 
 

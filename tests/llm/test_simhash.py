@@ -57,8 +57,8 @@ def brute_force(rows: list[tuple]) -> list[tuple]:
     values = [value for _, value in prints]
     roots = smallest_reachable(values, close_pairs(values, 4))
     members = {root: [i for i, value in prints if roots[value] == root] for root in roots.values()}
-    groups = [members[roots[value]] for value in values]
-    return [(*row, min(ids, key=id_order), len(ids)) for row, ids in zip(prints, groups, strict=True)]
+    groups = {root: (min(ids, key=id_order), len(ids)) for root, ids in members.items()}
+    return [(doc_id, value, *groups[roots[value]]) for doc_id, value in prints]
 
 
 def crowd(draw: random.Random, size: int, n_flips: int) -> list[int]:
@@ -119,7 +119,7 @@ def test_one_unchanged_row_of_each_group_stays(spark):
     docs = documents(spark, corpus())
     kept = drop_near_duplicates(docs)
     assert_rows_unchanged(kept, docs)
-    firsts = {(doc_id, value) for doc_id, value, first, _ in brute_force(corpus()) if doc_id == first}
+    firsts = {(own, value) for own, value, first, _ in brute_force(corpus()) if own == first}
     assert bag((row.doc_id, plain_fingerprint(row.text)) for row in kept.collect()) == bag(firsts)
 
 

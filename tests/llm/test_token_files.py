@@ -18,7 +18,8 @@ from closecall.llm.tokenizing import TextTokenizer
 from tests.llm.corpus import ODD_ROWS, bag, documents, id_order, prose, sample_rows
 
 AWKWARD_TEXTS = st.lists(
-    st.sampled_from([*" \n\t\u00a0\u3000.,'sAΣ1é\u0301\u0338=", "<|endoftext|>"]) | st.text(max_size=3)
+    st.sampled_from([*" \n\t\u00a0\u3000.,'sAΣ1é\u0301\u0338=", "<|endoftext|>"])
+    | st.text(max_size=3)
 ).map("".join)
 
 

@@ -29,9 +29,9 @@ def labelled_texts(seed: int, n_texts: int) -> list[tuple[int, str, int]]:
     return rows
 
 
-def fit(spark, rows: list[tuple], n_partitions: int = 3, **options) -> ToxicityModel:
+def fit(spark, rows: list[tuple], n_partitions: int = 3) -> ToxicityModel:
     labels = spark.createDataFrame([(row[0], row[2]) for row in rows], "doc_id long, toxic int")
-    return fit_toxicity(documents(spark, [row[:2] for row in rows], n_partitions), labels, **options)
+    return fit_toxicity(documents(spark, [row[:2] for row in rows], n_partitions), labels)
 
 
 def scores(spark, model: ToxicityModel, texts: list[str | None]) -> list[float]:
@@ -61,7 +61,8 @@ def test_kernel_equals_the_sum_over_all_subsequences():
         return sum(weight * theirs[part] for part, weight in features(one).items())
 
     landmarks, words = ["banana", "a", "nitwit"], ["bandana", "a", "nitxwit", "日本", "nitwit"]
-    expected = [product(w, m) / (product(w, w) * product(m, m)) ** 0.5 for w in words for m in landmarks]
+    pairs = itertools.product(words, landmarks)
+    expected = [product(w, m) / (product(w, w) * product(m, m)) ** 0.5 for w, m in pairs]
     found = SubsequenceKernel(landmarks, decay=0.6).similarities(words)
     assert found.ravel().tolist() == pytest.approx(expected, abs=1e-5)
 

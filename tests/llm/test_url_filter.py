@@ -14,7 +14,8 @@ RULE_COLUMNS = "host string, path string, verdict string"
 
 def judged(spark, rules: list[tuple], urls: list[str | None], **options) -> list[tuple]:
     url_filter = UrlFilter(spark.createDataFrame(rules, RULE_COLUMNS), **options)
-    pages = spark.createDataFrame([(u, "x", "y") for u in urls], "url string, host string, rule string")
+    rows = [(url, "x", "y") for url in urls]
+    pages = spark.createDataFrame(rows, "url string, host string, rule string")
     return [tuple(row[0]) for row in pages.select(url_filter.judge("url")).collect()]
 
 
