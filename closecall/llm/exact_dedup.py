@@ -89,6 +89,7 @@ def repeated_fingerprints(fingerprints: DataFrame, bits: int) -> DataFrame:
 
     return (
         fingerprints.select("fingerprint")
+        .coalesce(n_shards)
         .mapInArrow(partial(_build_filters, n_shards=n_shards, bits=bits), f"shard long, {COLUMNS}")
         .groupBy("shard")
         .applyInArrow(merge_shard, "fingerprint long")

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from closecall.functions.literals import look_up_in
@@ -22,7 +22,7 @@ from closecall.llm import permutation_index
 from closecall.llm.permutation_index import Shard, best_of, inner_products, nearest_pivots
 from closecall.llm.pieces import list_view
 from closecall.llm.workers import prepare_workers
-from closecall.session import cut_lineage
+from closecall.session import cut_lineage, shuffle_partitions
 
 N_PIVOTS = 2048
 ORDER_LENGTH = 64
@@ -95,15 +95,11 @@ class PermutationIndex:
                 }
             )
 
-        def in_tasks(rows: DataFrame):
-            return rows.repartition(n_blocks * self.n_shards, *task).groupBy(*task)
-
-        task = ["shard", "block"]
         shards = self.shards.withColumn("block", _each_below(n_blocks))
         blocks = queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)))
         hits = (
-            in_tasks(shards)
-            .cogroup(in_tasks(blocks.withColumn("shard", _each_below(self.n_shards))))
+            _by_shard_and_block(shards)
+            .cogroup(_by_shard_and_block(blocks.withColumn("shard", _each_below(self.n_shards))))
             .applyInArrow(search_block, "query_id long, vec_id long, score double")
         )
         best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
@@ -165,6 +161,12 @@ def _length_band() -> Column:
     return F.coalesce(F.rint(F.log2(squared)).try_cast("int"), F.lit(0))
 
 
+def _by_shard_and_block(rows: DataFrame) -> GroupedData:
+    """The groups are few bytes but much work, so their partitions must not be merged by size."""
+    key = ["shard", "block"]
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *key).groupBy(*key)
+
+
 def _each_below(count: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(count - 1).cast("long")))
 
