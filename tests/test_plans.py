@@ -78,15 +78,23 @@ def test_filters_reach_the_scan(spark, sample_tables, capsys, name, pushed):
 
 
 @pytest.mark.parametrize(
-    "name", ["missed_settlements", "candle_conflicts", "time_weighted_spread", "backfill_progress"]
+    "name",
+    [
+        *["missed_settlements", "candle_conflicts", "time_weighted_spread", "backfill_progress"],
+        *["market_page_scan", "candle_page_scan", "landed_market_search"],
+    ],
 )
-def test_json_is_parsed_in_one_place(spark, sample_tables, capsys, name):
-    assert physical_plan(PLANS[name](spark, sample_tables), capsys).count("from_json(") == 1
+def test_json_is_parsed_in_one_place(spark, sample_tables, capsys, monkeypatch, name):
+    """The plans of the checkpoints on the way count too."""
+    frame_type = type(spark.range(0))
+    checkpoint = frame_type.checkpoint
 
+    def explained(rows):
+        rows.explain("formatted")
+        return checkpoint(rows)
 
-@pytest.mark.parametrize("name", ["market_page_scan", "candle_page_scan"])
-def test_page_scans_reuse_what_they_decoded_for_the_quarantine(spark, sample_tables, capsys, name):
-    assert "from_json(" not in physical_plan(PLANS[name](spark, sample_tables), capsys)
+    monkeypatch.setattr(frame_type, "checkpoint", explained)
+    assert physical_plan(PLANS[name](spark, sample_tables), capsys).count("from_json(") == 1
 
 
 def test_convergence_scans_the_tape_once(spark, sample_tables, capsys):
