@@ -9,13 +9,15 @@ Labels may be given for sentences or for whole documents. All sentences of a cle
 as clean, and a toxic document passes its label to the sentence that best explains it.
 """
 
+import json
 import random
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from closecall.llm.nystroem_svm import WINDOW, WordSvm, fit_word_svm
@@ -44,6 +46,16 @@ class ToxicityModel:
 
     svm: WordSvm
 
+    def to_json(self) -> str:
+        return json.dumps(asdict(self.svm))
+
+    @classmethod
+    def from_json(cls, spark: SparkSession, text: str) -> Self:
+        """Restore a model for use in a session."""
+        fields = json.loads(text)
+        prepare_workers(spark)
+        return cls(WordSvm(tuple(fields["landmarks"]), tuple(fields["weights"]), fields["bias"]))
+
     def score(self, text: str | Column) -> Column:
         """From 0 to 1, with the decision at 0.5. A null text, or one without words, scores 0."""
 

@@ -95,6 +95,10 @@ def test_clean_rows_stay_unchanged(spark, model):
     assert bag(model.drop_toxic(docs)) == bag(documents(spark, ODD_ROWS))
 
 
+def test_a_saved_model_is_restored_exactly(spark, model):
+    assert ToxicityModel.from_json(spark, model.to_json()) == model
+
+
 def test_the_model_does_not_depend_on_the_partitions(spark, model):
     assert fit(spark, training_rows()[::-1], n_partitions=1) == model
 

@@ -78,6 +78,13 @@ def test_odd_rules_and_urls(spark):
     assert judged(spark, rules, [*expected] * 2) == [*expected.values()] * 2
 
 
+def test_allowed_rows_stay_unchanged(spark):
+    url_filter = UrlFilter(spark.createDataFrame([("bad.test", "/", "block")], RULE_COLUMNS))
+    rows = [("http://good.test/", "x"), ("http://good.test/", "x"), (None, None)]
+    pages = spark.createDataFrame([*rows, ("http://bad.test/", "x")], "url string, verdict string")
+    assert bag(pages.where(url_filter.allows("url"))) == bag(rows)
+
+
 def test_no_rules_and_no_urls(spark):
     assert judged(spark, [], ["http://a.test/"], default="block") == [(None, "block")]
     assert judged(spark, [("a.test", "/", "block")], []) == []
