@@ -21,7 +21,7 @@ from closecall.operators.joins import broadcast_if_small
 from closecall.operators.merge import absent_from, earliest_per_key, present_in
 from closecall.operators.totals import totals
 from closecall.schemas import CANDLE_PAGES, CANDLESTICKS
-from closecall.session import cached
+from closecall.session import cached, meanwhile
 from closecall.sources.page_index import candle_page_summaries, pages_to_decode, pages_with_ids
 from closecall.sources.pages import decode_candle_pages, landed_bars
 from closecall.sources.store import Store
@@ -73,9 +73,10 @@ def mark_synced(store: Store, markets: DataFrame, now: datetime) -> None:
     store.markets.upsert(markets.withColumn("candles_synced_at", instant(now)))
 
 
-def _with_bars_of(summaries: DataFrame, tickers: DataFrame) -> DataFrame:
+def _pages_with_bars_of(tickers: DataFrame, pages: DataFrame, summaries: DataFrame) -> DataFrame:
     entries = summaries.select("page_id", F.inline("entries")).where(F.col("n_bars") > 0)
-    return present_in(entries, tickers, ["ticker"]).select("page_id").distinct()
+    ids = present_in(entries, tickers, ["ticker"]).select("page_id").distinct()
+    return decode_candle_pages(pages_with_ids(pages, ids))
 
 
 def backfill_candles(store: Store, pages: DataFrame, now: datetime, mark: bool = True) -> Backfill:
@@ -88,28 +89,29 @@ def backfill_candles(store: Store, pages: DataFrame, now: datetime, mark: bool =
     index = store.candle_page_index
     has_history, earlier = index.exists(), index.read()
     fresh = decode_candle_pages(pages_to_decode(pages, index))
-    summaries = candle_page_summaries(fresh)
+    summaries, rejects = candle_page_summaries(fresh), store.new_rejects(CANDLE_PAGES, fresh)
     ready = ready_markets(store.markets.read(), earlier.unionByName(summaries))
     n_written = 0
     with cached(fresh), cached(ready):
-        rejects = store.new_rejects(CANDLE_PAGES, fresh)
         counts = totals(rejects, fresh, ready, (ready, "n_bars"))
         n_quarantined, n_fresh, n_ready, n_offered = counts
-        # A summarised page may never be decoded again, so its rejection is recorded first.
-        if n_quarantined:
-            store.quarantine.append(rejects)
-        if n_fresh:
-            index.append(summaries)
-        if n_ready:
-            tickers = broadcast_if_small(ready.select("ticker"), n_ready)
-            decoded = fresh
-            if has_history:
-                needed = pages_with_ids(pages, _with_bars_of(earlier, tickers))
-                decoded = fresh.unionByName(decode_candle_pages(needed))
-            offered = present_in(landed_bars(decoded), tickers, ["ticker"])
-            n_written = insert_bars(store, offered, tickers)
-            if mark:
-                mark_synced(store, ready, now)
+
+        def record_pages() -> None:
+            # A summarised page may never be decoded again, so its rejection is recorded first.
+            if n_quarantined:
+                store.quarantine.append(rejects)
+            if n_fresh:
+                index.append(summaries)
+
+        with meanwhile(store.spark, record_pages):
+            if n_ready:
+                tickers, decoded = broadcast_if_small(ready.select("ticker"), n_ready), fresh
+                if has_history:
+                    decoded = fresh.unionByName(_pages_with_bars_of(tickers, pages, earlier))
+                offered = present_in(landed_bars(decoded), tickers, ["ticker"])
+                n_written = insert_bars(store, offered, tickers)
+        if n_ready and mark:
+            mark_synced(store, ready, now)
     report = Backfill(n_ready, n_offered, n_written, n_quarantined)
     log.info("%s", report)
     return report

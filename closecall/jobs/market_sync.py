@@ -14,14 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closecall.analytics.listings import current_versions, is_offered
-from closecall.analytics.search import count_by_status
 from closecall.functions.literals import small_table
 from closecall.functions.times import from_micros, instant, utc
 from closecall.operators.integrity import require_valid
 from closecall.operators.merge import upserted_rows
 from closecall.operators.totals import totals
 from closecall.schemas import EXCHANGE_MARKET_COLUMNS, MARKET_PAGES, MARKETS
-from closecall.session import cached
+from closecall.session import cached, meanwhile
 from closecall.sources.page_index import market_page_summaries, pages_to_decode
 from closecall.sources.pages import scan_market_pages
 from closecall.sources.store import Store
@@ -119,13 +118,17 @@ def load_markets(
         offered = listings.where(F.isnotnull("listing")).select("listing.*")
         unseen = index.absent(pages.select("page_id"))
         n_quarantined, n_offered, n_unseen = totals(rejects, offered, unseen)
-        # A summarised page may never be decoded again, so its rejects are recorded first.
-        if n_quarantined:
-            store.quarantine.append(rejects)
-        if n_unseen:
-            summaries = market_page_summaries(pages, listings.where(F.isnull("problem")))
-            index.append(index.absent(summaries))
-        n_inserted = upsert_markets(store, current_versions(offered)) if n_offered else 0
+
+        def record_pages() -> None:
+            # A summarised page may never be decoded again, so its rejects are recorded first.
+            if n_quarantined:
+                store.quarantine.append(rejects)
+            if n_unseen:
+                summaries = market_page_summaries(pages, listings.where(F.isnull("problem")))
+                index.append(index.absent(summaries))
+
+        with meanwhile(store.spark, record_pages):
+            n_inserted = upsert_markets(store, current_versions(offered)) if n_offered else 0
     return MarketLoad(bound, n_offered, n_inserted, n_quarantined)
 
 
@@ -135,7 +138,7 @@ def sync_markets(
     """Run the whole sync. `since` overrides the checkpoint, for example to load all history."""
     load = load_markets(store, pages, now, since)
     move_checkpoint(store, load, now)
-    statuses = count_by_status(store.markets.read()).orderBy("sort_order").collect()
-    report = MarketSync(load, {row.status: row.cnt for row in statuses})
+    statuses = store.markets.read().groupBy("status").count().collect()
+    report = MarketSync(load, dict(sorted(statuses, key=lambda row: (-row["count"], row.status))))
     log.info("%s", report)
     return report
