@@ -57,7 +57,7 @@ def test_a_stream_runs_with_compaction_and_its_result_is_shown(spark, tmp_path):
     main(["stream", "minute_bars", *folders, "--files-per-batch=1", "--compact-every=2"], spark)
     main(["show", "minute_bars", *folders, "--output", str(tmp_path / "bars")], spark)
     assert values(spark.read.parquet(str(tmp_path / "bars")), "n_trades") == [2]
-    assert list(tmp_path.glob("store/minute_bars/bars/load=*-full-*"))
+    assert list(tmp_path.glob("store/minute_bars/bars/load=*-dates-*/week=*"))
 
 
 def test_a_store_that_continues_from_a_base_is_not_used_without_it(spark, odd_tables, tmp_path):
