@@ -90,6 +90,8 @@ class PieceCache:
         values = self._values.take(slots).take(encoded.indices)
         while self.nbytes > self._max_bytes:
             self._forget_rare_pieces()
+        # Arrow would keep the freed copies of the cache, which come to several times its size.
+        pa.default_memory_pool().release_unused()
         return values
 
     def _slots(self, distinct: pa.Array) -> np.ndarray:

@@ -159,8 +159,9 @@ def _toxic_sentences(examples: DataFrame, counts: DataFrame) -> list[Row]:
         .select("doc_id", _training_words("sentence").alias("words"))
     )
     strongest = cues.orderBy(F.desc("evidence"), "witness").limit(MAX_CUES)
+    # A plain explode would add a filter that splits the sentences again, in further workers.
     return (
-        sentences.withColumn("witness", F.explode("words"))
+        sentences.withColumn("witness", F.explode_outer("words"))
         .join(F.broadcast(strongest), "witness")
         .groupBy("doc_id")
         .agg(F.max(F.struct("evidence", "witness", "words")).alias("sentence"))

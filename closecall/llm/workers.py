@@ -15,7 +15,7 @@ from closecall.llm.storage import as_uri, write_bytes
 from closecall.session import shared_folder, shuffle_partitions, tune
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 
 # Groups are dealt to tasks by hash, which is only even if each task gets several.
 GROUPS_PER_TASK = 4
