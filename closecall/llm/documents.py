@@ -1,6 +1,7 @@
 """Column expressions and joins that all operators on documents share."""
 
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,9 @@ from closecall.session import cut_lineage
 WHITE_SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
+# About 50 MB of document keys and what is decided about them.
+MAX_BROADCAST_DECISIONS = 250_000
+
 
 def text_or_empty(text: str | Column = "text") -> Column:
     return F.coalesce(text, F.lit(""))
@@ -43,7 +47,12 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(document_key(), F.struct("*").alias("row"))
 
 
-def for_join_with_texts(decisions: DataFrame) -> DataFrame:
-    """Fix and count narrow rows about some documents. A short list spares the texts a shuffle."""
+def for_join_with_texts(
+    decisions: DataFrame, gather: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """Fix and count narrow rows about some documents. A short list spares the texts a shuffle.
+
+    `gather` may pack the rows into fewer; they are counted before that.
+    """
     decisions = cut_lineage(decisions)
-    return broadcast_if_small(decisions, decisions.count())
+    return broadcast_if_small(gather(decisions), decisions.count(), MAX_BROADCAST_DECISIONS)

@@ -12,9 +12,8 @@ document, and all get the same result. Rows that only share an id follow a hash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from closecall.llm.documents import document_key, keyed_rows, text_or_empty
+from closecall.llm.documents import document_key, for_join_with_texts, keyed_rows, text_or_empty
 from closecall.llm.suffix_array import maximal_repeats
-from closecall.operators.joins import broadcast_if_small
 from closecall.operators.ordered import with_rank
 from closecall.session import cut_lineage, tune
 
@@ -101,12 +100,14 @@ def _repeated_lines(docs: DataFrame) -> DataFrame:
     return with_rank(occurrences, ["key", "line"], "position")
 
 
-def _cleaned(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
-    runs = cut_lineage(repeated_runs(docs, min_lines, min_chars))
+def _runs_by_document(runs: DataFrame) -> DataFrame:
     run = F.struct("first_line", "last_line", "source_id", "source_line")
-    by_document = runs.groupBy("key").agg(F.sort_array(F.collect_list(run)).alias("runs"))
-    rows = keyed_rows(docs).join(broadcast_if_small(by_document, runs.count()), "key", "left")
+    return runs.groupBy("key").agg(F.sort_array(F.collect_list(run)).alias("runs"))
+
 
+def _cleaned(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
+    runs = for_join_with_texts(repeated_runs(docs, min_lines, min_chars), _runs_by_document)
+    rows = keyed_rows(docs).join(runs, "key", "left")
     spans = F.transform("runs", lambda run: F.sequence(run["first_line"], run["last_line"]))
     rows = rows.withColumn("runs", F.coalesce("runs", F.array())).withColumns(
         {"lines": F.split("row.text", "\n"), "removed": F.array_distinct(F.flatten(spans))}

@@ -59,7 +59,7 @@ def test_groups_are_exact_even_when_fingerprints_collide(spark, fingerprint_bits
     assert bag(found) == bag(brute_force(corpus()))
 
 
-def test_one_unchanged_row_of_each_group_stays(spark):
+def test_one_unchanged_row_of_each_group_stays(spark, no_broadcasts):
     docs = documents(spark, corpus())
     kept = drop_exact_duplicates(docs)
     assert_rows_unchanged(kept, docs)

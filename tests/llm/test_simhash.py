@@ -115,7 +115,7 @@ def test_groups_of_an_odd_corpus(spark):
     assert bag(unsigned) == bag(brute_force(corpus()))
 
 
-def test_one_unchanged_row_of_each_group_stays(spark):
+def test_one_unchanged_row_of_each_group_stays(spark, no_broadcasts):
     docs = documents(spark, corpus())
     kept = drop_near_duplicates(docs)
     assert_rows_unchanged(kept, docs)
