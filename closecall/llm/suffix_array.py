@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 from closecall.functions.times import floor_div
 from closecall.llm.workers import group_count, prepare_workers
 from closecall.operators.ordered import with_rank, with_serial
-from closecall.session import as_written_table, cut_lineage
+from closecall.session import as_written_table, cut_lineage, shuffle_partitions
 
 # One step of the search for a common prefix covers this many levels of the doubling.
 LEVELS_PER_STEP = 5
 ENTRIES_PER_SLICE = 500_000
+# Checkpoints are lighter to plan with than tables, so only every few levels get a real size.
+LEVELS_PER_TABLE = 8
 
 ENTRY_COLUMNS = (
     "rank long, symbol long, position long, lcp long, length long, source long, is_open boolean"
@@ -63,7 +65,8 @@ def rank_suffixes(sequences: DataFrame) -> tuple[DataFrame, int]:
 
     def with_second_halves(suffixes: DataFrame, span: int) -> DataFrame:
         second_half = F.lead("ranks", span).over(Window.partitionBy("end").orderBy("position"))
-        return as_written_table(suffixes.withColumn("next_ranks", second_half))
+        keep = cut_lineage if span.bit_length() % LEVELS_PER_TABLE else as_written_table
+        return keep(suffixes.withColumn("next_ranks", second_half))
 
     active = sequences.select("position", "end", "length", F.array("symbol").alias("ranks"))
     active = with_second_halves(active, 1)
@@ -81,7 +84,8 @@ def rank_suffixes(sequences: DataFrame) -> tuple[DataFrame, int]:
         )
         span *= 2
         active = with_second_halves(grown.select(*tails.columns).union(tails), span)
-    return reduce(DataFrame.union, finished, active).select("position", "end", "ranks"), longest
+    ranked = reduce(DataFrame.union, finished, active).select("position", "end", "ranks")
+    return cut_lineage(ranked.coalesce(shuffle_partitions(sequences.sparkSession))), longest
 
 
 def with_lcp(entries: DataFrame, suffixes: DataFrame, longest: int) -> DataFrame:
@@ -139,7 +143,8 @@ def _longest_earlier_matches(entries: DataFrame) -> DataFrame:
     )
     local = cut_lineage(unmatched.groupBy("slice").applyInArrow(_walk_intervals, ENTRY_COLUMNS))
     across = local.where("is_open").groupBy("symbol").applyInArrow(_walk_intervals, ENTRY_COLUMNS)
-    return local.where(~F.col("is_open")).union(across).select("position", "length", "source")
+    settled = local.where(~F.col("is_open")).union(cut_lineage(across))
+    return settled.select("position", "length", "source")
 
 
 def _walk_intervals(entries: pa.Table) -> pa.Table:

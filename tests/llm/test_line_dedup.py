@@ -40,7 +40,7 @@ def corpus() -> list[tuple]:
     lines = ["hot", "hot", "hot\r", "a", " b", "a longer line", "", *map(str, range(12))]
     texts = ["\n".join(draw.choices(lines, k=draw.randint(0, 25))) for _ in range(60)]
     passage = [f"passage {number}" for number in range(45)]
-    texts += ["\n".join(passage), "\n".join(["new", *passage[3:41], "end"]), "again\n" * 40]
+    texts += ["\n".join(passage), "\n".join(["new", *passage[3:41], "end"]), "again\n" * 140]
     return list(enumerate(texts))
 
 
@@ -78,7 +78,7 @@ def test_later_copies_of_long_enough_runs_go(spark, several_partitions, min_line
             assert (run.source_id, run.source_line) < (row.doc_id, run.first_line)
 
 
-def test_odd_documents(spark):
+def test_odd_documents(spark, no_broadcasts):
     rows = [
         (1, "menu\nlogin\nfirst"),
         (1, "menu\nlogin\nfirst"),
