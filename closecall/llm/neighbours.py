@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from closecall.functions.literals import look_up_in
 from closecall.llm import permutation_index
+from closecall.llm.documents import for_join_with_texts
 from closecall.llm.permutation_index import Shard, best_of, inner_products, nearest_pivots
 from closecall.llm.pieces import list_view
 from closecall.llm.workers import prepare_workers
@@ -128,36 +129,49 @@ def build_index(
         layout[band] = {"first": n_shards, "count": -(-n_vectors // vectors_per_shard)}
         n_shards += layout[band]["count"]
     own = look_up_in(layout, "band", "struct<first: long, count: long>")
+    element_type = _element_type(vectors)
 
     def build_shard(shard: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("vec_id")
         ids, matrix = rows["vec_id"].to_numpy(), _matrix(rows, dimension)
         built = Shard.build(ids, matrix, pivots, order_length)
-        return built.to_row().append_column("shard", pa.array(shard))
+        return built.to_row(element_type).append_column("shard", pa.array(shard))
 
     shards = (
         usable.withColumn("shard", own["first"] + F.pmod(F.xxhash64("vec_id"), own["count"]))
         .groupBy("shard")
-        .applyInArrow(build_shard, f"{permutation_index.COLUMNS}, shard long")
+        .applyInArrow(build_shard, f"{permutation_index.shard_columns(element_type)}, shard long")
     )
     return PermutationIndex(pivots, order_length, cut_lineage(shards), max(n_shards, 1))
 
 
+def _element_type(vectors: DataFrame) -> str:
+    """Single precision is stored and shuffled as it is, and widened only within a task."""
+    is_single = vectors.select("embedding").dtypes[0][1] == "array<float>"
+    return "float" if is_single else "double"
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
-    typed = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    """The rows that take part. Only vectors that share an id are shuffled to pick one of them."""
+    typed = vectors.select(
+        F.col("vec_id").cast("long"), F.col("embedding").cast(f"array<{_element_type(vectors)}>")
+    ).where(F.col("vec_id").isNotNull())
+    shared_ids = for_join_with_texts(
+        typed.groupBy("vec_id").count().where(F.col("count") > 1).select("vec_id")
+    )
     # Spark orders NaN above infinity, and a null component makes the condition null.
     is_finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     has_direction = F.exists("embedding", lambda value: value != 0)
-    return (
-        typed.where(F.col("vec_id").isNotNull() & is_finite & has_direction)
-        .groupBy("vec_id")
-        .agg(F.min("embedding").alias("embedding"))
-    )
+    sound = typed.where(is_finite & has_direction)
+    rivals = sound.join(shared_ids, "vec_id", "left_semi")
+    smallest = rivals.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    return sound.join(shared_ids, "vec_id", "left_anti").union(smallest)
 
 
 def _length_band() -> Column:
     """The rounded binary logarithm of the squared length. Doubles allow about 2,100 of them."""
-    squared = F.aggregate("embedding", F.lit(0.0), lambda total, value: total + value * value)
+    values = F.col("embedding").cast("array<double>")
+    squared = F.aggregate(values, F.lit(0.0), lambda total, value: total + value * value)
     return F.coalesce(F.rint(F.log2(squared)).try_cast("int"), F.lit(0))
 
 

@@ -12,10 +12,13 @@ import pyarrow as pa
 
 VECTORS_PER_STEP = 1024
 
-COLUMNS = (
-    "ids array<long>, vectors array<double>, "
-    "file_starts array<long>, posted_rows array<int>, posted_places array<short>"
-)
+
+def shard_columns(element_type: str) -> str:
+    """The schema of a stored shard whose vectors hold `float` or `double` numbers."""
+    return (
+        f"ids array<long>, vectors array<{element_type}>, "
+        "file_starts array<long>, posted_rows binary, posted_places binary"
+    )
 
 
 def directions(vectors: np.ndarray) -> np.ndarray:
@@ -64,17 +67,30 @@ class Shard(NamedTuple):
         posted_pivots = nearest_pivots(vectors, pivots, length).ravel()
         rows, places = np.divmod(np.argsort(posted_pivots, kind="stable"), length)
         starts = np.append(0, np.cumsum(np.bincount(posted_pivots, minlength=len(pivots))))
-        return cls(ids, vectors, starts, rows.astype(np.int32), places.astype(np.int16))
-
-    def to_row(self) -> pa.Table:
-        """One row of `COLUMNS`."""
-        lists = [pa.ListArray.from_arrays([0, field.size], field.ravel()) for field in self]
-        return pa.table(lists, self._fields)
+        return cls(ids, vectors, starts, rows, places)
+
+    def to_row(self, element_type: str) -> pa.Table:
+        """One row of `shard_columns`. Postings take the narrowest integers that hold them."""
+        vectors = pa.array(self.vectors.ravel()).cast(element_type)
+        lists = [
+            pa.ListArray.from_arrays([0, len(values)], values)
+            for values in (self.ids, vectors, self.file_starts)
+        ]
+        postings = [
+            pa.array([values.astype(np.min_scalar_type(values.max())).tobytes()])
+            for values in (self.posted_rows, self.posted_places)
+        ]
+        return pa.table(lists + postings, self._fields)
 
     @classmethod
     def from_row(cls, row: pa.Table) -> Self:
-        ids, vectors, *files = (row[name][0].values.to_numpy() for name in cls._fields)
-        return cls(ids, vectors.reshape(len(ids), -1), *files)
+        *lists, rows, places = (row[name][0] for name in cls._fields)
+        ids, vectors, starts = (cell.values.to_numpy() for cell in lists)
+        postings = (
+            np.frombuffer(packed, f"u{len(packed) // starts[-1]}")
+            for packed in (rows.as_py(), places.as_py())
+        )
+        return cls(ids, vectors.astype(float).reshape(len(ids), -1), starts, *postings)
 
     def footrule_distances(self, order: np.ndarray) -> np.ndarray:
         """How far each vector's pivots are displaced from `order`; a missing one counts as last.

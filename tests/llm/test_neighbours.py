@@ -66,6 +66,21 @@ def test_odd_vectors(spark):
     assert sorted(found.collect()) == [(1, 1, 2, 4.0), (1, 2, 3, 4.0), (1, 3, 4, -3.0)]
 
 
+def test_single_precision_gives_the_result_of_the_same_numbers_as_doubles(spark):
+    vectors = np.random.default_rng(16).normal(size=(400, 8)).astype(np.float32)
+    vectors[:3] *= np.float32(1e30)
+    doubles = table(spark, enumerate(vectors.tolist()))
+    singles = doubles.selectExpr("vec_id", "CAST(embedding AS array<float>) AS embedding")
+    one, other = (build_index(rows).search(rows, 5).collect() for rows in (singles, doubles))
+    assert sorted(one) == sorted(other)
+
+
+def test_of_vectors_that_share_an_id_the_smallest_usable_one_counts(spark, no_broadcasts):
+    rows = table(spark, [(1, [1.0]), (2, [300.0]), (2, [3.0]), (2, [0.0]), (2, None)])
+    found = build_index(rows).search(rows, 5)
+    assert sorted(found.collect()) == [(1, 1, 2, 3.0), (2, 1, 1, 3.0)]
+
+
 def test_no_vectors_no_queries_and_no_other_vector(spark):
     nothing, one = table(spark, []), table(spark, [(0, [1.0, 2.0])])
     for vectors, asked in [(nothing, nothing), (nothing, one), (one, nothing), (one, one)]:
