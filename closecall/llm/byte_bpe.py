@@ -11,9 +11,10 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from closecall.llm.documents import text_bytes
 from closecall.llm.pieces import PieceCache, encode_by_piece, list_view
@@ -21,9 +22,7 @@ from closecall.llm.rank_queue import PairMerger
 from closecall.llm.workers import prepare_workers, worker_state
 
 # The pre-tokens of GPT-2: contractions, letters, digits, other signs, and white space.
-SPLIT_PATTERN = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-)
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 def parse_ranks(content: bytes) -> dict[bytes, int]:
@@ -41,6 +40,9 @@ class BatchCodec:
     def __init__(self, ranks: dict[bytes, int]):
         tokens = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array(map(tokens.get, range(max(tokens) + 1)), pa.binary())
+        # This engine takes the same characters for letters and digits as tiktoken does. The
+        # `regex` module follows a newer Unicode, and would split some texts differently.
+        self._split = Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
         self._merge = PairMerger(ranks).merge
         self._cache = PieceCache(self._encode_pieces)
 
@@ -56,7 +58,7 @@ class BatchCodec:
     def _encode_pieces(self, pieces: list[str]) -> pa.ListArray:
         ids, bounds = [], [0]
         for piece in pieces:
-            for pre_token in SPLIT_PATTERN.findall(piece):
+            for pre_token, _ in self._split(piece):
                 ids += self._merge(pre_token.encode())
             bounds.append(len(ids))
         return pa.ListArray.from_arrays(bounds, pa.array(ids, pa.int32()))

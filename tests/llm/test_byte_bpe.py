@@ -17,7 +17,7 @@ from tests.llm.corpus import ODD_ROWS, bag, documents, sample_rows
 
 SPACES = " \n\t\r\x0b\x0c\x1c\x85\u00a0\u1680\u2003\u2028\u202f\u205f\u3000"
 AWKWARD_TEXTS = st.text(
-    st.sampled_from(SPACES + "  ..,,'stAé1…") | st.characters(exclude_categories=["Cn", "Cs"])
+    st.sampled_from(SPACES + "  ..,,'stAé1…") | st.characters(exclude_categories=["Cs"])
 )
 
 
@@ -35,7 +35,7 @@ def codec(rank_file) -> BatchCodec:
 def library(rank_file) -> tiktoken.Encoding:
     ranks = parse_ranks(Path(rank_file).read_bytes())
     return tiktoken.Encoding(
-        "test", pat_str=SPLIT_PATTERN.pattern, mergeable_ranks=ranks, special_tokens={}
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
     )
 
 
@@ -74,7 +74,14 @@ def test_any_text_encodes_as_the_library_does_and_decodes_again(codec, library,
     assert codec.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
-@pytest.mark.parametrize("letters", ["a", "etaoin", "日本語"])
+def test_letters_and_digits_are_those_of_the_library(codec, library):
+    # Only after a letter, a digit or white space does the apostrophe start a contraction.
+    codes = [code for code in range(0, 0x40000, 5) if not 0xD800 <= code < 0xE000]
+    texts = [f"{chr(code)}'s" for code in codes]
+    assert codec.encode(pa.array(texts)).to_pylist() == list(map(library.encode_ordinary, texts))
+
+
+@pytest.mark.parametrize("letters", ["a", "etaoin", "日本語", " \n"])
 def test_a_very_long_pre_token(codec, library, letters):
     text = "".join(random.Random(5).choices(letters, k=40_000))
     assert codec.encode(pa.array([text])).to_pylist() == [library.encode_ordinary(text)]
