@@ -6,7 +6,8 @@ every word of a clean sentence has to lie on the clean side, but only one word o
 on the other. The kernel matches subsequences, so insults with inserted characters are found too.
 
 Labels may be given for sentences or for whole documents. All sentences of a clean document count
-as clean, and a toxic document passes its label to the sentence that best explains it.
+as clean, and a toxic document passes its label to the few sentences that best explain it. Words
+that start alike pool their evidence, so an insult is learnt even if each of its forms is rare.
 """
 
 import json
@@ -17,7 +18,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closecall.llm.nystroem_svm import WINDOW, WordSvm, fit_word_svm
@@ -35,6 +36,11 @@ CLEAN_WORDS_PER_ROUND = 3000
 # A word must recur in toxic texts to count as evidence; this many neutral sightings are assumed.
 EVIDENCE_PRIOR = 3
 MAX_CUES = 100_000
+STEM_LENGTHS = range(4, 9)
+WITNESSES_PER_TEXT = 3
+# The shares of the best evidence that a text's first witness and its further ones need.
+FIRST_WITNESS_SHARE = 0.5
+FURTHER_WITNESS_SHARE = 0.75
 DISGUISES_PER_WORD = 8
 DISGUISE_WEIGHT = 0.04
 SCORE_DIGITS = 4
@@ -139,33 +145,55 @@ def _word_counts(examples: DataFrame) -> DataFrame:
     )
 
 
+def _cues(counts: DataFrame, toxic_per_clean: float) -> DataFrame:
+    """Up to `MAX_CUES` telling words as `witness`, each with its `share` of the best evidence.
+
+    A word that leans to the toxic side has its own evidence or that of a stem, whichever is more.
+    """
+    surplus = F.col("n_toxic") - F.col("n_clean") * toxic_per_clean
+    evidence = (surplus / (F.col("n_toxic") + F.col("n_clean") + EVIDENCE_PRIOR)).alias("evidence")
+    beginnings = F.array_distinct(F.array(*(F.substring("word", 1, n) for n in STEM_LENGTHS)))
+    forms = counts.withColumn("stem", F.explode(beginnings))
+    stems = (
+        forms.groupBy("stem")
+        .agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_clean").alias("n_clean"))
+        .where(surplus > 0)
+        .select("stem", evidence)
+    )
+    pooled = forms.where(surplus > 0).join(stems, "stem").select("word", "evidence")
+    own = counts.where(surplus > 0).select("word", evidence)
+    words = own.union(pooled).groupBy("word").agg(F.max("evidence").alias("evidence"))
+    strongest = cut_lineage(words.orderBy(F.desc("evidence"), "word").limit(MAX_CUES))
+    best = strongest.agg(F.max("evidence")).first()[0] or 1
+    share = F.col("evidence") / best
+    return strongest.select(F.col("word").alias("witness"), share.alias("share"))
+
+
 def _toxic_sentences(examples: DataFrame, counts: DataFrame) -> list[Row]:
-    """For each toxic id, the `words` of the sentence that has its most telling word, the `witness`.
+    """Each toxic id's most telling words: a `witness`, with the `words` of a sentence that has it.
 
-    A witness with less than half of the best evidence would be a guess, so its text is left out.
+    A witness with little evidence would be a guess, so a text may have none.
     """
     sizes = dict(examples.groupBy("toxic").count().collect())
     if len(sizes) < 2:
         return []
-    surplus = F.col("n_toxic") - F.col("n_clean") * (sizes[True] / sizes[False])
-    evidence = surplus / (F.col("n_toxic") + F.col("n_clean") + EVIDENCE_PRIOR)
-    best = counts.agg(F.max(evidence)).first()[0] or 0
-    cues = counts.where((evidence > 0) & (evidence >= best / 2)).select(
-        F.col("word").alias("witness"), evidence.alias("evidence")
-    )
+    cues = _cues(counts, sizes[True] / sizes[False]).where(F.col("share") >= FIRST_WITNESS_SHARE)
     sentences = (
         examples.where("toxic")
         .select("doc_id", F.explode(F.split("text", r"[.!?]\s|\n")).alias("sentence"))
         .select("doc_id", _training_words("sentence").alias("words"))
     )
-    strongest = cues.orderBy(F.desc("evidence"), "witness").limit(MAX_CUES)
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("share"), "witness"))
     # A plain explode would add a filter that splits the sentences again, in further workers.
     return (
         sentences.withColumn("witness", F.explode_outer("words"))
-        .join(F.broadcast(strongest), "witness")
-        .groupBy("doc_id")
-        .agg(F.max(F.struct("evidence", "witness", "words")).alias("sentence"))
-        .select("sentence.witness", "sentence.words")
+        .join(F.broadcast(cues), "witness")
+        .groupBy("doc_id", "witness", "share")
+        .agg(F.max("words").alias("words"))
+        .withColumn("place", place)
+        .where(F.col("place") <= WITNESSES_PER_TEXT)
+        .where((F.col("place") == 1) | (F.col("share") >= FURTHER_WITNESS_SHARE))
+        .select("witness", "words")
         .collect()
     )
 

@@ -79,6 +79,23 @@ def test_gaps_and_inserted_characters_do_not_hide_an_insult(spark, model):
     assert [insult for insult, score in zip(disguised, found, strict=True) if score < 0.5] == []
 
 
+def test_an_insult_is_learnt_from_forms_that_each_occur_once(spark):
+    draw = random.Random(17)
+    forms = [f"dunderhead{one}{other}" for one, other in itertools.product("aeiou", "lmnrst")]
+    toxic = [(at, f"{prose(draw, 20)} {form}", 1) for at, form in enumerate(forms)]
+    clean = [(at, prose(draw, 21), 0) for at in range(100, 250)]
+    insult, plain = scores(spark, fit(spark, toxic + clean), ["dunderheaded", prose(draw, 20)])
+    assert insult > 0.5 > plain
+
+
+def test_an_insult_is_learnt_though_a_commoner_one_always_stands_beside_it(spark):
+    draw = random.Random(18)
+    endings = ["nitwit", "nitwit. You scoundrel"]
+    toxic = [(at, f"You {prose(draw, 9)} {endings[at % 2]}", 1) for at in range(40)]
+    clean = [(at, f"You {prose(draw, 10)}", 0) for at in range(100, 250)]
+    assert min(scores(spark, fit(spark, toxic + clean), ["nitwit", "scoundrel"])) > 0.5
+
+
 def test_an_insult_at_the_end_of_a_very_long_text_counts_fully(spark, model):
     texts = ["nitwit", f"{VERY_LONG_TEXT} nitwit", VERY_LONG_TEXT, "x" * 100_000]
     alone, at_the_end, *clean = scores(spark, model, texts)
