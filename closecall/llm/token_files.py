@@ -24,7 +24,8 @@ from closecall.llm.token_format import TokenFileReader, TokenFileWriter
 from closecall.llm.workers import prepare_workers
 from closecall.sources.files import escape_glob
 
-MANIFEST_COLUMNS = "part long, file string, n_documents long, n_tokens long"
+MANIFEST_COLUMNS = "part long, number long, file string, n_documents long, n_tokens long"
+TOKENS_PER_FILE = 1 << 27
 TOKENS_PER_BATCH = 1 << 20
 
 
@@ -34,31 +35,39 @@ def write_token_files(
     tokenize: Callable[[pa.Array], pa.ListArray],
     end_id: int,
     percentile: float = pfor.PERCENTILE,
+    tokens_per_file: int = TOKENS_PER_FILE,
 ) -> None:
     """Tokenize all texts and write them to a new folder by ascending id, each with `end_id` last.
 
     `tokenize` maps a batch of UTF-8 texts to lists of ids. A null or empty text becomes just the
     end id. Every row is written, repeats included; rows that share an id follow a hash of their
     texts, and null ids come last.
+
+    A file ends with the batch of documents that brings it to `tokens_per_file` ids. That bounds the
+    indexes which a writing or reading task holds in memory, however large a partition is.
     """
     target = as_uri(prepare_workers(docs.sparkSession), folder)
 
-    def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = next(batches, None)
-        if first is None:
-            return
-        part = TaskContext.get().partitionId()
-        name = f"tokens-{part:06d}-{uuid.uuid4().hex}.pfor"
+    def write_file(name: str, batches: Iterator[pa.RecordBatch]) -> dict:
+        """Take batches until the file is full, and leave the others to the next file."""
         with create_file(f"{target}/{name}") as file:
-            writer = TokenFileWriter(file, percentile)
-            for batch in itertools.chain([first], batches):
+            writer, room = TokenFileWriter(file, percentile), tokens_per_file
+            for batch in batches:
                 ids, bounds = list_view(tokenize(batch["text"]))
                 ended = np.insert(ids.to_numpy().astype(np.uint32), bounds[1:], end_id)
                 writer.append(batch["doc_id"], np.diff(bounds) + 1, ended)
+                room -= len(ended)
+                if room <= 0:
+                    break
             n_documents, n_tokens = writer.finish()
-        yield pa.RecordBatch.from_pylist(
-            [{"part": part, "file": name, "n_documents": n_documents, "n_tokens": n_tokens}]
-        )
+        return {"file": name, "n_documents": n_documents, "n_tokens": n_tokens}
+
+    def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = TaskContext.get().partitionId()
+        for number, first in enumerate(batches):
+            name = f"tokens-{part:06d}-{number:04d}-{uuid.uuid4().hex}.pfor"
+            written = write_file(name, itertools.chain([first], batches))
+            yield pa.RecordBatch.from_pylist([{"part": part, "number": number, **written}])
 
     in_order = (
         docs.select(document_key(), text_bytes().alias("text"))
@@ -72,7 +81,7 @@ def write_token_files(
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """One row per token file, with the number of ids in the files before it as `start`."""
     manifest = spark.read.schema(MANIFEST_COLUMNS).parquet(f"{escape_glob(folder)}/manifest")
-    end = F.sum("n_tokens").over(Window.orderBy("part"))
+    end = F.sum("n_tokens").over(Window.orderBy("part", "number"))
     return manifest.withColumn("start", end - F.col("n_tokens"))
 
 

@@ -111,6 +111,22 @@ def test_odd_documents_come_back_in_order(
     assert bag(stored) == bag((doc_id, *whole_text_ids(text), 2) for doc_id, text in rows)
 
 
+def test_a_large_partition_goes_on_in_further_files(
+    spark, tmp_path, by_word, whole_text_ids, configure
+):
+    configure("spark.sql.shuffle.partitions", "1")
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    rows = [(doc_id, f"a b {letter}") for doc_id, letter in enumerate("cdefghijklm")]
+    folder = str(tmp_path / "out")
+    write_token_files(documents(spark, rows), folder, by_word, end_id=2, tokens_per_file=16)
+
+    files = sorted(read_manifest(spark, folder).select("start", "n_documents").collect())
+    assert files == [(0, 4), (16, 4), (32, 3)]
+    found = read_token_files(spark, folder).collect()
+    stored = [(row.doc_id, row.start, *np.frombuffer(row.ids, "<u4").tolist()) for row in found]
+    assert sorted(stored) == [(at, 4 * at, *whole_text_ids(text), 2) for at, text in rows]
+
+
 def test_a_file_of_a_failed_attempt_is_not_read(spark, tmp_path, by_word):
     write_token_files(documents(spark, [(1, "a")]), str(tmp_path / "out"), by_word, end_id=2)
     # Made up: what a task leaves behind when its executor is lost.
