@@ -11,6 +11,8 @@ import numpy as np
 import pyarrow as pa
 
 VECTORS_PER_STEP = 1024
+# Beyond numpy's buffer of 8,192 numbers, the order of a row's sum depends on the number of rows.
+COMPONENTS_PER_SUM = 4096
 
 
 def shard_columns(element_type: str) -> str:
@@ -42,7 +44,8 @@ def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, length: int) -> np.n
 
 def inner_products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
     """Summed row by row and not by BLAS, so that equal vectors get exactly equal scores."""
-    return (vectors * query).sum(axis=1)
+    parts = (slice(at, at + COMPONENTS_PER_SUM) for at in range(0, len(query), COMPONENTS_PER_SUM))
+    return sum(np.einsum("ij,j->i", vectors[:, part], query[part]) for part in parts)
 
 
 def best_of(rows: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
@@ -99,10 +102,12 @@ class Shard(NamedTuple):
         something off. So only the inverted files of the pivots in `order` are read.
         """
         length = len(order)
-        starts, sizes = self.file_starts[order], np.diff(self.file_starts)[order]
-        postings = np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
-        later_places = np.maximum(self.posted_places[postings], np.repeat(np.arange(length), sizes))
-        relief = np.bincount(self.posted_rows[postings], 2 * (length - later_places), len(self.ids))
+        starts, stops = self.file_starts[order], self.file_starts[order + 1]
+        files = list(map(slice, starts.tolist(), stops.tolist()))
+        rows = np.concatenate([self.posted_rows[file] for file in files])
+        places = np.concatenate([self.posted_places[file] for file in files])
+        own_places = np.repeat(np.arange(length, dtype=np.min_scalar_type(length)), stops - starts)
+        relief = 2 * np.bincount(rows, length - np.maximum(places, own_places), len(self.ids))
         largest = length * (length + 1)
         return (largest - relief).astype(np.min_scalar_type(largest))
 
@@ -121,7 +126,7 @@ class Shard(NamedTuple):
         while start < len(candidates):
             wave, n_known = candidates[start:stop], len(rows)
             rows = np.append(rows, wave)
-            scores = np.append(scores, inner_products(self.vectors[wave], query))
+            scores = np.append(scores, inner_products(self.vectors.take(wave, axis=0), query))
             best = best_of(rows, scores, k)
             rows, scores = rows[best], scores[best]
             if np.count_nonzero(best >= n_known) <= tolerance * k:

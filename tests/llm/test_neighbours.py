@@ -8,7 +8,7 @@ import pytest
 
 from closecall.llm import neighbours, queries
 from closecall.llm.neighbours import build_index
-from closecall.llm.permutation_index import Shard, directions, nearest_pivots
+from closecall.llm.permutation_index import Shard, directions, inner_products, nearest_pivots
 from tests.comparing import sample_folder
 from tests.llm.corpus import sample_rows
 
@@ -42,6 +42,24 @@ def test_inverted_files_give_the_footrule_distance():
     assert distances.tolist() == np.abs(places - places[0]).sum(axis=1).tolist()
 
 
+@pytest.mark.parametrize("length", [1, 255, 256, 257])
+def test_narrow_postings_of_a_stored_shard_do_not_overflow(length):
+    draw = np.random.default_rng(19)
+    vectors, pivots = draw.normal(size=(40, 4)), directions(draw.normal(size=(300, 4)))
+    orders, places = nearest_pivots(vectors, pivots, length), np.full((40, 300), length)
+    np.put_along_axis(places, orders, np.arange(length), axis=1)
+    stored = Shard.from_row(Shard.build(np.arange(40), vectors, pivots, length).to_row("double"))
+    distances = stored.footrule_distances(orders[0])
+    assert distances.tolist() == np.abs(places - places[0]).sum(axis=1).tolist()
+
+
+@pytest.mark.parametrize("dimension", [1, 3, 17, 64, 769, 10_001])
+def test_equal_vectors_tie_exactly_wherever_they_stand(dimension):
+    vector, query = np.random.default_rng(20).normal(size=(2, dimension))
+    scores = [inner_products(np.tile(vector, (n_rows, 1)), query) for n_rows in (1, 2, 7, 300)]
+    assert len(set(np.concatenate(scores))) == 1
+
+
 @pytest.mark.parametrize("spread", [0, 0.5])
 def test_recall_over_shards_and_blocks_with_a_crowd_and_uneven_lengths(spark, monkeypatch, spread):
     monkeypatch.setattr(neighbours, "QUERIES_PER_BLOCK", 100)
