@@ -2,8 +2,9 @@
 
 Lines end at `\\n` and are compared without the ASCII white space around them. Blank lines neither
 count nor break a run, and go only if they stand inside a deleted one. A run is deleted if the same
-lines start earlier in the corpus, by document id and then line, and it is too long to be chance:
-`min_lines` lines or `min_chars` characters. The first occurrence of a line therefore always stays.
+lines start earlier in the corpus, by document id and then line. A single line is a run too, so of
+each line just the first occurrence stays. To spare short repeats, raise `min_lines`: a run with
+fewer lines then goes only if it has `min_chars` characters.
 
 A null or empty text has no lines and stays as it is. Rows that repeat both id and text are one
 document, and all get the same result. Rows that only share an id follow a hash of their texts.
@@ -17,7 +18,7 @@ from closecall.llm.suffix_array import maximal_repeats
 from closecall.operators.ordered import with_rank
 from closecall.session import cut_lineage, tune
 
-MIN_LINES = 2
+MIN_LINES = 1
 MIN_CHARS = 100
 
 PADDING = " \t\r\x0b\x0c"

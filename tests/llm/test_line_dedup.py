@@ -19,7 +19,7 @@ def filled_lines(text: str | None) -> list[tuple[int, str]]:
     return [(number, line) for number, line in enumerate(lines) if line]
 
 
-def brute_force(rows: list[tuple], min_lines: int = 2, min_chars: int = 100) -> dict[int, str]:
+def brute_force(rows: list[tuple], min_lines: int = 1, min_chars: int = 100) -> dict[int, str]:
     earlier, cleaned = defaultdict(list), {}
     for doc_id, text in sorted(rows):
         filled, removed = filled_lines(text), set()
@@ -64,7 +64,7 @@ def test_suffix_array_and_its_common_prefixes(spark, several_partitions):
     assert [entry.lcp for entry in found] == shared
 
 
-@pytest.mark.parametrize(("min_lines", "min_chars"), [(2, 100), (4, 14)])
+@pytest.mark.parametrize(("min_lines", "min_chars"), [(1, 100), (2, 100), (4, 14)])
 def test_later_copies_of_long_enough_runs_go(spark, several_partitions, min_lines, min_chars):
     found = dedup_lines(documents(spark, corpus()), min_lines, min_chars).collect()
     assert {row.doc_id: row.text for row in found} == brute_force(corpus(), min_lines, min_chars)
@@ -78,6 +78,16 @@ def test_later_copies_of_long_enough_runs_go(spark, several_partitions, min_line
             assert (run.source_id, run.source_line) < (row.doc_id, run.first_line)
 
 
+def test_short_lines_between_unique_ones_stay_only_where_they_first_occur(spark):
+    # These pages are made up for the test. All share a footer, and one has a line twice.
+    rows = [(n, f"story {n}\nShare this page\nauthor {n}") for n in range(30)]
+    rows.append((30, "ok\nlast story\nok"))
+    first, *later, last = sorted(dedup_lines(documents(spark, rows)).collect())
+    assert first == (*rows[0], 3, 0, [])
+    assert later == [(n, f"story {n}\nauthor {n}", 3, 1, [(1, 1, 0, 1)]) for n in range(1, 30)]
+    assert last == (30, "ok\nlast story", 3, 1, [(2, 2, 30, 0)])
+
+
 def test_odd_documents(spark, no_broadcasts):
     rows = [
         (1, "menu\nlogin\nfirst"),
@@ -86,7 +96,7 @@ def test_odd_documents(spark, no_broadcasts):
         (None, "menu\nlogin"),
         (2000, f"before\n{VERY_LONG_TEXT}\nafter"),
     ]
-    expected = [*rows[:2], (2, "\n\nsecond\nmenu"), (None, ""), (2000, "before\nafter")]
+    expected = [*rows[:2], (2, "\n\nsecond"), (None, ""), (2000, "before\nafter")]
     docs = documents(spark, rows + ODD_ROWS)
     assert bag(drop_repeated_lines(docs)) == bag(documents(spark, expected + ODD_ROWS))
 
