@@ -65,7 +65,8 @@ class PermutationIndex:
         def scan_shard(shard: Shard, ids: np.ndarray, vectors: np.ndarray):
             for own_id, vector in zip(ids, vectors, strict=True):
                 others = shard.ids != own_id
-                found, scores = shard.ids[others], inner_products(shard.vectors, vector)[others]
+                scores = np.repeat(inner_products(shard.vectors, vector), np.diff(shard.id_starts))
+                found, scores = shard.ids[others], scores[others]
                 best = best_of(found, scores, k)
                 yield found[best], scores[best]
 

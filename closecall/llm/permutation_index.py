@@ -18,7 +18,7 @@ COMPONENTS_PER_SUM = 4096
 def shard_columns(element_type: str) -> str:
     """The schema of a stored shard whose vectors hold `float` or `double` numbers."""
     return (
-        f"ids array<long>, vectors array<{element_type}>, "
+        f"ids array<long>, id_starts array<long>, vectors array<{element_type}>, "
         "file_starts array<long>, posted_rows binary, posted_places binary"
     )
 
@@ -57,9 +57,13 @@ def best_of(rows: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
 
 
 class Shard(NamedTuple):
-    """Vectors by ascending id, and the inverted files of all pivots back to back."""
+    """Distinct vectors, and back to back the ids of each and the inverted files of all pivots.
+
+    Equal vectors share one row, whose ids ascend from its place in `id_starts`.
+    """
 
     ids: np.ndarray
+    id_starts: np.ndarray
     vectors: np.ndarray
     file_starts: np.ndarray
     posted_rows: np.ndarray
@@ -67,17 +71,23 @@ class Shard(NamedTuple):
 
     @classmethod
     def build(cls, ids: np.ndarray, vectors: np.ndarray, pivots: np.ndarray, length: int) -> Self:
-        posted_pivots = nearest_pivots(vectors, pivots, length).ravel()
+        row_of = {}
+        # Adding zero gives -0.0 the bytes of 0.0.
+        own_rows = [row_of.setdefault(vector.tobytes(), len(row_of)) for vector in vectors + 0.0]
+        by_row = np.lexsort((ids, own_rows))
+        id_starts = np.append(0, np.cumsum(np.bincount(own_rows)))
+        distinct = vectors[by_row[id_starts[:-1]]]
+        posted_pivots = nearest_pivots(distinct, pivots, length).ravel()
         rows, places = np.divmod(np.argsort(posted_pivots, kind="stable"), length)
         starts = np.append(0, np.cumsum(np.bincount(posted_pivots, minlength=len(pivots))))
-        return cls(ids, vectors, starts, rows, places)
+        return cls(ids[by_row], id_starts, distinct, starts, rows, places)
 
     def to_row(self, element_type: str) -> pa.Table:
         """One row of `shard_columns`. Postings take the narrowest integers that hold them."""
         vectors = pa.array(self.vectors.ravel()).cast(element_type)
         lists = [
             pa.ListArray.from_arrays([0, len(values)], values)
-            for values in (self.ids, vectors, self.file_starts)
+            for values in (self.ids, self.id_starts, vectors, self.file_starts)
         ]
         postings = [
             pa.array([values.astype(np.min_scalar_type(values.max())).tobytes()])
@@ -88,12 +98,13 @@ class Shard(NamedTuple):
     @classmethod
     def from_row(cls, row: pa.Table) -> Self:
         *lists, rows, places = (row[name][0] for name in cls._fields)
-        ids, vectors, starts = (cell.values.to_numpy() for cell in lists)
+        ids, id_starts, vectors, starts = (cell.values.to_numpy() for cell in lists)
         postings = (
             np.frombuffer(packed, f"u{len(packed) // starts[-1]}")
             for packed in (rows.as_py(), places.as_py())
         )
-        return cls(ids, vectors.astype(float).reshape(len(ids), -1), starts, *postings)
+        vectors = vectors.astype(float).reshape(len(id_starts) - 1, -1)
+        return cls(ids, id_starts, vectors, starts, *postings)
 
     def footrule_distances(self, order: np.ndarray) -> np.ndarray:
         """How far each vector's pivots are displaced from `order`; a missing one counts as last.
@@ -107,7 +118,7 @@ class Shard(NamedTuple):
         rows = np.concatenate([self.posted_rows[file] for file in files])
         places = np.concatenate([self.posted_places[file] for file in files])
         own_places = np.repeat(np.arange(length, dtype=np.min_scalar_type(length)), stops - starts)
-        relief = 2 * np.bincount(rows, length - np.maximum(places, own_places), len(self.ids))
+        relief = 2 * np.bincount(rows, length - np.maximum(places, own_places), len(self.vectors))
         largest = length * (length + 1)
         return (largest - relief).astype(np.min_scalar_type(largest))
 
@@ -118,18 +129,28 @@ class Shard(NamedTuple):
 
         Candidates are reranked in footrule order, in waves that double their number. There is no
         cap: the search goes on until a wave replaces at most the share `tolerance` of the best.
+        Equal vectors count once in a wave and among the best, so copies cannot end it early.
         """
+        ids, id_starts = self.ids, self.id_starts
+        for own in np.flatnonzero(ids == own_id):
+            ids, id_starts = np.delete(ids, own), id_starts - (id_starts > own)
+        n_ids = np.diff(id_starts)
         candidates = np.argsort(self.footrule_distances(order), kind="stable")
-        candidates = candidates[self.ids[candidates] != own_id]
+        candidates = candidates[n_ids[candidates] > 0]
         rows, scores = candidates[:0], np.zeros(0)
         start, stop = 0, 8 * k + len(order)
         while start < len(candidates):
             wave, n_known = candidates[start:stop], len(rows)
             rows = np.append(rows, wave)
             scores = np.append(scores, inner_products(self.vectors.take(wave, axis=0), query))
-            best = best_of(rows, scores, k)
+            best = best_of(ids[id_starts[rows]], scores, k)
             rows, scores = rows[best], scores[best]
             if np.count_nonzero(best >= n_known) <= tolerance * k:
                 break
             start, stop = stop, 2 * stop
-        return self.ids[rows], scores
+
+        counts = np.minimum(n_ids[rows], k)
+        offsets = np.repeat(id_starts[rows] - (np.cumsum(counts) - counts), counts)
+        found, scores = ids[offsets + np.arange(len(offsets))], np.repeat(scores, counts)
+        best = best_of(found, scores, k)
+        return found[best], scores[best]

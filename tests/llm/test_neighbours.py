@@ -75,6 +75,33 @@ def test_recall_over_shards_and_blocks_with_a_crowd_and_uneven_lengths(spark, mo
     assert index.recall(asked, 20) == pytest.approx(recall)
 
 
+def test_groups_of_copies_do_not_hide_the_neighbours_of_other_vectors():
+    draw = np.random.default_rng(21)
+    ids, vectors = np.arange(8192), directions(draw.normal(size=(8192, 64))).astype(float)
+    vectors[::3] = vectors[ids[::3] % 15]
+    pivots = np.unique(directions(draw.permutation(vectors)[: neighbours.N_PIVOTS]), axis=0)
+    shard = Shard.build(ids, vectors, pivots, neighbours.ORDER_LENGTH)
+    asked, n_true = ids[1::21], []
+    orders = nearest_pivots(vectors[asked], pivots, neighbours.ORDER_LENGTH)
+    for own_id, order in zip(asked, orders, strict=True):
+        found, _ = shard.search(vectors[own_id], order, own_id, 20, neighbours.TOLERANCE)
+        true = np.lexsort((ids, -inner_products(vectors, vectors[own_id])))
+        n_true.append(np.isin(found, true[true != own_id][:20]).sum())
+    assert np.mean(n_true) / 20 >= 0.93
+    assert min(n_true) >= 10
+
+
+@pytest.mark.parametrize("k", [1, 4, 100])
+def test_copies_and_other_ties_go_to_the_smaller_id_but_never_to_the_query(k):
+    ids, vectors = np.arange(60), np.random.default_rng(22).choice([-1.0, 1.0, 2.0], (60, 3))
+    pivots = directions(np.eye(3))
+    shard = Shard.from_row(Shard.build(ids, vectors, pivots, 3).to_row("double"))
+    for own_id, order in zip(ids, nearest_pivots(vectors, pivots, 3), strict=True):
+        found, scores = shard.search(vectors[own_id], order, own_id, k, tolerance=-1)
+        true = sorted((-vectors[n] @ vectors[own_id], n) for n in ids if n != own_id)[:k]
+        assert list(zip(-scores, found, strict=True)) == true
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     usable = [(1, [1.0, 2.0]), (3, [2.0, 1.0]), (2, [2.0, 1.0]), (2, [2.0, 1.0]), (4, [-3.0])]
