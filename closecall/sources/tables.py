@@ -6,7 +6,6 @@ Spark has left its `_SUCCESS` file. A write costs as much as the rows it changes
 is invisible, and nothing is ever deleted. A table has one writer at a time.
 """
 
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -28,6 +27,11 @@ _CHANGE = "change"
 _DATES = "dates"
 _UNLABELLED = "job"
 
+# Scans of a load pass over this table within it, because of the underscore.
+_LIVE_DATES = "_live/dates"
+_DATE_COLUMNS = "date string, number long, kind string"
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 # Some clusters turn the `_SUCCESS` file off by default.
 _WITH_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
@@ -166,10 +170,11 @@ class Table:
             if len(self._live()) > 1:
                 self.compact()
             return
-        folders = self._date_folders(self._since_last_full())
-        if spread := [date for date, parts in folders.items() if len(parts) > 1]:
-            is_spread = F.col(self.split.column).cast("string").isin(spread)
-            self._write(self._read(F.lit(True), is_spread), _DATES, None)
+        counts = self._live_dates(self._since_last_full()).groupBy("date").count()
+        if spread := [row.date for row in counts.where(F.col("count") > 1).collect()]:
+            self._write(self._read(F.lit(True), self._folder_date().isin(spread)), _DATES, None)
+            loads = self._since_last_full()
+            _save(self._live_dates(loads), f"{loads[-1].path}/{_LIVE_DATES}")
 
     def unused_folders(self) -> list[str]:
         """Folders of stopped or wholly superseded writes, for a retention policy to remove."""
@@ -186,21 +191,43 @@ class Table:
         last_full = max((i for i, load in enumerate(loads) if load.kind == _FULL), default=0)
         return loads[last_full:]
 
-    def _date_folders(self, loads: list[_Load]) -> dict[str, list[_Load]]:
-        """For each date, the parts of `loads` that hold it and have not been rewritten since."""
-        by_path, folders = {load.path: load for load in loads}, defaultdict(list)
-        for path in glob(self.spark, self.path, f"load=*/{self.split.column}=*"):
-            parent, _, date = path.rpartition(f"/{self.split.column}=")
-            if load := by_path.get(parent):
-                earlier = [] if load.kind == _DATES else folders[date]
-                folders[date] = [*earlier, load._replace(path=path)]
-        return folders
+    def _folder_date(self) -> Column:
+        return F.coalesce(F.col(self.split.column).cast("string"), F.lit(_NULL_FOLDER))
+
+    def _dates_in(self, loads: list[_Load]) -> DataFrame:
+        """Which load holds which date: as the last compaction stored it, and from later loads."""
+        dates, later = empty_table(self.spark, StructType.fromDDL(_DATE_COLUMNS)), []
+        for load in reversed(loads):
+            stored = f"{load.path}/{_LIVE_DATES}"
+            if load.kind == _DATES and glob(self.spark, stored, "_SUCCESS"):
+                dates = self.spark.read.schema(_DATE_COLUMNS).parquet(escape_glob(stored))
+                break
+            later.append(load)
+        name = F.split("load", "-")
+        columns = [self._folder_date(), name[0].cast("long"), name[1]]
+        # A table that was created empty starts without date folders, so its start is scanned apart.
+        for is_full in (True, False):
+            if alike := [load for load in later if (load.kind == _FULL) == is_full]:
+                dates = dates.union(self._scan(alike).select(columns).distinct())
+        return dates
+
+    def _live_dates(self, loads: list[_Load]) -> DataFrame:
+        """The rows of `_dates_in` whose date has not been rewritten by a later load."""
+        dates = self._dates_in(loads)
+        rewrite = F.when(F.col("kind") == _DATES, F.col("number")).otherwise(0)
+        last = dates.groupBy("date").agg(F.max(rewrite).alias("rewrite"))
+        return dates.join(last, "date").where(F.col("number") >= F.col("rewrite")).drop("rewrite")
 
     def _live(self) -> list[_Load]:
         loads = self._since_last_full()
-        if all(load.kind != _DATES for load in loads):
+        end = max((i + 1 for i, load in enumerate(loads) if load.kind == _DATES), default=0)
+        if not end:
             return loads
-        return sorted(part for parts in self._date_folders(loads).values() for part in parts)
+        by_number, parts = {load.number: load for load in loads}, []
+        for date, number, _ in self._live_dates(loads[:end]).collect():
+            load = by_number[number]
+            parts.append(load._replace(path=f"{load.path}/{self.split.column}={date}"))
+        return sorted(parts) + loads[end:]
 
     def _read(self, wanted: Column, folders: Column) -> DataFrame:
         loads = self._live()

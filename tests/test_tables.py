@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from closecall.functions.times import DAY
+from closecall.sources.files import glob
 from closecall.sources.tables import DateSplit, KeyedTable, Table
 from tests.building import NOW, files_below, table, values
 
@@ -102,6 +103,30 @@ def test_compacting_changes_leaves_untouched_weeks_alone(spark, tmp_path):
     assert len(in_use) == 3 and unused and in_use.isdisjoint(unused)
 
 
+def test_live_weeks_are_found_without_listing_them_even_after_a_stop(spark, tmp_path, monkeypatch):
+    def glob_but_no_weeks(*where):
+        paths = glob(*where)
+        assert not any("/week=" in path for path in paths)
+        return paths
+
+    monkeypatch.setattr("closecall.sources.tables.glob", glob_but_no_weeks)
+    later = NOW + timedelta(weeks=1)
+    log = Table(spark, tmp_path / "run [1]", DATED, split=DateSplit("at"))
+    log.create()
+    log.append(table(spark, DATED, [(1, NOW), (2, later), (3, None)]))
+    for row in [(4, NOW), (5, None)]:
+        log.append(table(spark, DATED, [row]))
+        log.compact_changes()
+    log.append(table(spark, DATED, [(6, NOW)]))
+    assert values(log.read(), "k") == [1, 2, 3, 4, 5, 6]
+
+    older, newer = sorted(tmp_path.glob("*/load=*/_live/dates"))
+    assert sorted(pq.read_table(newer)["number"].to_pylist()) == [2, 4, 6]
+    for stopped in (newer, older):
+        (stopped / "_SUCCESS").unlink()
+        assert values(log.read(), "k") == [1, 2, 3, 4, 5, 6]
+
+
 def test_exchange_writes_only_the_difference(spark, keyed, rows, tmp_path):
     keyed.exchange(old=rows(a=1, b=2), new=rows(b=2, c=3))
     assert values(keyed.read()) == [("b", 2), ("c", 3)]
