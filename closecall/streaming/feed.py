@@ -12,6 +12,7 @@ from closecall.functions.prices import mean_error, miss
 from closecall.functions.times import SECOND, elapsed, floor_div
 from closecall.horizons import HORIZON_MINUTES
 from closecall.operators.asof import Probe, matches_before_close, one_row_per_match
+from closecall.operators.joins import BROADCAST_ROW_LIMIT
 from closecall.operators.merge import absent_from, combine, latest_per_key, present_in
 from closecall.operators.ordered import in_even_slices, max_before, with_running
 from closecall.operators.ranges import HIGHEST, LOWEST, remove_numbers
@@ -200,10 +201,11 @@ class LiveAccuracy(StreamJob):
     """Keeps the Brier score per horizon current, with mid quotes as forecasts.
 
     A streaming aggregation holds one quote per market and horizon, so its state is bounded by the
-    markets and needs no watermark, and a repeated frame changes nothing. The join with the markets
-    is spread over `n_salts` tasks per ticker. The first start copies `markets` into the job's
-    folder and every restart goes on with that copy, since the state belongs to it. To score other
-    markets or corrected ones, replay the feed into a new folder.
+    markets and needs no watermark, and a repeated frame changes nothing. Up to `broadcast_limit`
+    markets are broadcast; with more, the join is shuffled and spread over `n_salts` tasks per
+    ticker. The first start copies `markets` into the job's folder and every restart goes on with
+    that copy, since the state belongs to it. To score other markets or corrected ones, replay the
+    feed into a new folder.
     """
 
     name = "live_accuracy"
@@ -217,11 +219,13 @@ class LiveAccuracy(StreamJob):
         markets: DataFrame,
         minutes_before: Sequence[int] = HORIZON_MINUTES,
         n_salts: int = 16,
+        broadcast_limit: int = BROADCAST_ROW_LIMIT,
     ):
         super().__init__(spark, folder)
         self.markets = markets
         self.minutes_before = minutes_before
         self.n_salts = n_salts
+        self.broadcast_limit = broadcast_limit
         forecast = "ticker string, outcome int, matches array<double>"
         subject = "ticker string, close_time timestamp, outcome int"
         total = "minutes_before int, squared_miss decimal(38, 2), n_markets bigint"
@@ -235,16 +239,21 @@ class LiveAccuracy(StreamJob):
         return super().start(*streams, **options)
 
     def prepare(self, frames: DataFrame) -> DataFrame:
-        quotes = ticker_updates(frames).where(is_proper_quote())
-        salt = F.pmod(F.hash("frame_id"), F.lit(self.n_salts))
         mid = (F.col("yes_bid").cast("long") + F.col("yes_ask")) / 2
-        return matches_before_close(
-            self.subjects.read().withColumn("salt", each_value(range(self.n_salts), "int")),
-            quotes.select("ticker", "event_time", "frame_id", mid.alias("mid"), salt.alias("salt")),
-            "event_time",
-            [Probe(m, "mid", "struct(event_time, frame_id)") for m in self.minutes_before],
-            salt="salt",
+        quotes = (
+            ticker_updates(frames)
+            .where(is_proper_quote())
+            .select("ticker", "event_time", "frame_id", mid.alias("mid"))
         )
+        probes = [Probe(m, "mid", "struct(event_time, frame_id)") for m in self.minutes_before]
+        subjects = self.subjects.read()
+        if subjects.count() <= self.broadcast_limit:
+            return matches_before_close(F.broadcast(subjects), quotes, "event_time", probes)
+        # Spark's size estimate overlooks the copies, so without the hint it would broadcast them.
+        copies = subjects.withColumn("salt", each_value(range(self.n_salts), "int")).hint("merge")
+        # A ticker's quotes from one input task stay together, and are reduced to a single row.
+        salted = quotes.withColumn("salt", F.spark_partition_id() % self.n_salts)
+        return matches_before_close(copies, salted, "event_time", probes, salt="salt")
 
     def process(self, batch: DataFrame, label: str) -> None:
         with cached(batch) as changed:

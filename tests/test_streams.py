@@ -255,6 +255,35 @@ def test_a_corrected_market_does_not_spoil_the_live_report(spark, tmp_path, deli
     assert report == [(0.01, 1)] + [(0.25, 1)] * 10
 
 
+def run_and_explain(job, inputs: Inputs, capsys) -> str:
+    """Let a job catch up, and return the physical plan of its last micro-batch."""
+    query = job.start(*job.streams(inputs))
+    query.awaitTermination()
+    query.explain()
+    return capsys.readouterr().out
+
+
+def test_the_live_report_broadcasts_each_market_once(spark, tmp_path, capsys):
+    land(tmp_path, TICKER_FEED, [frame(1, before_close(days=20), yes_bid=49, yes_ask=51)])
+    job = LiveAccuracy(spark, tmp_path, table(spark, MARKETS, [market("A")]))
+    plan = run_and_explain(job, Inputs(spark, tmp_path), capsys)
+    assert "BroadcastHashJoin" in plan and "salt" not in plan
+
+
+def test_the_live_report_goes_on_without_a_broadcast_above_the_limit(spark, tmp_path, capsys):
+    markets = table(spark, MARKETS, [market("A"), market("B", result="no")])
+    inputs, early, late = Inputs(spark, tmp_path), before_close(days=20), before_close(minutes=20)
+    land(tmp_path, TICKER_FEED, [frame(1, early, yes_bid=49, yes_ask=51)])
+    LiveAccuracy(spark, tmp_path, markets).catch_up(inputs)
+    land(tmp_path, TICKER_FEED, [frame(3, late, yes_bid=89, yes_ask=91)])
+    land(tmp_path, TICKER_FEED, [frame(2, late, yes_bid=9, yes_ask=11)])
+    land(tmp_path, TICKER_FEED, [frame(4, early, market_ticker="B", yes_bid=49, yes_ask=51)])
+    job = LiveAccuracy(spark, tmp_path, markets, broadcast_limit=1)
+    plan = run_and_explain(job, inputs, capsys)
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert values(job.result(), "brier_score", "n_markets") == [(0.13, 2)] + [(0.25, 2)] * 10
+
+
 def test_the_highest_snapshot_replaces_a_whole_book_whenever_it_arrives(spark, tmp_path, deliver):
     job = BookArchive(spark, tmp_path)
     first = [
