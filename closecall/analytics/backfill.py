@@ -208,9 +208,10 @@ def trim_to_lookback(
 ) -> DataFrame:
     """The bars that end within their own market's look-back, with its `close_time`."""
     lead = elapsed("end_period_ts", "close_time")
+    # With the ticker taken from the markets, Spark cannot move a later anti-join ahead of the trim.
     return (
-        candles.where(F.col("period_interval").isin(list(lookback_minutes)))
-        .join(markets.select("ticker", "close_time"), "ticker")
+        markets.select("ticker", "close_time")
+        .join(candles.where(F.col("period_interval").isin(list(lookback_minutes))), "ticker")
         .where(lead.between(0, _lookback(lookback_minutes)))
         .select(*candles.columns, "close_time")
     )

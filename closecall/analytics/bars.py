@@ -1,6 +1,7 @@
 """Price bars: built from trades, rolled up, checked against the tape and summarised."""
 
 from collections.abc import Mapping, Sequence
+from math import lcm
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,13 +29,12 @@ from closecall.sources.tape import clean_trades, place_on_tape
 COARSER_PERIOD = {MINUTE_BARS: HOUR_BARS, HOUR_BARS: DAY_BARS}
 
 
-def bars_of_period(trades: DataFrame, period: int) -> DataFrame:
-    """Bars of one period, labelled by their exclusive end, with `volume` and `n_trades`."""
-    end = period_end("ts", period * MINUTE)
+def _bars(trades: DataFrame, period: int) -> DataFrame:
+    """Bars of one period from clean trades, whose `SLICE` of time never cuts through a bar."""
+    end = period_end("ts", period * MINUTE).alias("end_period_ts")
     return (
-        clean_trades(trades, "ticker", "ts", "price", "qty")
-        .withColumn("place", place_on_tape())
-        .groupBy("ticker", F.lit(period).alias("period_interval"), end.alias("end_period_ts"))
+        trades.withColumn("place", place_on_tape())
+        .groupBy(SLICE, "ticker", F.lit(period).alias("period_interval"), end)
         .agg(
             F.min_by("price", "place").alias("price_open"),
             F.max("price").alias("price_high"),
@@ -46,7 +46,9 @@ def bars_of_period(trades: DataFrame, period: int) -> DataFrame:
     )
 
 
-def _roll_up(bars: DataFrame, period: Column, *totals: Column) -> DataFrame:
+def _roll_up(
+    bars: DataFrame, period: Column, *totals: Column, within: Sequence[str] = ()
+) -> DataFrame:
     """Merge bars into bars of a longer `period`. Each price ignores the nulls of its own column."""
 
     def end_if_set(price: str) -> Column:
@@ -56,7 +58,7 @@ def _roll_up(bars: DataFrame, period: Column, *totals: Column) -> DataFrame:
         bars.withColumnRenamed("end_period_ts", "source_end")
         .withColumn("period_interval", period)
         .withColumn("end_period_ts", next_edge("source_end", minutes("period_interval")))
-        .groupBy(*CANDLESTICKS.key)
+        .groupBy(*within, *CANDLESTICKS.key)
         .agg(
             F.min_by("price_open", end_if_set("price_open")).alias("price_open"),
             F.max("price_high").alias("price_high"),
@@ -69,13 +71,30 @@ def _roll_up(bars: DataFrame, period: Column, *totals: Column) -> DataFrame:
 
 
 def bars_from_trades(trades: DataFrame, periods: Sequence[int] = PERIODS) -> DataFrame:
-    """Bars of several periods. Only the shortest is built from trades; the others roll it up."""
-    shortest, *longer = sorted(periods)
+    """Bars of several periods. Only the shortest is built from trades; the others roll it up.
+
+    The tape is shuffled once, by ticker and by slices of time that hold whole bars of every period.
+    """
+    shortest, *longer = sorted(set(periods))
     if any(period % shortest for period in longer):
         raise ValueError(f"periods must be multiples of the shortest one, got {periods}")
-    bars = bars_of_period(trades, shortest)
-    rolled = _roll_up(bars, each_value(longer, "int"), F.sum("n_trades").alias("n_trades"))
-    return bars.unionByName(rolled)
+
+    def build(tape: DataFrame) -> DataFrame:
+        bars = _bars(tape, shortest)
+        if not longer:
+            return bars
+        # The shortest bars roll up to themselves. A union with them would build them twice.
+        every_period = each_value([shortest, *longer], "int")
+        return _roll_up(bars, every_period, F.sum("n_trades").alias("n_trades"), within=[SLICE])
+
+    group = ["ticker", SLICE]
+    sliced = trades.withColumn(SLICE, period_number("ts", lcm(*periods) * MINUTE))
+    return clean_trades(sliced, *group, "ts", "price", "qty", by=group, then=build).drop(SLICE)
+
+
+def bars_of_period(trades: DataFrame, period: int) -> DataFrame:
+    """Bars of one period, labelled by their exclusive end, with `volume` and `n_trades`."""
+    return bars_from_trades(trades, [period])
 
 
 def resample(candles: DataFrame, coarser: Mapping[int, int] = COARSER_PERIOD) -> DataFrame:

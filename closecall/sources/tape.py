@@ -1,11 +1,14 @@
 """The captured trade tape, which repeats rows and holds impossible trades."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closecall.functions.conditions import first_label
 from closecall.functions.prices import HIGHEST_PRICE, LOWEST_PRICE, is_tradable
 from closecall.functions.times import MINUTE, elapsed, time_then_id
+from closecall.operators.grouping import Grouping, Step
 
 LATE_AFTER = 10 * MINUTE
 
@@ -15,13 +18,23 @@ def valid_trades(trades: DataFrame) -> DataFrame:
     return trades.where(is_tradable(F.col("price"), F.col("qty")))
 
 
-def clean_trades(trades: DataFrame, *columns: str) -> DataFrame:
+def clean_trades(
+    trades: DataFrame,
+    *columns: str,
+    by: Sequence[str] = (),
+    then: Step = lambda rows: rows,
+) -> DataFrame:
     """Each valid trade once, with `trade_id` and the given columns.
 
     Rows with one id are copies, so `distinct` on just these columns is enough. Unlike
     `dropDuplicates` on the id, it runs as a hash aggregation and shuffles nothing unused.
+    `then` is applied to the result. It must treat each group of `by` on its own, and shares the
+    shuffle that removes the copies.
     """
-    return valid_trades(trades).select("trade_id", *columns).distinct()
+    tape = valid_trades(trades).select("trade_id", *columns)
+    if not by:
+        return then(tape.distinct())
+    return Grouping.of(tape, by).aggregate(tape, lambda rows: then(rows.distinct()))
 
 
 def place_on_tape() -> Column:

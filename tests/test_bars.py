@@ -2,7 +2,10 @@
 
 from datetime import timedelta
 
+from closecall.analytics.backfill import trim_to_lookback
+from closecall.analytics.bars import bars_from_trades
 from closecall.jobs.research import repair_gaps
+from closecall.operators.merge import absent_from
 from closecall.plans import prices, sync
 from closecall.schemas import CANDLESTICKS, MARKETS, TRADES
 from tests.building import (
@@ -125,3 +128,29 @@ def test_only_holes_within_a_synced_lookback_are_repaired_and_only_once(spark, t
         found = values(history, "period_interval", "price_close", "open_interest", "source")
         assert (found, report) == (expected, [1, 2])
     assert repair_gaps(markets, history, trades, tmp_path).n_added == 0
+
+
+def test_bars_of_all_periods_take_one_shuffle(run_plan, capsys):
+    run_plan(prices.build_candles, trades=[trade(1, CLOSE)]).explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
+
+
+def test_a_day_too_crowded_for_one_task_gives_the_same_bars(spark, monkeypatch, capsys):
+    busy = [trade(n, before_close(seconds=20 * n), n) for n in range(1, 20)]
+    trades = table(spark, TRADES, [*busy, *busy[:3], *[trade(30, CLOSE, ticker="B")] * 2])
+    expected = values(bars_from_trades(trades))
+    assert ("A", 1440, NOW, 19, 19, 1, 1, 19, 19) in expected
+    monkeypatch.setattr("closecall.operators.grouping.ROWS_PER_TASK", 5)
+    bars = bars_from_trades(trades)
+    bars.explain()
+    assert "Union" in capsys.readouterr().out
+    assert values(bars) == expected
+
+
+def test_bars_are_trimmed_before_they_are_compared_with_stored_ones(spark, capsys):
+    rebuilt, stored = (table(spark, CANDLESTICKS, [bar("A", 1, end, 5)]) for end in (CLOSE, NOW))
+    trimmed = trim_to_lookback(rebuilt, table(spark, MARKETS, [market("A")]))
+    absent_from(trimmed, stored, CANDLESTICKS.key).explain()
+    plan = capsys.readouterr().out
+    assert plan.index("LeftAnti") < plan.index("Inner")
