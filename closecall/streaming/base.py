@@ -16,6 +16,7 @@ from typing import ClassVar, TypeVar
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from closecall.operators.grouping import Grouping
 from closecall.operators.merge import combine, present_in
 from closecall.schemas import TableSpec
 from closecall.session import cached, tune
@@ -103,17 +104,26 @@ class StreamJob(ABC):
         return self._open(Table, "seen", f"{row_id} bigint, {arrival} timestamp", [row_id], arrival)
 
 
-def unseen(batch: DataFrame, ledger: Table) -> DataFrame:
-    """The rows that `ledger` lacks, each once."""
-    return ledger.absent(batch).distinct()
+def unseen(batch: DataFrame, ledger: Table, by: Sequence[str] = ()) -> DataFrame:
+    """The rows that `ledger` lacks, each once.
+
+    With `by`, which costs one more pass over the batch, they come in tasks of bounded size and
+    grouped so that an aggregation by those columns needs no shuffle of its own.
+    """
+    absent = ledger.absent(batch)
+    if not by:
+        return absent.distinct()
+    return Grouping.of(batch, by).aggregate(absent, lambda rows: rows.distinct())
 
 
 @contextmanager
-def first_arrivals(batch: DataFrame, ledger: Table, label: str) -> Iterator[DataFrame]:
+def first_arrivals(
+    batch: DataFrame, ledger: Table, label: str, by: Sequence[str] = ()
+) -> Iterator[DataFrame]:
     """Yield the `unseen` rows, and enter them in `ledger` if the block succeeds."""
     # A ledger that has rows reads the batch once more, to find the weeks that it touches.
     reused = cached(batch) if ledger.exists() else nullcontext()
-    with reused, cached(unseen(batch, ledger)) as fresh:
+    with reused, cached(unseen(batch, ledger, by)) as fresh:
         yield fresh
         ledger.append(fresh, label)
 

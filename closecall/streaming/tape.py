@@ -70,14 +70,14 @@ class MinuteBars(StreamJob):
         self.seen = self._open_ledger("trade_id", "published_at")
 
     def prepare(self, trades: DataFrame) -> DataFrame:
-        return valid_trades(trades)
+        return valid_trades(trades).withColumn("end_period_ts", period_end("ts", MINUTE))
 
     def process(self, batch: DataFrame, label: str) -> None:
         too_late = is_late(self.allowed_delay)
         price = F.col("price")
-        bar = {"end_period_ts": period_end("ts", MINUTE), "price_high": price, "price_low": price}
+        bar = {"price_high": price, "price_low": price}
         extremes = {"price_high": F.max("price_high"), "price_low": F.min("price_low")}
-        with first_arrivals(batch, self.seen, label) as trades:
+        with first_arrivals(batch, self.seen, label, by=self.bars.key) as trades:
             self.late_trades.append(trades.where(too_late), label)
             bars = _as_runs(trades.where(~too_late)).withColumns(bar)
             accumulate(self.bars, bars, _run_merges() | extremes, label)
@@ -126,7 +126,7 @@ class CategoryVolume(StreamJob):
         }
         step = period_start("ts", self.step_minutes * MINUTE)
         span = F.window("step", f"{self.span_minutes} minutes", f"{self.step_minutes} minutes")
-        with first_arrivals(batch, self.seen, label) as trades:
+        with first_arrivals(batch, self.seen, label, by=self.seen.key) as trades:
             # Trades are added up per step first, so only those totals are copied into each span.
             spans = (
                 with_category(trades, self.categorised)
@@ -164,10 +164,11 @@ class TradingBursts(StreamJob):
         self.seen = self._open_ledger("trade_id", "published_at")
 
     def prepare(self, trades: DataFrame) -> DataFrame:
-        return valid_trades(trades).drop("taker_side")
+        period = period_number("ts", self.max_pause)
+        return valid_trades(trades).drop("taker_side").withColumn("period", period)
 
     def process(self, batch: DataFrame, label: str) -> None:
-        with first_arrivals(batch, self.seen, label) as trades:
+        with first_arrivals(batch, self.seen, label, by=["ticker", "period"]) as trades:
             earliest = trades.agg(F.unix_micros(F.min("ts"))).first()[0]
             if earliest is None:
                 return
@@ -178,9 +179,7 @@ class TradingBursts(StreamJob):
     def _link(self, trades: DataFrame, stored: DataFrame) -> DataFrame:
         merges = _run_merges() | {"first_ts": F.min("first_ts"), "last_ts": F.max("last_ts")}
         ts = F.col("ts")
-        runs = _as_runs(trades).withColumns(
-            {"first_ts": ts, "last_ts": ts, "period": period_number(ts, self.max_pause)}
-        )
+        runs = _as_runs(trades).withColumns({"first_ts": ts, "last_ts": ts})
         pieces = combine(runs, ["ticker", "period"], merges).drop("period").unionByName(stored)
         in_order = Window.partitionBy("ticker").orderBy("first_ts", "first")
         active_until = F.max("last_ts").over(earlier_rows(in_order))

@@ -145,6 +145,26 @@ def test_late_trades_go_to_the_side_table_once(spark, tmp_path, deliver):
     assert values(job.late_trades.read(), "trade_id") == [2]
 
 
+def test_live_bars_are_built_where_the_copies_were_removed(
+    spark, tmp_path, deliver, monkeypatch, capsys
+):
+    job = MinuteBars(spark, tmp_path)
+    monkeypatch.setattr(job.bars, "upsert", lambda bars, label: bars.explain())
+    deliver(job, (TRADES, [trade(1, CLOSE)]))
+    after_deduplication, _ = capsys.readouterr().out.split("InMemoryTableScan", 1)
+    assert "HashAggregate" in after_deduplication and "Exchange" not in after_deduplication
+
+
+def test_a_minute_too_crowded_for_one_task_counts_each_trade_once(
+    spark, tmp_path, deliver, monkeypatch
+):
+    monkeypatch.setattr("closecall.operators.grouping.ROWS_PER_TASK", 5)
+    job, busy = MinuteBars(spark, tmp_path), [trade(n, CLOSE, n) for n in range(1, 20)]
+    deliver(job, (TRADES, [*busy[5:], *busy[5:8], *[trade(30, CLOSE, ticker="B")] * 2]))
+    bars = deliver(job, (TRADES, busy[:10])).drop("end_period_ts")
+    assert values(bars) == [("A", 1, 19, 1, 19, 19, 19), ("B", 50, 50, 50, 50, 1, 1)]
+
+
 def test_a_late_trade_fuses_two_bursts(spark, tmp_path, deliver):
     job = TradingBursts(spark, tmp_path)
     first, middle, last = (trade(n, CLOSE + timedelta(minutes=30 * n), 40 + n) for n in range(3))
