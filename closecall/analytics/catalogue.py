@@ -24,8 +24,13 @@ def categorise(markets: DataFrame, events: DataFrame, series: DataFrame) -> Data
 
 
 def with_category(rows: DataFrame, categorised: DataFrame) -> DataFrame:
-    """Add the `category` of each row's ticker; null if the market or its category is unknown."""
-    return rows.join(categorised.select("ticker", "category"), "ticker", "left")
+    """Add the `category` of each row's ticker; null if the market or its category is unknown.
+
+    Each task hashes its share of the markets and lets the rows pass by. A sort-merge join would
+    hold all rows of the busiest ticker, which compress too well for Spark to split them in time.
+    """
+    categories = categorised.select("ticker", "category").hint("shuffle_hash")
+    return rows.join(categories, "ticker", "left")
 
 
 def event_records(events: DataFrame, keys: str | Collection[str] | None = None) -> DataFrame:

@@ -21,7 +21,7 @@ def valid_trades(trades: DataFrame) -> DataFrame:
 def clean_trades(
     trades: DataFrame,
     *columns: str,
-    by: Sequence[str] = (),
+    by: Sequence[str] = ("trade_id",),
     then: Step = lambda rows: rows,
 ) -> DataFrame:
     """Each valid trade once, with `trade_id` and the given columns.
@@ -29,11 +29,9 @@ def clean_trades(
     Rows with one id are copies, so `distinct` on just these columns is enough. Unlike
     `dropDuplicates` on the id, it runs as a hash aggregation and shuffles nothing unused.
     `then` is applied to the result. It must treat each group of `by` on its own, and shares the
-    shuffle that removes the copies.
+    shuffle that removes the copies. The call scans the tape once, to size that shuffle's tasks.
     """
     tape = valid_trades(trades).select("trade_id", *columns)
-    if not by:
-        return then(tape.distinct())
     return Grouping.of(tape, by).aggregate(tape, lambda rows: then(rows.distinct()))
 
 

@@ -43,6 +43,13 @@ def test_trade_size_quantiles(spark, folder):
         assert_percentile(sizes[category], *estimate)
 
 
+def test_trades_are_not_sorted_to_find_their_category(spark, odd_tables, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    prices.approx_trade_size_quantiles(spark, odd_tables).explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin [ticker" in plan and "Sort [ticker" not in plan
+
+
 def test_active_markets(spark, folder):
     tape = run_sql(folder, f"WITH {TAPE} SELECT ts::DATE, list(ticker) FROM tape GROUP BY ALL")
     traded = dict(tape.to_pandas().itertuples(index=False))
